@@ -32,12 +32,12 @@ def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def daily_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return summaries.daily_trade_summary(wh.fact(SUMMARY_FACT_COLUMNS), wh.calendar)
+    return summaries.daily_trade_summary(wh.fact(SUMMARY_FACT_COLUMNS, wh.on_calendar()), wh.calendar)
 
 
 def monthly_risk_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return summaries.monthly_risk_trends(wh.fact(SUMMARY_FACT_COLUMNS))
+    return summaries.monthly_risk_trends(wh.fact(SUMMARY_FACT_COLUMNS, wh.on_calendar()))
 
 
 def importer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +123,12 @@ def commodity_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_daily_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return marts.fct_daily_trade(wh.staged(), wh.calendar)
+    return marts.fct_daily_trade(wh.staged(where=wh.on_calendar()), wh.calendar)
 
 
 def fct_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return marts.fct_risk_summary(wh.staged(), wh.importers)
+    return marts.fct_risk_summary(wh.staged(where=wh.on_calendar()), wh.importers)
 
 
 def dim_commodity_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,22 +150,22 @@ def top_risk_importers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_corridor_analysis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return analytics.trade_corridor_analysis(wh.fact(SUMMARY_FACT_COLUMNS), wh.routes, as_of=as_of)
+    return analytics.trade_corridor_analysis(wh.fact(SUMMARY_FACT_COLUMNS, wh.on_calendar()), wh.routes, as_of=as_of)
 
 
 def trade_corridor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return analytics.trade_corridor_history(wh.fact(SUMMARY_FACT_COLUMNS), wh.routes)
+    return analytics.trade_corridor_history(wh.fact(SUMMARY_FACT_COLUMNS, wh.on_calendar()), wh.routes)
 
 
 def seasonal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return analytics.seasonal_patterns(wh.fact(SUMMARY_FACT_COLUMNS))
+    return analytics.seasonal_patterns(wh.fact(SUMMARY_FACT_COLUMNS, wh.on_calendar()))
 
 
 def commodity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return analytics.commodity_trends(wh.fact(SUMMARY_FACT_COLUMNS), wh.commodities)
+    return analytics.commodity_trends(wh.fact(SUMMARY_FACT_COLUMNS, wh.on_calendar()), wh.commodities)
 
 
 # --- quality checks ----------------------------------------------------------
@@ -245,3 +245,65 @@ def mart_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in failed:
         print(f"[FAIL] {name}")
     return rows
+
+
+# --- estimates, model and user SQL -----------------------------------------------
+
+def approx_daily_distinct_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.estimates import approx_daily_distinct_parties as estimate
+
+    wh = _wh(spark, data_dir)
+    return estimate(wh.staged(where=wh.on_calendar()))
+
+
+def approx_importer_month_median_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.estimates import approx_importer_month_median_risk as estimate
+
+    wh = _wh(spark, data_dir)
+    return estimate(wh.staged(where=wh.on_calendar()), wh.importers)
+
+
+def inspection_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.inspection import inspection_outcome_model as model
+
+    wh = _wh(spark, data_dir)
+    return model(wh.staged(), wh.commodities, wh.routes)
+
+
+# A sample user query for the SQL report: flagged value per origin country.
+SAMPLE_USER_SQL = """
+SELECT r.origin_country_code, r.origin_country_name,
+       COUNT(*) AS declarations,
+       SUM(CASE WHEN f.is_flagged THEN f.declared_value ELSE 0 END) AS flagged_value
+FROM fact_declarations f
+JOIN dim_route r ON f.route_key = r.route_key
+GROUP BY r.origin_country_code, r.origin_country_name
+ORDER BY flagged_value DESC, r.origin_country_code
+"""
+
+
+def sql_views(wh: Warehouse) -> dict[str, DataFrame]:
+    """Tables, summaries and marts under the names user SQL refers to."""
+    fact = wh.fact()
+    stg = staging.stg_declarations(fact)
+    profile = summaries.importer_risk_profile(fact, wh.importers)
+    return {
+        **wh.tables(),
+        "daily_trade_summary": summaries.daily_trade_summary(fact, wh.calendar),
+        "monthly_risk_trends": summaries.monthly_risk_trends(fact),
+        "importer_risk_profile": profile,
+        "top_risk_importers": profile,
+        "commodity_concentration": summaries.commodity_concentration(fact, wh.commodities),
+        "route_analysis": summaries.route_analysis(fact, wh.routes),
+        "stg_declarations": stg,
+        "fct_daily_trade": marts.fct_daily_trade(stg, wh.calendar),
+        "fct_risk_summary": marts.fct_risk_summary(stg, wh.importers),
+        "dim_commodity_enriched": marts.dim_commodity_enriched(wh.commodities, stg),
+    }
+
+
+def run_sql_report(spark: SparkSession, data_dir: str, sql: str = SAMPLE_USER_SQL) -> DataFrame:
+    """Run user SQL over the warehouse views and export the result as a report."""
+    wh = _wh(spark, data_dir)
+    result = reports.run_sql(spark, sql_views(wh), sql)
+    return _export(spark, "sql_report", result)

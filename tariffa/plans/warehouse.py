@@ -21,20 +21,41 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str,
-                 calendar_start=CALENDAR_START, calendar_end=CALENDAR_END):
+                 calendar_start=CALENDAR_START, calendar_end=CALENDAR_END,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
+        self.overrides = dict(overrides or {})
+
+    def with_tables(self, **tables: DataFrame) -> "Warehouse":
+        """The same warehouse with some stored tables replaced (e.g. after a load)."""
+        return Warehouse(self.spark, self.data_dir, self.calendar_start, self.calendar_end,
+                         {**self.overrides, **tables})
 
     def fact(self, columns: Sequence[str] | None = None, where=None) -> DataFrame:
+        if "declarations" in self.overrides:
+            from ..sources.tables import unique_declarations
+
+            df = self.overrides["declarations"]
+            if where is not None:
+                df = df.filter(where)
+            if columns:
+                cols = list(columns)
+                df = df.select(*(cols if "declaration_id" in cols else ["declaration_id"] + cols))
+            return unique_declarations(df)
         return read_declarations(self.spark, self.data_dir, columns, where)
 
-    def staged(self, columns: Sequence[str] | None = None) -> DataFrame:
-        stg = stg_declarations(self.fact())
+    def staged(self, columns: Sequence[str] | None = None, where=None) -> DataFrame:
+        """Staged declarations; ``where`` may only use columns staging keeps as is."""
+        stg = stg_declarations(self.fact(where=where))
         return stg.select(*columns) if columns else stg
 
     def table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        if name in self.overrides:
+            df = self.overrides[name]
+            return df.select(*columns) if columns else df
         return read_table(self.spark, self.data_dir, name, columns)
 
     @property
@@ -57,6 +78,14 @@ class Warehouse:
     def customs_posts(self) -> DataFrame:
         return self.table("customs_posts")
 
+    def on_calendar(self):
+        """Predicate keeping fact rows on a calendar day (pushed to the scan by range)."""
+        from pyspark.sql import functions as F
+
+        from ..sources.calendar import on_calendar
+
+        return on_calendar(F.col("date_key"), self.calendar_start, self.calendar_end)
+
     @property
     def calendar(self) -> DataFrame:
         return build_calendar(self.spark, self.calendar_start, self.calendar_end)
