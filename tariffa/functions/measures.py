@@ -60,3 +60,26 @@ def unit_value() -> Column:
 
 def distinct(col: str) -> Column:
     return F.count_distinct(F.col(col))
+
+
+# --- the same rules in portable SQL, for reference queries -------------------------
+
+def sql_round_ratio(num: str, den: str, scale: int) -> str:
+    """SQL for num / den rounded half away from zero to ``scale`` places.
+
+    ``num`` must be an exact integer expression (for example a decimal sum
+    scaled by a power of ten); the division is done on integers so no binary
+    floating point is involved.
+    """
+    f = 10 ** scale
+    return (
+        f"(CASE WHEN ({den}) = 0 THEN NULL ELSE "
+        f"SIGN({num}) * ((2 * ABS({num}) * {f} + ({den})) // (2 * ({den}))) / {float(f)} END)"
+    )
+
+
+SQL_UNIQUE_FACT = "(SELECT DISTINCT * FROM declarations)"
+SQL_ON_CALENDAR = (
+    "(date_key BETWEEN 20220101 AND 20241231 "
+    "AND try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') IS NOT NULL)"
+)

@@ -103,13 +103,15 @@ def rank_importers(partials: DataFrame, importers: DataFrame, min_declarations:
     return grouped
 
 
-TOP_RISK_ORDER = (
-    F.col("avg_risk_score").desc_nulls_first(),
-    F.col("total_declared_value").desc_nulls_first(),
-    F.col("importer_id").asc_nulls_last(),
-    F.col("importer_name").asc_nulls_last(),
-    F.col("importer_country").asc_nulls_last(),
-)
+def top_risk_order() -> tuple[Column, ...]:
+    """Ranking order: rounded mean risk, then value, descending; then the importer text."""
+    return (
+        F.col("avg_risk_score").desc_nulls_first(),
+        F.col("total_declared_value").desc_nulls_first(),
+        F.col("importer_id").asc_nulls_last(),
+        F.col("importer_name").asc_nulls_last(),
+        F.col("importer_country").asc_nulls_last(),
+    )
 
 
 def top_risk_importers(
@@ -134,7 +136,7 @@ def top_risk_importers(
     else:
         recent = fact.filter(F.lit(False))
     ranked = rank_importers(importer_level_partials(recent), importers, min_declarations)
-    return ranked.orderBy(*TOP_RISK_ORDER).limit(limit).select(*TOP_RISK_COLUMNS)
+    return ranked.orderBy(*top_risk_order()).limit(limit).select(*TOP_RISK_COLUMNS)
 
 
 def month_ends(start, end) -> list[dt.date]:
@@ -213,7 +215,7 @@ def top_risk_importers_monthly(
         )
         .filter(F.col("total_declarations") >= min_declarations)
     )
-    w = Window.partitionBy("as_of").orderBy(*TOP_RISK_ORDER)
+    w = Window.partitionBy("as_of").orderBy(*top_risk_order())
     return (
         grouped.withColumn("position", F.row_number().over(w).cast("int"))
         .filter(F.col("position") <= limit)
@@ -288,11 +290,12 @@ def rank_corridors(stats: DataFrame, partition: Sequence[str] = ()) -> DataFrame
     )
 
 
-CORRIDOR_ORDER = (
-    F.col("avg_risk_score").desc_nulls_first(),
-    F.col("total_declared_value").desc_nulls_first(),
-    "corridor", "origin_country_name", "dest_country_name", "transport_mode",
-)
+def corridor_order() -> tuple:
+    return (
+        F.col("avg_risk_score").desc_nulls_first(),
+        F.col("total_declared_value").desc_nulls_first(),
+        "corridor", "origin_country_name", "dest_country_name", "transport_mode",
+    )
 
 
 def trade_corridor_analysis(
@@ -307,7 +310,7 @@ def trade_corridor_analysis(
     lo, hi = day.year * 10000 + 101, day.year * 10000 + 1231
     dk = F.col("date_key")
     year_rows = fact.filter(dk.between(lo, hi) & on_calendar(dk, calendar_start, calendar_end))
-    return rank_corridors(corridor_stats(year_rows, routes)).orderBy(*CORRIDOR_ORDER)
+    return rank_corridors(corridor_stats(year_rows, routes)).orderBy(*corridor_order())
 
 
 def trade_corridor_history(
@@ -322,7 +325,7 @@ def trade_corridor_history(
         "year", F.floor(dk / 10000).cast("smallint")
     )
     ranked = rank_corridors(corridor_stats(rows, routes, ["year"]), ["year"])
-    return ranked.orderBy("year", *CORRIDOR_ORDER)
+    return ranked.orderBy("year", *corridor_order())
 
 
 # ---------------------------------------------------------------------------

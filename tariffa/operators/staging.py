@@ -80,3 +80,26 @@ def staging_change_audit(fact: DataFrame) -> DataFrame:
     return fact.select(
         "declaration_id", F.explode(changed).alias("column_name")
     )
+
+
+# --- reference SQL (DuckDB, over the stored tables) -------------------------------
+
+STG_DECLARATIONS_SQL = """
+SELECT declaration_id, trim(declaration_no, ' ') AS declaration_no, date_key, importer_key, exporter_key,
+       commodity_key, route_key, customs_post_key,
+       CAST(greatest(coalesce(declared_value, 0), 0) AS DECIMAL(15,2)) AS declared_value,
+       CAST(coalesce(statistical_value, declared_value) AS DECIMAL(15,2)) AS statistical_value,
+       CAST(greatest(coalesce(weight_kg, 0), 0) AS DECIMAL(12,3)) AS weight_kg,
+       quantity,
+       CAST(greatest(coalesce(duty_amount, 0), 0) AS DECIMAL(12,2)) AS duty_amount,
+       CAST(greatest(coalesce(tax_amount, 0), 0) AS DECIMAL(12,2)) AS tax_amount,
+       CAST(least(greatest(coalesce(risk_score, 0), 0), 100) AS DECIMAL(5,2)) AS risk_score,
+       upper(trim(risk_level, ' ')) AS risk_level,
+       coalesce(is_flagged, false) AS is_flagged,
+       upper(trim(inspection_result, ' ')) AS inspection_result,
+       upper(trim(declaration_type, ' ')) AS declaration_type,
+       upper(trim(currency_code, ' ')) AS currency_code,
+       created_at, updated_at
+FROM (SELECT DISTINCT * FROM declarations)
+ORDER BY declaration_id
+"""

@@ -231,3 +231,91 @@ def route_analysis(fact: DataFrame, routes: DataFrame) -> DataFrame:
         "distinct_importers",
         "distinct_commodities",
     ).orderBy(F.col("total_declared_value").desc_nulls_first(), "route_key")
+
+
+# --- reference SQL (DuckDB, over the stored tables) -------------------------------
+
+from ..functions.measures import SQL_ON_CALENDAR as _CAL, SQL_UNIQUE_FACT as _FACT, sql_round_ratio as _r
+
+DAILY_TRADE_SUMMARY_SQL = f"""
+SELECT CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS full_date,
+       CAST(date_key // 10000 AS SMALLINT) AS year,
+       CAST((date_key // 100) % 100 AS SMALLINT) AS month,
+       CAST(isodow(strptime(CAST(date_key AS VARCHAR), '%Y%m%d')) AS SMALLINT) AS day_of_week,
+       rpad(dayname(strptime(CAST(date_key AS VARCHAR), '%Y%m%d')), 9, ' ') AS day_name,
+       COUNT(*) AS total_declarations,
+       CAST(SUM(declared_value) AS DECIMAL(25,2)) AS total_declared_value,
+       CAST(SUM(weight_kg) AS DECIMAL(22,3)) AS total_weight_kg,
+       CAST(SUM(duty_amount) AS DECIMAL(22,2)) AS total_duty_amount,
+       CAST(SUM(tax_amount) AS DECIMAL(22,2)) AS total_tax_amount,
+       AVG(declared_value) AS avg_declared_value,
+       AVG(risk_score) AS avg_risk_score,
+       COUNT(*) FILTER (WHERE is_flagged) AS flagged_count,
+       CAST({_r("100 * COUNT(*) FILTER (WHERE is_flagged)", "COUNT(*)", 2)} AS DECIMAL(5,2)) AS flagged_pct
+FROM {_FACT} f
+WHERE {_CAL}
+GROUP BY date_key
+ORDER BY full_date
+"""
+
+MONTHLY_RISK_TRENDS_SQL = f"""
+SELECT CAST(date_key // 10000 AS SMALLINT) AS year,
+       CAST((date_key // 100) % 100 AS SMALLINT) AS month,
+       rpad(monthname(make_date(date_key // 10000, (date_key // 100) % 100, 1)), 9, ' ') AS month_name,
+       risk_level,
+       COUNT(*) AS declaration_count,
+       CAST(SUM(declared_value) AS DECIMAL(25,2)) AS total_value,
+       AVG(risk_score) AS avg_risk_score,
+       MAX(risk_score) AS max_risk_score,
+       COUNT(*) FILTER (WHERE is_flagged) AS flagged_count
+FROM {_FACT} f
+WHERE {_CAL}
+GROUP BY 1, 2, 3, 4
+ORDER BY year, month, risk_level NULLS LAST
+"""
+
+IMPORTER_RISK_PROFILE_SQL = f"""
+SELECT f.importer_key, i.importer_id, i.importer_name, i.country_code AS importer_country,
+       COUNT(*) AS total_declarations,
+       CAST(SUM(f.declared_value) AS DECIMAL(25,2)) AS total_declared_value,
+       AVG(f.risk_score) AS avg_risk_score,
+       MAX(f.risk_score) AS max_risk_score,
+       COUNT(*) FILTER (WHERE f.is_flagged) AS flagged_count,
+       CAST({_r("100 * COUNT(*) FILTER (WHERE f.is_flagged)", "COUNT(*)", 2)} AS DECIMAL(5,2)) AS flagged_pct,
+       COUNT(DISTINCT f.commodity_key) AS distinct_commodities,
+       COUNT(DISTINCT f.route_key) AS distinct_routes
+FROM {_FACT} f JOIN importers i ON f.importer_key = i.importer_key
+GROUP BY f.importer_key, i.importer_id, i.importer_name, i.country_code
+ORDER BY avg_risk_score DESC NULLS FIRST, f.importer_key
+"""
+
+COMMODITY_CONCENTRATION_SQL = f"""
+SELECT f.commodity_key, c.hs_code, c.hs_chapter, c.description AS commodity_description,
+       COUNT(*) AS total_declarations,
+       COUNT(DISTINCT f.importer_key) AS distinct_importers,
+       COUNT(DISTINCT f.exporter_key) AS distinct_exporters,
+       CAST(SUM(f.declared_value) AS DECIMAL(25,2)) AS total_declared_value,
+       CAST(SUM(f.weight_kg) AS DECIMAL(22,3)) AS total_weight_kg,
+       AVG(CAST(f.declared_value AS DOUBLE) / NULLIF(CAST(f.weight_kg AS DOUBLE), 0)) AS avg_unit_value,
+       AVG(f.risk_score) AS avg_risk_score,
+       COUNT(*) FILTER (WHERE f.is_flagged) AS flagged_count
+FROM {_FACT} f JOIN commodities c ON f.commodity_key = c.commodity_key
+GROUP BY f.commodity_key, c.hs_code, c.hs_chapter, c.description
+ORDER BY total_declared_value DESC NULLS FIRST, f.commodity_key
+"""
+
+ROUTE_ANALYSIS_SQL = f"""
+SELECT f.route_key, r.origin_country_code, r.origin_country_name, r.dest_country_code,
+       r.dest_country_name, r.transport_mode,
+       COUNT(*) AS total_declarations,
+       CAST(SUM(f.declared_value) AS DECIMAL(25,2)) AS total_declared_value,
+       CAST(SUM(f.weight_kg) AS DECIMAL(22,3)) AS total_weight_kg,
+       CAST(SUM(f.duty_amount) AS DECIMAL(22,2)) AS total_duty_collected,
+       AVG(f.risk_score) AS avg_risk_score,
+       COUNT(*) FILTER (WHERE f.is_flagged) AS flagged_count,
+       COUNT(DISTINCT f.importer_key) AS distinct_importers,
+       COUNT(DISTINCT f.commodity_key) AS distinct_commodities
+FROM {_FACT} f JOIN routes r ON f.route_key = r.route_key
+GROUP BY ALL
+ORDER BY total_declared_value DESC NULLS FIRST, f.route_key
+"""
