@@ -51,6 +51,18 @@ FACT_REF_DIMS = {
 }
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the cluster's checkpoint folder and cut its lineage.
+
+    Used between fixpoint rounds, so each round plans against a stored result
+    instead of the whole history, and a lost executor costs one round at most.
+    """
+    from ..session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _now_col(now: dt.datetime | None) -> Column:
     stamp = now or dt.datetime.now().replace(microsecond=0)
     return F.lit(stamp).cast("timestamp_ntz")
@@ -198,7 +210,7 @@ def _report(files: DataFrame, inserted_counts: DataFrame, rejected: DataFrame) -
 
 def load_dimension(
     uploads: DataFrame, stored: DataFrame, table: Table, now: dt.datetime | None = None,
-    base_key: int | None = None, checkpoint=None,
+    base_key: int | None = None, checkpoint=materialize,
 ) -> tuple[DataFrame, DataFrame]:
     """Report per upload and the accepted new rows (with keys) for one dimension.
 
@@ -255,7 +267,7 @@ def reference_flags(recs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def resolve_fact_files(cands: DataFrame, checkpoint=None, max_rounds: int = 1000) -> tuple[DataFrame, DataFrame]:
+def resolve_fact_files(cands: DataFrame, checkpoint=materialize, max_rounds: int = 1000) -> tuple[DataFrame, DataFrame]:
     """Accepted files and the rows they insert, by the acceptance fixpoint.
 
     ``cands`` are the records of row-valid files with ``stored`` (number already
@@ -281,7 +293,7 @@ def load_fact(
     stored_fact: DataFrame,
     dims: dict[str, DataFrame],
     now: dt.datetime | None = None,
-    checkpoint=None,
+    checkpoint=materialize,
     base_id: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Report per fact upload and the inserted declarations (with new ids).
