@@ -1,8 +1,10 @@
 """Approximate distinct counts and medians, for dashboards that need speed over exactness.
 
-Both are single-pass mergeable sketches (HyperLogLog++ and a quantile
-summary), so partial states combine map-side and a hot group never has to
-hold its rows.
+Both are single-pass mergeable sketches (a DataSketches HyperLogLog and a
+quantile summary), so partial states combine map-side and a hot group never
+has to hold its rows.  The HLL sketch keeps exact hash coupons while a group is
+small, so small daily counts come out exact, and switches to 4,096 registers
+(about 1.6% relative standard error) as they grow.
 """
 
 from __future__ import annotations
@@ -12,9 +14,9 @@ from pyspark.sql import functions as F
 
 from ..sources.calendar import on_calendar
 
-# Relative standard deviation of the distinct-count sketch: 2%, so a 10% bound
-# is five standard deviations away, with 4,096 registers per sketch.
-DISTINCT_RSD = 0.02
+# log2 of the HLL sketch's register count: 12 gives about 1.6% standard error,
+# so the 10% bound is six standard errors away.
+HLL_LG_K = 12
 # Quantile summary accuracy: rank error at most n / 10000, inside the 1% bound.
 MEDIAN_ACCURACY = 10000
 
@@ -26,9 +28,14 @@ def approx_daily_distinct_parties(stg: DataFrame) -> DataFrame:
         .groupBy("date_key")
         .agg(
             F.count(F.lit(1)).alias("total_declarations"),
-            F.approx_count_distinct("importer_key", DISTINCT_RSD).cast("double").alias("approx_distinct_importers"),
-            F.approx_count_distinct("exporter_key", DISTINCT_RSD).cast("double").alias("approx_distinct_exporters"),
-            F.approx_count_distinct("commodity_key", DISTINCT_RSD).cast("double").alias("approx_distinct_commodities"),
+            *[
+                F.hll_sketch_estimate(F.hll_sketch_agg(f"{col}_key", HLL_LG_K)).cast("double").alias(name)
+                for col, name in (
+                    ("importer", "approx_distinct_importers"),
+                    ("exporter", "approx_distinct_exporters"),
+                    ("commodity", "approx_distinct_commodities"),
+                )
+            ],
         )
         .orderBy("date_key")
     )
