@@ -158,14 +158,23 @@ def top_risk_importers_monthly(
     limit: int = 25,
     calendar_start=CALENDAR_START,
     calendar_end=CALENDAR_END,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """The top-importer list as of every month end of the calendar, in one job.
 
-    Rather than running the ranking once per month, each fact row is assigned
-    to every month-end whose look-back window contains it (a bounded explode:
-    the month ends whose cut-off is at or before the row's day, at most one per
-    calendar month).  Importer partials are then built per month end and the
-    list is cut with a window partitioned by month end.
+    Cut-offs grow with the month end, so a row counts for a prefix of the
+    month ends: those up to bucket ``j``, the last one whose cut-off is at or
+    before the row's day.  Everything is therefore reduced to (importer, j)
+    rows before any fan-out:
+
+    * sums, counts and maxima per (importer, j);
+    * a commodity, route or risk level is "seen" as of month end ``a`` exactly
+      when its latest bucket for the importer is at least ``a``, so distinct
+      counts are counts of latest buckets per (importer, j).
+
+    Each (importer, j) row is then fanned out to the month ends ``a <= j`` and
+    summed -- at most 24 x 24 small rows per importer, whatever the fact's
+    size or skew.  The list is cut with a window partitioned by month end.
     """
     ends = [
         d for d in month_ends(calendar_start, calendar_end)
@@ -173,35 +182,58 @@ def top_risk_importers_monthly(
     ]
     if not ends:
         return _empty_monthly(fact, importers)
-    schedule = [(d, _date_key(months_before(d, months))) for d in ends]
-    first_cutoff = min(k for _, k in schedule)
-    # Month ends whose cut-off is at or before the row's date_key.
-    candidates = F.filter(
-        F.array(*[F.struct(F.lit(d).alias("as_of"), F.lit(k).alias("cutoff")) for d, k in schedule]),
-        lambda s: s["cutoff"] <= F.col("date_key"),
-    )
-    exploded = (
-        fact.filter(F.col("date_key") >= first_cutoff)
-        .select("*", F.explode(candidates).alias("slot"))
-        .withColumn("as_of", F.col("slot.as_of"))
-        .drop("slot")
-    )
-    partials = exploded.groupBy("as_of", "importer_key", "commodity_key", "route_key", "risk_level").agg(
-        M.rows().alias("n"),
-        F.sum("declared_value").alias("sum_value"),
-        F.sum("risk_score").alias("sum_risk"),
-        F.count("risk_score").alias("n_risk"),
-        F.max("risk_score").alias("max_risk"),
-        M.flagged().alias("flagged"),
-    )
+    cutoffs = [_date_key(months_before(d, months)) for d in ends]
+    bucket = F.size(F.filter(F.array(*[F.lit(k) for k in cutoffs]), lambda c: c <= F.col("date_key"))) - 1
     dim = importers.select(
         "importer_key", "importer_id", "importer_name",
         F.col("country_name").alias("importer_country"),
     )
+    group = ["importer_id", "importer_name", "importer_country"]
+
+    def bucketed(df: DataFrame) -> DataFrame:
+        return df.filter(F.col("date_key") >= cutoffs[0]).withColumn("j", bucket)
+
+    per_bucket = (
+        bucketed(fact)
+        .groupBy("importer_key", "j")
+        .agg(
+            M.rows().alias("n"),
+            F.sum("declared_value").alias("sum_value"),
+            F.sum("risk_score").alias("sum_risk"),
+            F.count("risk_score").alias("n_risk"),
+            F.max("risk_score").alias("max_risk"),
+            M.flagged().alias("flagged"),
+        )
+        .join(dim, "importer_key")
+        .groupBy(*group, "j")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("sum_value").alias("sum_value"),
+            F.sum("sum_risk").alias("sum_risk"),
+            F.sum("n_risk").alias("n_risk"),
+            F.max("max_risk").alias("max_risk"),
+            F.sum("flagged").alias("flagged"),
+        )
+    )
+    # Latest buckets are maxima, which repeated copies do not change, so they may
+    # read the raw rows and skip the deduplication shuffle.
+    seen_rows = bucketed(raw if raw is not None else fact)
+
+    def latest(col: str) -> DataFrame:
+        per_key = seen_rows.filter(F.col(col).isNotNull()).groupBy("importer_key", col).agg(F.max("j").alias("j"))
+        return per_key.join(dim, "importer_key").groupBy(*group, col).agg(F.max("j").alias("j"))
+
+    commodities = latest("commodity_key").groupBy(*group, "j").agg(F.count(F.lit(1)).alias("new_commodities"))
+    routes = latest("route_key").groupBy(*group, "j").agg(F.count(F.lit(1)).alias("new_routes"))
+    levels = latest("risk_level").groupBy(*group, "j").agg(F.collect_list("risk_level").alias("new_levels"))
+    keys = [*group, "j"]
+    combined = (
+        per_bucket.join(commodities, keys, "left").join(routes, keys, "left").join(levels, keys, "left")
+    )
+    fanned = combined.select("*", F.explode(F.sequence(F.lit(0), F.col("j"))).alias("a"))
     mean = F.try_divide(F.sum("sum_risk"), F.sum("n_risk").cast("decimal(20,0)"))
     grouped = (
-        partials.join(dim, "importer_key")
-        .groupBy("as_of", "importer_id", "importer_name", "importer_country")
+        fanned.groupBy(*group, "a")
         .agg(
             F.sum("n").alias("total_declarations"),
             F.sum("sum_value").cast("decimal(25,2)").alias("total_declared_value"),
@@ -209,11 +241,15 @@ def top_risk_importers_monthly(
             F.max("max_risk").alias("max_risk_score"),
             F.sum("flagged").alias("flagged_count"),
             M.ratio_percent(F.sum("flagged"), F.sum("n"), 1, "decimal(4,1)").alias("flagged_pct"),
-            F.count_distinct("commodity_key").alias("distinct_commodities"),
-            F.count_distinct("route_key").alias("distinct_routes"),
-            F.array_join(F.array_sort(F.collect_set("risk_level")), ", ").alias("risk_levels_seen"),
+            F.coalesce(F.sum("new_commodities"), F.lit(0)).cast("bigint").alias("distinct_commodities"),
+            F.coalesce(F.sum("new_routes"), F.lit(0)).cast("bigint").alias("distinct_routes"),
+            F.array_join(
+                F.array_sort(F.flatten(F.collect_list(F.coalesce("new_levels", F.array().cast("array<string>"))))),
+                ", ",
+            ).alias("risk_levels_seen"),
         )
         .filter(F.col("total_declarations") >= min_declarations)
+        .withColumn("as_of", F.element_at(F.array(*[F.lit(d) for d in ends]), F.col("a") + 1))
     )
     w = Window.partitionBy("as_of").orderBy(*top_risk_order())
     return (

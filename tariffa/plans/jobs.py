@@ -145,7 +145,8 @@ def top_risk_importers(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
 
 def top_risk_importers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return analytics.top_risk_importers_monthly(wh.fact(SUMMARY_FACT_COLUMNS), wh.importers)
+    raw = wh.table("declarations", ["importer_key", "commodity_key", "route_key", "risk_level", "date_key"])
+    return analytics.top_risk_importers_monthly(wh.fact(SUMMARY_FACT_COLUMNS), wh.importers, raw=raw)
 
 
 def trade_corridor_analysis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
