@@ -121,19 +121,37 @@ def commodity_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.commodity_sector(_wh(spark, data_dir).commodities)
 
 
-def fct_daily_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+def _mart_path(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    """Where a mart table is (over)written: the caller's folder or a new one."""
+    from ..session import run_dir
+
+    return f"{out_dir or run_dir(spark, 'marts')}/{name}"
+
+
+def fct_daily_trade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return marts.fct_daily_trade(wh.staged(where=wh.on_calendar()), wh.calendar)
+    mart = marts.fct_daily_trade(wh.staged(where=wh.on_calendar()), wh.calendar)
+    path = _mart_path(spark, "fct_daily_trade", out_dir)
+    mart.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).orderBy("date_key")
 
 
-def fct_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_risk_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return marts.fct_risk_summary(wh.staged(where=wh.on_calendar()), wh.importers)
+    mart = marts.fct_risk_summary(wh.staged(where=wh.on_calendar()), wh.importers)
+    path = _mart_path(spark, "fct_risk_summary", out_dir)
+    mart.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).orderBy(
+        "year", "month", F.col("avg_risk_score").desc_nulls_first(), "importer_key"
+    )
 
 
-def dim_commodity_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_commodity_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return marts.dim_commodity_enriched(wh.commodities, wh.staged())
+    mart = marts.dim_commodity_enriched(wh.commodities, wh.staged())
+    path = _mart_path(spark, "dim_commodity_enriched", out_dir)
+    mart.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).orderBy("commodity_key")
 
 
 # --- analyses ----------------------------------------------------------------

@@ -110,12 +110,27 @@ def refresh_summaries(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Recompute the five summaries in full and store each checked snapshot."""
     configure(spark)
     wh = Warehouse(spark, data_dir)
-    counts, failed = write_summaries(wh, out_dir or run_dir(spark, "summaries"))
+    root = out_dir or run_dir(spark, "summaries")
+    counts, failed = write_summaries(wh, root)
     for name in failed:
         print(f"[FAIL] {name}: grain repeats; previous snapshot kept")
+    register_summary_views(spark, root)
     return _counts(spark, counts)
 
 
+def register_summary_views(spark: SparkSession, root: str) -> None:
+    """Expose the current snapshots as views; the importer profile also as top_risk_importers."""
+    from ..streaming.state import exists
+
+    for name in SUMMARY_GRAINS:
+        if not exists(spark, f"{root}/{name}/_current"):
+            continue
+        snap = read_snapshot(spark, f"{root}/{name}")
+        snap.createOrReplaceTempView(name)
+        if name == "importer_risk_profile":
+            snap.createOrReplaceTempView("top_risk_importers")
+
+
 # --- clustered fact ----------------------------------------------------------------
 
 def write_clustered(fact: DataFrame, path: str, files_hint: int | None = None) -> None:
