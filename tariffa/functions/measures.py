@@ -74,10 +74,22 @@ def sql_round_ratio(num: str, den: str, scale: int) -> str:
     f = 10 ** scale
     return (
         f"(CASE WHEN ({den}) = 0 THEN NULL ELSE "
-        f"SIGN({num}) * ((2 * ABS({num}) * {f} + ({den})) // (2 * ({den}))) / {float(f)} END)"
+        f"SIGN({num}) * SIGN({den}) * ((2 * ABS({num}) * {f} + ABS({den})) // (2 * ABS({den}))) / {float(f)} END)"
     )
 
 
+def sql_mean_rounded(col: str, col_scale: int, places: int) -> str:
+    """SQL for the mean of a decimal column rounded half away from zero, exactly.
+
+    The sum scaled to an integer is divided by the count on integers.
+    """
+    scaled = f"CAST(SUM({col}) * {10 ** col_scale} AS HUGEINT)"
+    shift = 10 ** (places - col_scale) if places >= col_scale else None
+    if shift is None:
+        raise ValueError("rounding to fewer places than the column holds is not needed here")
+    return f"({sql_round_ratio(f'{scaled} * {shift}', f'COUNT({col})', 0)} / {float(10 ** places)})"
+
+
 SQL_UNIQUE_FACT = "(SELECT DISTINCT * FROM declarations)"
 SQL_ON_CALENDAR = (
     "(date_key BETWEEN 20220101 AND 20241231 "

@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import measures as M
+from ..functions.measures import SQL_ON_CALENDAR as _CAL
+from ..functions.measures import SQL_UNIQUE_FACT as _FACT
+from ..functions.measures import sql_mean_rounded as _mean
+from ..functions.measures import sql_round_ratio as _r
 from ..schemas import CALENDAR_END, CALENDAR_START
 from ..sources.calendar import _as_date, month_name, on_calendar
 
@@ -480,3 +484,101 @@ def commodity_trends(fact: DataFrame, commodities: DataFrame) -> DataFrame:
         "avg_risk_score", "flagged_count", "distinct_importers", "value_change_pct",
         "volume_change_pct", "risk_score_delta", status.alias("trend_status"),
     )
+
+
+# --- reference SQL (DuckDB, over the stored tables) -------------------------------
+
+SEASONAL_PATTERNS_SQL = f"""
+WITH monthly AS (
+  SELECT date_key // 10000 AS year, (date_key // 100) % 100 AS month,
+         COUNT(*) AS n, SUM(declared_value) AS value, SUM(weight_kg) AS weight, SUM(duty_amount) AS duty,
+         AVG(risk_score) AS risk, COUNT(*) FILTER (WHERE is_flagged) AS flagged,
+         COUNT(DISTINCT importer_key) AS importers
+  FROM {_FACT} f WHERE {_CAL} GROUP BY 1, 2),
+averages AS (
+  SELECT month,
+         CAST({_r("SUM(n)", "COUNT(*)", 0)} AS DECIMAL(20,0)) AS avg_declarations,
+         CAST({_r("CAST(SUM(value) * 100 AS HUGEINT)", "COUNT(*)", 0)} / 100.0 AS DECIMAL(25,2)) AS avg_value,
+         CAST({_r("CAST(SUM(weight) * 1000 AS HUGEINT)", "COUNT(*) * 10", 0)} / 100.0 AS DECIMAL(22,2)) AS avg_weight_kg,
+         CAST({_r("CAST(SUM(duty) * 100 AS HUGEINT)", "COUNT(*)", 0)} / 100.0 AS DECIMAL(22,2)) AS avg_duty,
+         CAST(ROUND(AVG(risk), 2) AS DECIMAL(5,2)) AS avg_risk_score,
+         CAST({_r("SUM(flagged)", "COUNT(*)", 0)} AS DECIMAL(20,0)) AS avg_flagged,
+         CAST({_r("SUM(importers)", "COUNT(*)", 0)} AS DECIMAL(20,0)) AS avg_importers,
+         COUNT(DISTINCT year) AS years_observed
+  FROM monthly GROUP BY month),
+indexed AS (
+  SELECT *,
+    CAST({_r("CAST(avg_declarations AS HUGEINT) * 100 * COUNT(*) OVER ()",
+             "CAST(SUM(avg_declarations) OVER () AS HUGEINT)", 1)} AS DECIMAL(10,1)) AS volume_index,
+    CAST({_r("CAST(avg_value * 100 AS HUGEINT) * 100 * COUNT(*) OVER ()",
+             "CAST(SUM(avg_value * 100) OVER () AS HUGEINT)", 1)} AS DECIMAL(10,1)) AS value_index
+  FROM averages)
+SELECT monthname(make_date(2000, month, 1)) AS month_name, avg_declarations, avg_value, avg_weight_kg,
+       avg_duty, avg_risk_score, avg_flagged, avg_importers, volume_index, value_index, years_observed,
+       CASE WHEN volume_index >= 120 THEN 'PEAK' WHEN volume_index >= 80 THEN 'NORMAL' ELSE 'LOW' END
+         AS season_category
+FROM indexed ORDER BY month
+"""
+
+COMMODITY_TRENDS_SQL = f"""
+WITH monthly AS (
+  SELECT f.date_key // 10000 AS year, (f.date_key // 100) % 100 AS month, c.hs_chapter, c.chapter_desc,
+         COUNT(*) AS declarations,
+         CAST(SUM(f.declared_value) AS DECIMAL(25,2)) AS total_value,
+         CAST(ROUND(AVG(CAST(f.declared_value AS DOUBLE) / NULLIF(CAST(f.weight_kg AS DOUBLE), 0)), 2)
+              AS DECIMAL(25,2)) AS avg_unit_value,
+         CAST({_mean("f.risk_score", 2, 2)} AS DECIMAL(5,2)) AS avg_risk_score,
+         COUNT(*) FILTER (WHERE f.is_flagged) AS flagged_count,
+         COUNT(DISTINCT f.importer_key) AS distinct_importers
+  FROM {_FACT} f JOIN commodities c ON f.commodity_key = c.commodity_key
+  WHERE {_CAL.replace("date_key", "f.date_key")}
+  GROUP BY 1, 2, 3, 4),
+lagged AS (
+  SELECT *,
+    LAG(total_value) OVER w AS pv, LAG(declarations) OVER w AS pd, LAG(avg_risk_score) OVER w AS pr
+  FROM monthly
+  WINDOW w AS (PARTITION BY hs_chapter ORDER BY year, month, chapter_desc NULLS LAST)),
+changes AS (
+  SELECT *,
+    CAST({_r("CAST((total_value - pv) * 100 AS HUGEINT) * 100", "CAST(pv * 100 AS HUGEINT)", 1)}
+         AS DECIMAL(10,1)) AS value_change_pct,
+    CAST({_r("(declarations - pd) * 100", "pd", 1)} AS DECIMAL(10,1)) AS volume_change_pct,
+    CAST(avg_risk_score - COALESCE(pr, avg_risk_score) AS DECIMAL(6,2)) AS risk_score_delta
+  FROM lagged)
+SELECT CAST(year AS SMALLINT) AS year, monthname(make_date(year, month, 1)) AS month_name, hs_chapter,
+       chapter_desc, declarations, total_value, avg_unit_value, avg_risk_score, flagged_count,
+       distinct_importers, value_change_pct, volume_change_pct, risk_score_delta,
+       CASE WHEN value_change_pct > 50 THEN 'SURGE' WHEN value_change_pct > 10 THEN 'GROWING'
+            WHEN value_change_pct < -50 THEN 'DECLINING_FAST' WHEN value_change_pct < -10 THEN 'DECLINING'
+            ELSE 'STABLE' END AS trend_status
+FROM changes
+ORDER BY year DESC, month DESC, total_value DESC
+"""
+
+TRADE_CORRIDOR_HISTORY_SQL = f"""
+WITH corridors AS (
+  SELECT CAST(f.date_key // 10000 AS SMALLINT) AS year,
+         r.origin_country_code || ' → ' || r.dest_country_code AS corridor,
+         r.origin_country_name, r.dest_country_name, r.transport_mode,
+         COUNT(*) AS total_declarations, COUNT(DISTINCT f.importer_key) AS distinct_importers,
+         CAST(SUM(f.declared_value) AS DECIMAL(25,2)) AS total_declared_value,
+         CAST(SUM(f.weight_kg) AS DECIMAL(22,3)) AS total_weight_kg,
+         CAST(SUM(f.duty_amount) AS DECIMAL(22,2)) AS total_duty_collected,
+         CAST({_mean("f.risk_score", 2, 2)} AS DECIMAL(5,2)) AS avg_risk_score,
+         COUNT(*) FILTER (WHERE f.is_flagged) AS flagged_count,
+         CAST({_r("100 * COUNT(*) FILTER (WHERE f.is_flagged)", "COUNT(*)", 1)} AS DECIMAL(4,1)) AS flagged_pct
+  FROM {_FACT} f JOIN routes r ON f.route_key = r.route_key
+  WHERE {_CAL.replace("date_key", "f.date_key")}
+  GROUP BY f.date_key // 10000, r.origin_country_code, r.origin_country_name, r.dest_country_code,
+           r.dest_country_name, r.transport_mode)
+SELECT year, corridor, origin_country_name, dest_country_name, transport_mode, total_declarations,
+       distinct_importers, total_declared_value, total_weight_kg, total_duty_collected, avg_risk_score,
+       flagged_count, flagged_pct,
+       CAST(RANK() OVER (PARTITION BY year ORDER BY total_declared_value DESC NULLS FIRST) AS INTEGER) AS value_rank,
+       CAST(RANK() OVER (PARTITION BY year ORDER BY avg_risk_score DESC NULLS FIRST) AS INTEGER) AS risk_rank,
+       CASE NTILE(4) OVER (PARTITION BY year ORDER BY avg_risk_score DESC NULLS FIRST, corridor,
+                           origin_country_name, dest_country_name, transport_mode)
+         WHEN 1 THEN 'HIGH RISK' WHEN 2 THEN 'ELEVATED' WHEN 3 THEN 'MODERATE' ELSE 'LOW RISK' END AS risk_category
+FROM corridors
+ORDER BY year, avg_risk_score DESC NULLS FIRST, total_declared_value DESC
+"""

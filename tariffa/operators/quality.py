@@ -378,3 +378,107 @@ def mart_test_suite(models: dict[str, DataFrame], calendar: DataFrame, importers
         _test_rows(singles).select(*TEST_COLUMNS, F.lit(3).alias("g")),
     ]
     return _union(parts).orderBy("g").select(*TEST_COLUMNS)
+
+
+# --- reference SQL (DuckDB, over the stored tables) -------------------------------
+
+_SQL_TABLE = {
+    "fact_declarations": "(SELECT DISTINCT * FROM declarations)",
+    "dim_importer": "importers",
+    "dim_exporter": "exporters",
+    "dim_commodity": "commodities",
+    "dim_route": "routes",
+    "dim_customs_post": "customs_posts",
+    "dim_date": (
+        "(SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS full_date "
+        "FROM range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d))"
+    ),
+}
+
+
+def _sql_check(category: str, order: int, name: str, count_sql: str, suffix: str) -> str:
+    return (
+        f"SELECT {order} AS ord, '{category}' AS category, '{name}' AS name, n = 0 AS passed, "
+        f"CASE WHEN n = 0 THEN 'OK' ELSE CAST(n AS VARCHAR) || '{suffix}' END AS detail "
+        f"FROM ({count_sql}) c"
+    )
+
+
+def _sql_checks(parts: list[str]) -> str:
+    return (
+        "SELECT category, name, passed, detail FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) ORDER BY ord"
+    )
+
+
+def _completeness_parts(start: int = 0) -> list[str]:
+    parts, i = [], start
+    for table, cols in COMPLETENESS:
+        for c in cols:
+            count = f"SELECT COUNT(*) FILTER (WHERE {c} IS NULL) AS n FROM {_SQL_TABLE[table]}"
+            parts.append(_sql_check("completeness", i, f"{table}.{c}", count, " NULL(s)"))
+            i += 1
+    return parts
+
+
+def _uniqueness_parts(start: int = 0) -> list[str]:
+    parts = []
+    for i, (table, col) in enumerate(UNIQUENESS):
+        count = f"SELECT COUNT(*) AS n FROM (SELECT {col} FROM {_SQL_TABLE[table]} GROUP BY {col} HAVING COUNT(*) > 1)"
+        parts.append(_sql_check("uniqueness", start + i, f"{table}.{col}", count, " duplicate group(s)"))
+    return parts
+
+
+def _orphan_condition(col: str, parent: str, pkey: str) -> str:
+    return (
+        f"f.{col} IS NULL OR NOT EXISTS (SELECT 1 FROM {_SQL_TABLE[parent]} p WHERE p.{pkey} = f.{col})"
+    )
+
+
+def _referential_parts(start: int = 0) -> list[str]:
+    parts = []
+    for i, (col, parent, pkey) in enumerate(FACT_REFERENCES):
+        count = f"SELECT COUNT(*) AS n FROM {_SQL_TABLE['fact_declarations']} f WHERE {_orphan_condition(col, parent, pkey)}"
+        parts.append(_sql_check("referential", start + i, f"fact_declarations.{col} -> {parent}.{pkey}", count, " orphan(s)"))
+    return parts
+
+
+_LEVELS_SQL = ", ".join(f"'{v}'" for v in RISK_LEVELS)
+_RANGE_COUNTS = (
+    "COUNT(*) FILTER (WHERE risk_score < 0 OR risk_score > 100)",
+    "COUNT(*) FILTER (WHERE declared_value < 0)",
+    "COUNT(*) FILTER (WHERE weight_kg < 0)",
+    f"COUNT(*) FILTER (WHERE risk_level NOT IN ({_LEVELS_SQL}))",
+)
+
+
+def _range_parts(start: int = 0) -> list[str]:
+    suffixes = (" out-of-range", " negative", " negative", " invalid")
+    return [
+        _sql_check("range", start + i, name, f"SELECT {expr} AS n FROM {_SQL_TABLE['fact_declarations']}", sfx)
+        for i, (name, expr, sfx) in enumerate(zip(RANGE_CHECKS, _RANGE_COUNTS, suffixes))
+    ]
+
+
+DQ_COMPLETENESS_SQL = _sql_checks(_completeness_parts())
+DQ_UNIQUENESS_SQL = _sql_checks(_uniqueness_parts())
+DQ_REFERENTIAL_SQL = _sql_checks(_referential_parts())
+DQ_RANGE_SQL = _sql_checks(_range_parts())
+DQ_REPORT_SQL = _sql_checks(
+    _completeness_parts(0) + _uniqueness_parts(100) + _referential_parts(200) + _range_parts(300)
+)
+
+DUPLICATE_BUSINESS_KEYS_SQL = (
+    "SELECT table_name, column_name, key_value, row_count FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS key_value, COUNT(*) AS row_count "
+        f"FROM {_SQL_TABLE[t]} GROUP BY {c} HAVING COUNT(*) > 1"
+        for t, c in UNIQUENESS if t != "dim_date"
+    )
+    + "\n) ORDER BY table_name, column_name, key_value NULLS FIRST"
+)
+
+ORPHAN_DECLARATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT f.declaration_id, '{col}' AS column_name, CAST(f.{col} AS BIGINT) AS key_value "
+    f"FROM {_SQL_TABLE['fact_declarations']} f WHERE {_orphan_condition(col, parent, pkey)}"
+    for col, parent, pkey in FACT_REFERENCES
+)

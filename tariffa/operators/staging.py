@@ -103,3 +103,30 @@ SELECT declaration_id, trim(declaration_no, ' ') AS declaration_no, date_key, im
 FROM (SELECT DISTINCT * FROM declarations)
 ORDER BY declaration_id
 """
+
+_STAGED_ROWS = STG_DECLARATIONS_SQL.replace("ORDER BY declaration_id", "")
+_LEVEL_LIST = "'LOW', 'MEDIUM', 'HIGH', 'CRITICAL'"
+
+STAGING_CHANGE_AUDIT_SQL = (
+    "WITH raw AS (SELECT DISTINCT * FROM declarations), stg AS (" + _STAGED_ROWS + ")\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT r.declaration_id, '{c}' AS column_name FROM raw r JOIN stg s USING (declaration_id) "
+        f"WHERE r.{c} IS DISTINCT FROM s.{c}"
+        for c in AUDITED
+    )
+)
+
+MART_ACCEPTED_VALUES_TEST_SQL = (
+    "SELECT risk_level, COUNT(*) AS row_count FROM (" + _STAGED_ROWS + ") "
+    f"WHERE risk_level IS NOT NULL AND risk_level NOT IN ({_LEVEL_LIST}) GROUP BY risk_level ORDER BY risk_level"
+)
+
+ASSERT_POSITIVE_VALUES_SQL = (
+    "SELECT declaration_id, declaration_no, declared_value, weight_kg, duty_amount FROM (" + _STAGED_ROWS + ") "
+    "WHERE declared_value < 0 OR weight_kg < 0 OR duty_amount < 0"
+)
+
+ASSERT_VALID_RISK_SCORES_SQL = (
+    "SELECT declaration_id, declaration_no, risk_score, risk_level FROM (" + _STAGED_ROWS + ") "
+    f"WHERE risk_score < 0 OR risk_score > 100 OR (risk_level IS NOT NULL AND risk_level NOT IN ({_LEVEL_LIST}))"
+)

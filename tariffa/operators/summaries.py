@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import measures as M
+from ..functions.measures import SQL_ON_CALENDAR as _CAL
+from ..functions.measures import SQL_UNIQUE_FACT as _FACT
+from ..functions.measures import sql_round_ratio as _r
 from ..sources.calendar import month_name, on_calendar
 
 DAILY_COLUMNS = (
@@ -235,8 +238,6 @@ def route_analysis(fact: DataFrame, routes: DataFrame) -> DataFrame:
 
 # --- reference SQL (DuckDB, over the stored tables) -------------------------------
 
-from ..functions.measures import SQL_ON_CALENDAR as _CAL, SQL_UNIQUE_FACT as _FACT, sql_round_ratio as _r
-
 DAILY_TRADE_SUMMARY_SQL = f"""
 SELECT CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS full_date,
        CAST(date_key // 10000 AS SMALLINT) AS year,

@@ -7,7 +7,7 @@ live beside the operators they check; this module only indexes them.
 
 from __future__ import annotations
 
-from .operators import marts, staging, summaries
+from .operators import analytics, marts, quality, staging, summaries
 
 
 def all_sql() -> dict[str, str]:
@@ -31,4 +31,20 @@ def all_sql() -> dict[str, str]:
         "stg_declarations": staging.STG_DECLARATIONS_SQL,
         "commodity_sector": marts.COMMODITY_SECTOR_SQL,
         "dim_commodity_enriched": marts.DIM_COMMODITY_ENRICHED_SQL,
+        "fct_daily_trade": marts.FCT_DAILY_TRADE_SQL,
+        "fct_risk_summary": marts.FCT_RISK_SUMMARY_SQL,
+        "seasonal_patterns": analytics.SEASONAL_PATTERNS_SQL,
+        "commodity_trends": analytics.COMMODITY_TRENDS_SQL,
+        "trade_corridor_history": analytics.TRADE_CORRIDOR_HISTORY_SQL,
+        "dq_completeness": quality.DQ_COMPLETENESS_SQL,
+        "dq_uniqueness": quality.DQ_UNIQUENESS_SQL,
+        "dq_referential": quality.DQ_REFERENTIAL_SQL,
+        "dq_range": quality.DQ_RANGE_SQL,
+        "dq_report": quality.DQ_REPORT_SQL,
+        "duplicate_business_keys": quality.DUPLICATE_BUSINESS_KEYS_SQL,
+        "orphan_declarations": quality.ORPHAN_DECLARATIONS_SQL,
+        "staging_change_audit": staging.STAGING_CHANGE_AUDIT_SQL,
+        "mart_accepted_values_test": staging.MART_ACCEPTED_VALUES_TEST_SQL,
+        "assert_positive_values": staging.ASSERT_POSITIVE_VALUES_SQL,
+        "assert_valid_risk_scores": staging.ASSERT_VALID_RISK_SCORES_SQL,
     }
