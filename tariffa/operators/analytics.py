@@ -582,3 +582,34 @@ SELECT year, corridor, origin_country_name, dest_country_name, transport_mode, t
 FROM corridors
 ORDER BY year, avg_risk_score DESC NULLS FIRST, total_declared_value DESC
 """
+
+
+def top_risk_importers_sql(as_of: str = "CURRENT_DATE", table: str = _FACT, importers: str = "importers",
+                           calendar_start: str = CALENDAR_START, calendar_end: str = CALENDAR_END) -> str:
+    """Reference SQL of :func:`top_risk_importers` for an as-of date expression."""
+    cutoff = f"(({as_of})::DATE - INTERVAL 12 MONTH)::DATE"
+    return f"""
+WITH cut AS (
+  SELECT CASE WHEN {cutoff} BETWEEN DATE '{calendar_start}' AND DATE '{calendar_end}'
+              THEN CAST(strftime({cutoff}, '%Y%m%d') AS INTEGER) END AS k)
+SELECT i.importer_id, i.importer_name, i.country_name AS importer_country,
+       COUNT(*) AS total_declarations,
+       CAST(SUM(f.declared_value) AS DECIMAL(25,2)) AS total_declared_value,
+       CAST({_mean("f.risk_score", 2, 2)} AS DECIMAL(5,2)) AS avg_risk_score,
+       MAX(f.risk_score) AS max_risk_score,
+       COUNT(*) FILTER (WHERE f.is_flagged) AS flagged_count,
+       CAST({_r("100 * COUNT(*) FILTER (WHERE f.is_flagged)", "COUNT(*)", 1)} AS DECIMAL(4,1)) AS flagged_pct,
+       COUNT(DISTINCT f.commodity_key) AS distinct_commodities,
+       COUNT(DISTINCT f.route_key) AS distinct_routes,
+       array_to_string(list_sort(list_distinct(list(f.risk_level))), ', ') AS risk_levels_seen
+FROM {table} f JOIN {importers} i ON f.importer_key = i.importer_key, cut
+WHERE f.date_key >= cut.k
+GROUP BY i.importer_id, i.importer_name, i.country_name
+HAVING COUNT(*) >= 5
+ORDER BY avg_risk_score DESC NULLS FIRST, total_declared_value DESC NULLS FIRST,
+         importer_id, importer_name, importer_country
+LIMIT 25
+"""
+
+
+TOP_RISK_IMPORTERS_SQL = top_risk_importers_sql()

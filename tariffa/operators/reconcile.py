@@ -34,3 +34,22 @@ def summary_totals_reconciliation(
         "order", "source", "total_declarations", "total_declared_value",
         (fact_count.over(every) - F.col("total_declarations")).alias("missing_declarations"),
     ).orderBy("order").drop("order")
+
+
+# --- reference SQL (DuckDB, over the stored tables) -------------------------------
+
+SUMMARY_TOTALS_RECONCILIATION_SQL = """
+WITH fact AS (SELECT DISTINCT * FROM declarations),
+on_cal AS (SELECT * FROM fact WHERE date_key BETWEEN 20220101 AND 20241231
+           AND try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') IS NOT NULL),
+totals AS (
+  SELECT 0 AS ord, 'fact' AS source, COUNT(*) AS n, SUM(declared_value) AS v FROM fact
+  UNION ALL SELECT 1, 'daily_trade_summary', COUNT(*), SUM(declared_value) FROM on_cal
+  UNION ALL SELECT 2, 'monthly_risk_trends', COUNT(*), SUM(declared_value) FROM on_cal
+  UNION ALL SELECT 3, 'route_analysis', COUNT(*), SUM(f.declared_value)
+            FROM fact f JOIN routes r ON f.route_key = r.route_key)
+SELECT source, CAST(n AS BIGINT) AS total_declarations,
+       CAST(coalesce(v, 0) AS DECIMAL(25,2)) AS total_declared_value,
+       CAST(max(n) FILTER (WHERE source = 'fact') OVER () - n AS BIGINT) AS missing_declarations
+FROM totals ORDER BY ord
+"""
