@@ -132,7 +132,7 @@ def fct_daily_trade(spark: SparkSession, data_dir: str, out_dir: str | None = No
     wh = _wh(spark, data_dir)
     mart = marts.fct_daily_trade(wh.staged(where=wh.on_calendar()), wh.calendar)
     path = _mart_path(spark, "fct_daily_trade", out_dir)
-    mart.write.mode("overwrite").parquet(path)
+    mart.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).orderBy("date_key")
 
 
@@ -140,7 +140,7 @@ def fct_risk_summary(spark: SparkSession, data_dir: str, out_dir: str | None = N
     wh = _wh(spark, data_dir)
     mart = marts.fct_risk_summary(wh.staged(where=wh.on_calendar()), wh.importers)
     path = _mart_path(spark, "fct_risk_summary", out_dir)
-    mart.write.mode("overwrite").parquet(path)
+    mart.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).orderBy(
         "year", "month", F.col("avg_risk_score").desc_nulls_first(), "importer_key"
     )
@@ -150,7 +150,7 @@ def dim_commodity_enriched(spark: SparkSession, data_dir: str, out_dir: str | No
     wh = _wh(spark, data_dir)
     mart = marts.dim_commodity_enriched(wh.commodities, wh.staged())
     path = _mart_path(spark, "dim_commodity_enriched", out_dir)
-    mart.write.mode("overwrite").parquet(path)
+    mart.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).orderBy("commodity_key")
 
 

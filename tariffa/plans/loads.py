@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import storage
 from ..operators import loading
 from ..schemas import COMMODITY, CUSTOMS_POST, EXPORTER, FACT, IMPORTER, ROUTE, TABLES, Table
 from ..session import configure, run_dir
@@ -171,8 +172,8 @@ def truncate_reload(
     folder = out_dir or run_dir(spark, f"{table.stored_name}-reload")
     if status == "LOADED":
         new_rows = loading.dimension_rows(keyed, table)
-        new_rows.write.mode("overwrite").parquet(f"{folder}/{table.stored_name}")
-        wh.table("declarations").limit(0).write.mode("overwrite").parquet(f"{folder}/declarations")
+        new_rows.write.mode("errorifexists").parquet(f"{folder}/{table.stored_name}")
+        wh.table("declarations").limit(0).write.mode("errorifexists").parquet(f"{folder}/declarations")
         dim_count, fact_count = keyed.count(), 0
     else:
         dim_count = stored.count()
@@ -187,11 +188,12 @@ def truncate_reload_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- resumable fact load -----------------------------------------------------------
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _committed_steps(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    return {
+        int(k.split("=", 1)[1]): storage.committed_version(spark, state_dir, k)
+        for k in storage.committed_keys(spark, state_dir)
+        if k.startswith("step=")
+    }
 
 
 def resumable_fact_load(
@@ -205,63 +207,72 @@ def resumable_fact_load(
     """Fact upload load that can stop at any moment and resume from ``state_dir``.
 
     Pending uploads are applied in load order, a few files per step.  A step
-    writes its rows to ``rows/step=N`` (overwriting any leftovers of a crashed
-    attempt), then commits by writing its report rows to ``log/step=N``.  Only
-    committed steps count on restart, so no upload is applied twice, none is
-    lost and no part of a file is kept.  Ids continue from the highest stored or
+    writes its rows and report to fresh ``rows/step=N/version=V`` and
+    ``log/step=N/version=V`` folders, then commits ``step=N`` with version V.
+    Only committed steps count on restart, so no upload is applied twice, none
+    is lost and no part of a file is kept; folders of an interrupted attempt
+    are simply never referenced.  Ids continue from the highest stored or
     committed id, so the result equals one uninterrupted run.  ``max_steps``
     stops early (to resume later).  Returns the report of all committed steps.
     """
     configure(spark)
     wh = Warehouse(spark, data_dir)
-    meta, log, rows = f"{state_dir}/meta", f"{state_dir}/log", f"{state_dir}/rows"
-    if _exists(spark, meta):
-        started = spark.read.parquet(meta).first()["now"]
+    # The load time is fixed by the first start, so restarts stamp rows alike.
+    meta_version = storage.committed_version(spark, state_dir, "meta")
+    if meta_version is not None:
+        started = spark.read.parquet(f"{state_dir}/meta/version={meta_version}").first()["now"]
     else:
         started = _now(now)
-        spark.createDataFrame([(started,)], "now timestamp_ntz").write.mode("overwrite").parquet(meta)
+        meta_version = storage.new_version()
+        storage.write_new(
+            spark.createDataFrame([(started,)], "now timestamp_ntz"), f"{state_dir}/meta/version={meta_version}"
+        )
+        storage.commit(spark, state_dir, "meta", meta_version)
     uploads = wh.table("csv_uploads").filter(F.col("target_table") == FACT.name)
     stored = wh.table("declarations", ["declaration_id", "declaration_no"])
     steps = 0
     while max_steps is None or steps < max_steps:
-        committed = spark.read.parquet(log) if _exists(spark, log) else None
-        done_steps = [] if committed is None else [r[0] for r in committed.select("step").distinct().collect()]
-        pending = uploads if committed is None else uploads.join(committed.select("upload_id"), "upload_id", "left_anti")
-        batch_ids = [r[0] for r in pending.orderBy("received_at", "upload_id").select("upload_id").limit(files_per_step).collect()]
+        done = _committed_steps(spark, state_dir)
+        logs = [f"{state_dir}/log/step={k}/version={v}" for k, v in sorted(done.items())]
+        rows = [f"{state_dir}/rows/step={k}/version={v}" for k, v in sorted(done.items())]
+        pending = uploads
+        if logs:
+            pending = uploads.join(spark.read.parquet(*logs).select("upload_id"), "upload_id", "left_anti")
+        batch_ids = [
+            r[0] for r in pending.orderBy("received_at", "upload_id").select("upload_id").limit(files_per_step).collect()
+        ]
         if not batch_ids:
             break
-        step = max(done_steps, default=-1) + 1
-        applied = [
-            spark.read.parquet(f"{rows}/step={s}").select("declaration_id", "declaration_no") for s in done_steps
-        ]
+        step = max(done, default=-1) + 1
         current = stored
-        for a in applied:
-            current = current.unionByName(a)
+        if rows:
+            current = stored.unionByName(spark.read.parquet(*rows).select("declaration_id", "declaration_no"))
         report, keyed = loading.load_fact(
             uploads.filter(F.col("upload_id").isin(batch_ids)), current, _dims(wh), started,
-            checkpoint=_checkpoint, base_id=loading.max_key(current, "declaration_id"),
+            base_id=loading.max_key(current, "declaration_id"),
         )
-        loading.fact_rows(keyed).write.mode("overwrite").parquet(f"{rows}/step={step}")
-        report.withColumn("step", F.lit(step)).write.mode("overwrite").parquet(f"{log}/step={step}")
+        version = storage.new_version()
+        storage.write_new(loading.fact_rows(keyed), f"{state_dir}/rows/step={step}/version={version}")
+        storage.write_new(report, f"{state_dir}/log/step={step}/version={version}")
+        storage.commit(spark, state_dir, f"step={step}", version)
         steps += 1
-    if not _exists(spark, log):
+    done = _committed_steps(spark, state_dir)
+    if not done:
         return loading._report(upload_files(uploads.limit(0)).drop("header", "records"),
                                spark.createDataFrame([], "upload_id bigint, inserted bigint"),
                                spark.createDataFrame([], "upload_id bigint"))
-    return spark.read.parquet(log).select(*loading.REPORT_COLUMNS).orderBy("upload_id")
+    logs = [f"{state_dir}/log/step={k}/version={v}" for k, v in sorted(done.items())]
+    return spark.read.parquet(*logs).select(*loading.REPORT_COLUMNS).orderBy("upload_id")
 
 
 def resumed_fact(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     """The stored fact after a resumable load: stored rows plus committed steps."""
     base = Warehouse(spark, data_dir).table("declarations")
-    log = f"{state_dir}/log"
-    if not _exists(spark, log):
+    done = _committed_steps(spark, state_dir)
+    if not done:
         return base
-    steps = [r[0] for r in spark.read.parquet(log).select("step").distinct().collect()]
-    out = base
-    for s in steps:
-        out = out.unionByName(spark.read.parquet(f"{state_dir}/rows/step={s}"))
-    return out
+    rows = [f"{state_dir}/rows/step={k}/version={v}" for k, v in sorted(done.items())]
+    return base.unionByName(spark.read.parquet(*rows))
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,20 @@
 """Jobs that write: marts, summary snapshots, the clustered fact, the nightly refresh.
 
 Outputs go to a folder under the cluster's shared folder (or one given by the
-caller).  Summary snapshots are versioned: a new version is written and
-checked, and only then does the ``_current`` pointer move, so a failed check
-leaves readers on the previous snapshot.
+caller), append-only (see :mod:`tariffa.storage`).  Marts and summary
+snapshots are versioned: a new version is written and checked, and only then
+committed, so a failed check leaves readers on the previous version and no
+earlier version is ever deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import storage
 from ..operators import loading, marts, quality, summaries
 from ..schemas import COMMODITY, CUSTOMS_POST, EXPORTER, IMPORTER, ROUTE
 from ..session import configure, run_dir
@@ -22,6 +23,11 @@ from .loads import _checkpoint, _dims, _now
 from .warehouse import Warehouse
 
 MART_NAMES = ("fct_daily_trade", "fct_risk_summary", "dim_commodity_enriched")
+MART_GRAINS = {
+    "fct_daily_trade": ("date_key",),
+    "fct_risk_summary": ("year", "month", "importer_key"),
+    "dim_commodity_enriched": ("commodity_key",),
+}
 SUMMARY_GRAINS = {
     "daily_trade_summary": ("full_date",),
     "monthly_risk_trends": ("year", "month", "risk_level"),
@@ -48,12 +54,13 @@ def mart_frames(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def write_marts(wh: Warehouse, out_dir: str) -> list[tuple[str, int]]:
-    """Expose the staged view, then overwrite each mart table; returns row counts."""
+    """Expose the staged view, then replace each mart table by a new version; returns row counts."""
     counts = []
     for name, df in mart_frames(wh).items():
-        path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, wh.spark.read.parquet(path).count()))
+        ok, n = write_snapshot(wh.spark, df, f"{out_dir}/{name}", MART_GRAINS[name])
+        if not ok:
+            raise ValueError(f"{name} repeats its grain; previous version kept")
+        counts.append((name, n))
     return counts
 
 
@@ -79,20 +86,25 @@ def summary_frames(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, root: str, grain) -> tuple[bool, int]:
-    """Write a new version of a snapshot; move the pointer only if its grain is unique."""
-    version = dt.datetime.now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    path = f"{root}/version={version}"
-    df.write.mode("overwrite").parquet(path)
+    """Write a new version of a snapshot; commit it only if its grain is unique."""
+    version = storage.new_version()
+    path = storage.write_new(df, f"{root}/version={version}")
     written = spark.read.parquet(path)
     repeated = written.groupBy(*grain).count().filter("count > 1")
     if not repeated.isEmpty():
         return False, written.count()
-    spark.createDataFrame([(version,)], "version string").write.mode("overwrite").parquet(f"{root}/_current")
+    storage.commit(spark, root, "current", version)
     return True, written.count()
 
 
+def has_snapshot(spark: SparkSession, root: str) -> bool:
+    return storage.committed_version(spark, root, "current") is not None
+
+
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    version = spark.read.parquet(f"{root}/_current").first()[0]
+    version = storage.committed_version(spark, root, "current")
+    if version is None:
+        raise ValueError(f"no committed snapshot under {root}")
     return spark.read.parquet(f"{root}/version={version}")
 
 
@@ -120,10 +132,8 @@ def refresh_summaries(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def register_summary_views(spark: SparkSession, root: str) -> None:
     """Expose the current snapshots as views; the importer profile also as top_risk_importers."""
-    from ..streaming.state import exists
-
     for name in SUMMARY_GRAINS:
-        if not exists(spark, f"{root}/{name}/_current"):
+        if not has_snapshot(spark, f"{root}/{name}"):
             continue
         snap = read_snapshot(spark, f"{root}/{name}")
         snap.createOrReplaceTempView(name)
@@ -148,7 +158,7 @@ def write_clustered(fact: DataFrame, path: str, files_hint: int | None = None) -
     (
         with_year.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("year")
         .parquet(path)
     )
@@ -164,35 +174,41 @@ def write_clustered_fact(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # --- incremental daily summary -------------------------------------------------------
 
-def store_daily_by_day(daily: DataFrame, path: str) -> None:
-    """Store a daily summary with one partition per day, so days can be replaced alone."""
-    daily.write.mode("overwrite").partitionBy("full_date").parquet(path)
+def store_daily_by_day(daily: DataFrame, root: str) -> str:
+    """Store a daily summary as the base layer, one partition per day."""
+    return storage.write_new(daily, f"{root}/layer={storage.new_version()}", ("full_date",))
 
 
-def refresh_days(fact: DataFrame, arrived: DataFrame, calendar: DataFrame, path: str) -> DataFrame:
-    """Recompute the days that received rows and replace only those partitions.
+def refresh_days(fact: DataFrame, arrived: DataFrame, calendar: DataFrame, root: str) -> DataFrame:
+    """Recompute the days that received rows and store them as a new layer.
 
     ``arrived`` holds the new rows; the recomputation reads every row of the
     affected days from ``fact`` (old and new), so each refreshed day equals a
-    full recomputation.  Untouched day partitions are not rewritten.
+    full recomputation.  The new layer holds only those days; readers take
+    each day from the newest layer that has it, so untouched days stay as
+    stored and nothing is rewritten or deleted.
     """
     from ..sources.calendar import on_calendar
 
     days = arrived.filter(on_calendar(F.col("date_key"))).select("date_key").distinct()
     recomputed = summaries.daily_trade_summary(fact.join(days, "date_key", "left_semi"), calendar)
-    spark = fact.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        recomputed.write.mode("overwrite").partitionBy("full_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return read_daily(spark, path)
-
-
-def read_daily(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*summaries.DAILY_COLUMNS).orderBy("full_date")
+    storage.write_new(recomputed, f"{root}/layer={storage.new_version()}", ("full_date",))
+    return read_daily(fact.sparkSession, root)
+
+
+def read_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's row from the newest layer that holds it."""
+    from pyspark.sql import Window
+
+    layers = [n for n in storage.list_dirs(spark, root) if n.startswith("layer=") and storage.complete(spark, f"{root}/{n}")]
+    df = spark.read.option("basePath", root).parquet(*[f"{root}/{n}" for n in layers])
+    newest = Window.partitionBy("full_date").orderBy(F.col("layer").desc())
+    return (
+        df.withColumn("_rank", F.row_number().over(newest))
+        .filter("_rank = 1")
+        .select(*summaries.DAILY_COLUMNS)
+        .orderBy("full_date")
+    )
 
 
 def incremental_summary_refresh(
@@ -246,16 +262,14 @@ def nightly_refresh(
         stored = wh.table(table.stored_name)
         report, keyed = loading.load_dimension(uploads, stored, table, stamp, checkpoint=_checkpoint)
         path = f"{out}/tables/{table.stored_name}"
-        stored.unionByName(loading.dimension_rows(keyed, table).select(*stored.columns)).write.mode(
-            "overwrite"
-        ).parquet(path)
+        storage.write_new(stored.unionByName(loading.dimension_rows(keyed, table).select(*stored.columns)), path)
         wh = wh.with_tables(**{table.stored_name: spark.read.parquet(path)})
     stored_fact = wh.table("declarations")
     report, keyed = loading.load_fact(
         uploads, stored_fact.select("declaration_id", "declaration_no"), _dims(wh), stamp, checkpoint=_checkpoint
     )
     appended = f"{out}/tables/declarations_appended"
-    loading.fact_rows(keyed).select(*stored_fact.columns).write.mode("overwrite").parquet(appended)
+    storage.write_new(loading.fact_rows(keyed).select(*stored_fact.columns), appended)
     wh = wh.with_tables(declarations=stored_fact.unionByName(spark.read.parquet(appended)))
 
     counts = write_marts(wh, f"{out}/marts")

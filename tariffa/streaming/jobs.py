@@ -64,10 +64,11 @@ def ingest_declarations(stream: DataFrame, out_dir: str, checkpoint: str) -> Non
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= state.committed(spark, out_dir):
             return
+        attempt = state.new_attempt()
         stored = state.read_batches(spark, out_dir, "fact")
         kept = loading.insert_new_declarations(batch, stored)
-        kept.write.mode("overwrite").parquet(state.batch_path(out_dir, "fact", batch_id))
-        state.commit(spark, out_dir, batch_id)
+        kept.write.mode("errorifexists").parquet(state.batch_path(out_dir, "fact", batch_id, attempt))
+        state.commit(spark, out_dir, batch_id, attempt)
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
 
@@ -85,11 +86,12 @@ def maintain_daily_summary(stream: DataFrame, out_dir: str, checkpoint: str) ->
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= state.committed(spark, out_dir):
             return
+        attempt = state.new_attempt()
         fresh = summaries.daily_partials(batch)
         previous = state.read_latest(spark, out_dir, "daily")
         merged = fresh if previous is None else summaries.merge_daily_partials(previous.unionByName(fresh))
-        merged.write.mode("overwrite").parquet(state.batch_path(out_dir, "daily", batch_id))
-        state.commit(spark, out_dir, batch_id)
+        merged.write.mode("errorifexists").parquet(state.batch_path(out_dir, "daily", batch_id, attempt))
+        state.commit(spark, out_dir, batch_id, attempt)
 
     _run(_deduplicated(stream).writeStream.foreachBatch(apply), checkpoint)
 
@@ -115,6 +117,7 @@ def maintain_importer_profile(stream: DataFrame, out_dir: str, checkpoint: str)
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= state.committed(spark, out_dir):
             return
+        attempt = state.new_attempt()
         batch.persist()
         rows = batch.filter(F.col("importer_key").isNotNull())
         new_counts = {}
@@ -124,8 +127,8 @@ def maintain_importer_profile(stream: DataFrame, out_dir: str, checkpoint: str)
             stored = state.read_batches(spark, out_dir, name)
             if stored is not None:
                 pairs = pairs.join(stored, ["importer_key", dim], "left_anti")
-            pairs.write.mode("overwrite").parquet(state.batch_path(out_dir, name, batch_id))
-            written = spark.read.parquet(state.batch_path(out_dir, name, batch_id))
+            pairs.write.mode("errorifexists").parquet(state.batch_path(out_dir, name, batch_id, attempt))
+            written = spark.read.parquet(state.batch_path(out_dir, name, batch_id, attempt))
             new_counts[dim] = written.groupBy("importer_key").agg(F.count(F.lit(1)).alias(f"new_{dim}"))
         fresh = (
             rows.groupBy("importer_key")
@@ -157,8 +160,8 @@ def maintain_importer_profile(stream: DataFrame, out_dir: str, checkpoint: str)
             F.sum("n_commodities").alias("n_commodities"),
             F.sum("n_routes").alias("n_routes"),
         )
-        merged.write.mode("overwrite").parquet(state.batch_path(out_dir, "importers", batch_id))
-        state.commit(spark, out_dir, batch_id)
+        merged.write.mode("errorifexists").parquet(state.batch_path(out_dir, "importers", batch_id, attempt))
+        state.commit(spark, out_dir, batch_id, attempt)
         batch.unpersist()
 
     _run(_deduplicated(stream).writeStream.foreachBatch(apply), checkpoint)
@@ -223,6 +226,7 @@ def load_fact_upload_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= state.committed(spark, out_dir):
             return
+        attempt = state.new_attempt()
         uploads = batch.filter(F.col("target_table") == "fact_declarations")
         applied = state.read_batches(spark, out_dir, "rows")
         current = stored_fact if applied is None else stored_fact.unionByName(
@@ -232,9 +236,9 @@ def load_fact_upload_stream(
             uploads, current, dims, now, checkpoint=lambda df: df.checkpoint(eager=True),
             base_id=loading.max_key(current, "declaration_id"),
         )
-        loading.fact_rows(keyed).write.mode("overwrite").parquet(state.batch_path(out_dir, "rows", batch_id))
-        report.write.mode("overwrite").parquet(state.batch_path(out_dir, "report", batch_id))
-        state.commit(spark, out_dir, batch_id)
+        loading.fact_rows(keyed).write.mode("errorifexists").parquet(state.batch_path(out_dir, "rows", batch_id, attempt))
+        report.write.mode("errorifexists").parquet(state.batch_path(out_dir, "report", batch_id, attempt))
+        state.commit(spark, out_dir, batch_id, attempt)
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
 

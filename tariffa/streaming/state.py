@@ -1,60 +1,58 @@
-"""Exactly-once state for ``foreachBatch`` sinks.
-
-Each micro-batch writes its output under ``batch=<id>`` (overwriting leftovers
-of a failed attempt) and then moves a small ``_committed`` pointer to its id.
-Readers only trust batches up to the pointer, and a batch whose id is already
-committed is skipped when Structured Streaming replays it after a restart.
-Together with the stream's own checkpoint this gives exactly-once results.
+"""Exactly-once state for ``foreachBatch`` sinks, without overwriting anything.
+
+Each micro-batch writes its outputs to fresh ``<name>/batch=<id>/version=<v>``
+folders and then commits ``batch=<id>`` with that version (see
+:mod:`tariffa.storage`).  Readers only see committed batches, and a batch that
+is already committed is skipped when Structured Streaming replays it after a
+restart.  Together with the stream's own checkpoint this gives exactly-once
+results.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+from .. import storage
+from ..storage import exists
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+def _batches(spark: SparkSession, root: str) -> dict[int, str]:
+    out = {}
+    for key in storage.committed_keys(spark, root):
+        out[int(key.split("=", 1)[1])] = storage.committed_version(spark, root, key)
+    return out
 
 
 def committed(spark: SparkSession, root: str) -> int:
     """Id of the last committed batch, -1 when none."""
-    path = f"{root}/_committed"
-    if not exists(spark, path):
-        return -1
-    return int(spark.read.parquet(path).first()[0])
+    done = _batches(spark, root)
+    return max(done) if done else -1
+
 
+def new_attempt() -> str:
+    return storage.new_version()
 
-def commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    spark.createDataFrame([(int(batch_id),)], "batch bigint").write.mode("overwrite").parquet(f"{root}/_committed")
 
+def batch_path(root: str, name: str, batch_id: int, attempt: str) -> str:
+    return f"{root}/{name}/batch={batch_id}/version={attempt}"
 
-def batch_path(root: str, name: str, batch_id: int) -> str:
-    return f"{root}/{name}/batch={batch_id}"
 
+def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
+    storage.commit(spark, root, f"batch={batch_id}", attempt)
 
-def read_batches(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame | None:
+
+def read_batches(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """All committed batches of ``name`` as one DataFrame (None before the first)."""
-    last = committed(spark, root)
-    if last < 0 or not exists(spark, f"{root}/{name}"):
-        return None
-    reader = spark.read.option("basePath", f"{root}/{name}")
-    if schema:
-        reader = reader.schema(schema)
-    df = reader.parquet(f"{root}/{name}")
-    return df.filter(df["batch"] <= last).drop("batch")
+    paths = [batch_path(root, name, b, v) for b, v in sorted(_batches(spark, root).items())]
+    paths = [p for p in paths if exists(spark, p)]
+    return spark.read.parquet(*paths) if paths else None
 
 
 def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The snapshot written by the last committed batch."""
-    last = committed(spark, root)
-    path = batch_path(root, name, last)
-    if last < 0 or not exists(spark, path):
+    done = _batches(spark, root)
+    if not done:
         return None
-    return spark.read.parquet(path)
+    last = max(done)
+    path = batch_path(root, name, last, done[last])
+    return spark.read.parquet(path) if exists(spark, path) else None
