@@ -99,14 +99,24 @@ def dry_run(uploads: DataFrame) -> DataFrame:
 # Typed records
 # ---------------------------------------------------------------------------
 
-def typed_records(uploads: DataFrame, table: Table, now: dt.datetime | None = None) -> DataFrame:
-    """Every data record of every upload for ``table``, typed, with row checks.
+def parsed_files(uploads: DataFrame, table: Table, checkpoint=None) -> DataFrame:
+    """Uploads for ``table`` split into header and records, parsed once.
 
-    Adds ``row_bad`` (NULL required value, unparsable or over-long text) and
-    keeps ``rows_read`` of the file for reporting.
+    With ``checkpoint`` the parsed files are stored, so the report and the
+    record checks reuse one parse instead of running the parser per use.
     """
     files = upload_files(uploads, table.name)
-    recs = upload_records(files)
+    return checkpoint(files) if checkpoint else files
+
+
+def typed_records(uploads: DataFrame, table: Table, now: dt.datetime | None = None,
+                  files: DataFrame | None = None) -> DataFrame:
+    """Every data record of every upload for ``table``, typed, with row checks.
+
+    Adds ``row_bad`` (NULL required value, unparsable or over-long text).
+    ``files`` may pass already parsed uploads (see :func:`parsed_files`).
+    """
+    recs = upload_records(files if files is not None else upload_files(uploads, table.name))
     typed = typed_columns(table, _now_col(now))
     required = FACT_FILE_REQUIRED if table is FACT else tuple(
         c.name for c in table.columns if c.required and not c.generated and c.default != "now"
@@ -218,8 +228,9 @@ def load_dimension(
     truncation); ``checkpoint`` materialises the keyed rows once so the report
     and the written rows agree.
     """
-    files = upload_files(uploads, table.name).drop("header", "records")
-    recs = typed_records(uploads, table, now)
+    parsed = parsed_files(uploads, table, checkpoint)
+    files = parsed.drop("header", "records")
+    recs = typed_records(uploads, table, now, parsed)
     rejected = recs.filter("row_bad").select("upload_id").distinct()
     good = recs.join(rejected, "upload_id", "left_anti").drop("row_bad")
     keys = list(table.natural_key)
@@ -301,8 +312,9 @@ def load_fact(
     ``checkpoint`` (e.g. ``DataFrame.checkpoint``) cuts lineage between fixpoint
     rounds; ``base_id`` overrides the stored maximum id.
     """
-    files = upload_files(uploads, FACT.name).drop("header", "records")
-    recs = typed_records(uploads, FACT, now)
+    parsed = parsed_files(uploads, FACT, checkpoint)
+    files = parsed.drop("header", "records")
+    recs = typed_records(uploads, FACT, now, parsed)
     row_rejected = recs.filter("row_bad").select("upload_id").distinct()
     good = recs.join(row_rejected, "upload_id", "left_anti").drop("row_bad")
     numbers = good.select("declaration_no").distinct()
