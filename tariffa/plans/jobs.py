@@ -326,3 +326,20 @@ def run_sql_report(spark: SparkSession, data_dir: str, sql: str = SAMPLE_USER_SQ
     wh = _wh(spark, data_dir)
     result = reports.run_sql(spark, sql_views(wh), sql)
     return _export(spark, "sql_report", result)
+
+
+# --- arrivals and resubmissions ------------------------------------------------------
+
+def late_arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.arrivals import late_arrivals_by_month as late
+
+    wh = _wh(spark, data_dir)
+    return late(wh.fact(["date_key", "created_at"], wh.on_calendar()))
+
+
+def declaration_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.arrivals import declaration_resubmissions as resubmissions
+
+    wh = _wh(spark, data_dir)
+    cols = ["declaration_no", "created_at", "declared_value", "risk_score", "importer_key"]
+    return resubmissions(wh.fact(cols))

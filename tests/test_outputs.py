@@ -96,3 +96,31 @@ def test_reconciliation_laws(spark, sf):
     assert rows["daily_trade_summary"].total_declarations == rows["monthly_risk_trends"].total_declarations
     assert rows["daily_trade_summary"].total_declared_value == rows["monthly_risk_trends"].total_declared_value
     assert all(r.missing_declarations >= 0 for r in rows.values())
+
+
+def test_late_arrivals_and_resubmissions_match_pandas(spark, sf):
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    df = pq.read_table(f"{sf}/declarations.parquet").to_pandas().drop_duplicates("declaration_id")
+    day = pd.to_datetime(df.date_key.astype(str), format="%Y%m%d", errors="coerce")
+    cal = df[(df.date_key >= 20220101) & (df.date_key <= 20241231) & day.notna()].copy()
+    cal["lag"] = (cal.created_at.dt.normalize() - pd.to_datetime(cal.date_key.astype(str), format="%Y%m%d")).dt.days
+    expected = cal.groupby([cal.date_key // 10000, (cal.date_key // 100) % 100]).agg(
+        n=("lag", "size"), late=("lag", lambda s: int((s >= 30).sum())), mx=("lag", "max"))
+    got = {(r.year, r.month): r for r in jobs.late_arrivals_by_month(spark, sf).collect()}
+    assert len(got) == len(expected)
+    for (y, m), e in expected.iterrows():
+        r = got[(y, m)]
+        assert (r.total_declarations, r.late_declarations, r.max_lag_days) == (e.n, e.late, e.mx)
+
+    numbered = df[df.declaration_no.notna()].sort_values(["created_at", "declaration_id"])
+    groups = numbered.groupby("declaration_no")
+    multi = groups.filter(lambda g: len(g) > 1).groupby("declaration_no")
+    got = {r.declaration_no: r for r in jobs.declaration_resubmissions(spark, sf).collect()}
+    assert set(got) == set(multi.groups)
+    for no, g in multi:
+        r = got[no]
+        assert r.submissions == len(g)
+        assert r.first_declaration_id == g.declaration_id.iloc[0] and r.last_declaration_id == g.declaration_id.iloc[-1]
+        assert r.value_change == g.declared_value.iloc[-1] - g.declared_value.iloc[0]
