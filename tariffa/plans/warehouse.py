@@ -17,12 +17,15 @@ class Warehouse:
 
     ``fact(columns)`` returns declarations with each id once, reading only the
     named columns; dimensions are read as stored.  Nothing is read until a
-    DataFrame is acted on.
+    DataFrame is acted on.  ``overrides`` replaces stored tables (for example
+    by a table just loaded); ``unique_fact`` declares that the overriding fact
+    already holds each declaration once, which skips the dedup shuffle.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str,
                  calendar_start=CALENDAR_START, calendar_end=CALENDAR_END,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, unique_fact: bool = False):
+        self.unique_fact = unique_fact
         self.spark = spark
         self.data_dir = data_dir
         self.calendar_start = calendar_start
@@ -32,7 +35,7 @@ class Warehouse:
     def with_tables(self, **tables: DataFrame) -> "Warehouse":
         """The same warehouse with some stored tables replaced (e.g. after a load)."""
         return Warehouse(self.spark, self.data_dir, self.calendar_start, self.calendar_end,
-                         {**self.overrides, **tables})
+                         {**self.overrides, **tables}, self.unique_fact)
 
     def fact(self, columns: Sequence[str] | None = None, where=None) -> DataFrame:
         if "declarations" in self.overrides:
@@ -44,7 +47,7 @@ class Warehouse:
             if columns:
                 cols = list(columns)
                 df = df.select(*(cols if "declaration_id" in cols else ["declaration_id"] + cols))
-            return unique_declarations(df)
+            return df if self.unique_fact else unique_declarations(df)
         return read_declarations(self.spark, self.data_dir, columns, where)
 
     def staged(self, columns: Sequence[str] | None = None, where=None) -> DataFrame:
