@@ -116,9 +116,9 @@ def insert_new_declarations(spark: SparkSession, data_dir: str, out_dir: str | N
     """Insert the declarations into an empty fact, first record wins per id and number."""
     configure(spark)
     batch = Warehouse(spark, data_dir).table("declarations")
-    inserted = _checkpoint(loading.insert_new_declarations(batch))
     target = out_dir or run_dir(spark, "declarations-insert")
-    inserted.write.mode("append").parquet(target)
+    loading.insert_new_declarations(batch).write.mode("append").parquet(target)
+    inserted = spark.read.parquet(target)
     read = batch.count()
     kept = inserted.count()
     print(f"rows read={read} inserted={kept} skipped={read - kept}")
