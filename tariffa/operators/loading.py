@@ -421,3 +421,40 @@ def refuse_if_violations(violations: DataFrame) -> None:
 
 
 DIMENSION_TABLES = {t.name: t for t in DIMENSIONS}
+
+
+# ---------------------------------------------------------------------------
+# Literal rows
+# ---------------------------------------------------------------------------
+
+def insert_dimension_rows(
+    stored: DataFrame, rows: DataFrame, table: Table, order_by: str, now: dt.datetime | None = None
+) -> DataFrame:
+    """New rows for a dimension from already typed rows (for example seed rows).
+
+    Rows are taken in ``order_by`` order; the first row per natural key wins and
+    rows whose key is stored are skipped, so inserting the same rows again adds
+    nothing.  Absent columns take their declared defaults; keys continue above
+    the stored maximum.
+    """
+    now_col = _now_col(now)
+    cols = []
+    for c in table.columns:
+        if c.generated:
+            continue
+        if c.name in rows.columns:
+            cols.append(F.col(c.name).cast(c.dtype).alias(c.name))
+        elif c.default == "now":
+            cols.append(now_col.cast(c.dtype).alias(c.name))
+        else:
+            cols.append(F.lit(c.default).cast(c.dtype).alias(c.name))
+    ordered = rows.select(
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        F.lit(0).cast("bigint").alias("upload_id"),
+        F.row_number().over(Window.orderBy(order_by)).cast("int").alias("record_no"),
+        *cols,
+    )
+    keys = list(table.natural_key)
+    fresh = first_in_load_order(drop_stored(ordered, stored, keys), keys)
+    keyed = assign_keys(fresh, table.key, max_key(stored, table.key))
+    return dimension_rows(keyed, table)

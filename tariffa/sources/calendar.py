@@ -38,13 +38,15 @@ def day_name(date_col: Column) -> Column:
 
 
 def build_calendar(
-    spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END
+    spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END, corrected_fiscal_quarter: bool = False
 ) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive.
 
     Week is the ISO week and day_of_week the ISO weekday (Monday 1).  The
     fiscal year starts in October; the fiscal quarter keeps the warehouse's
-    historical formula (October to March give 1, then 2 and 3, never 4).
+    historical formula (October to March give 1, then 2 and 3, never 4) unless
+    ``corrected_fiscal_quarter`` asks for true fiscal quarters (October to
+    December 1, ..., July to September 4).
     The row count is bounded by the range, so the result is safe to broadcast.
     """
     start_d, end_d = _as_date(start), _as_date(end)
@@ -70,8 +72,11 @@ def build_calendar(
         (F.weekday(d) >= 5).alias("is_weekend"),
         F.lit(False).alias("is_holiday"),
         F.when(month >= 10, F.year(d) + 1).otherwise(F.year(d)).cast("smallint").alias("fiscal_year"),
-        F.when(month >= 10, F.floor((month - 10) / 3) + 1)
-        .otherwise(F.floor((month + 2) / 3))
+        (
+            (F.floor(((month + 2) % 12) / 3) + 1)
+            if corrected_fiscal_quarter
+            else F.when(month >= 10, F.floor((month - 10) / 3) + 1).otherwise(F.floor((month + 2) / 3))
+        )
         .cast("smallint")
         .alias("fiscal_quarter"),
     )

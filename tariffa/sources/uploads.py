@@ -150,3 +150,27 @@ def too_long(table: Table, skip: tuple[str, ...] = ()) -> Column:
         raw = raw_field(col.name)
         bad = bad | (F.coalesce(F.char_length(F.rtrim(raw)), F.lit(0)) > col.length)
     return bad
+
+
+def read_csv_files(spark, paths, target_table: str, received_at=None) -> DataFrame:
+    """CSV files as upload rows, so files on storage load exactly like received uploads.
+
+    Each file becomes one row (its whole text); ids follow the order of
+    ``paths``, and ``received_at`` (default: now) is shared by all files.
+    File names must be distinct, as they name the uploads in reports.
+    """
+    import datetime as dt
+
+    names = [p.rstrip("/").rsplit("/", 1)[-1] for p in paths]
+    if len(set(names)) != len(names):
+        raise ValueError("CSV files to load must have distinct file names")
+    stamp = received_at or dt.datetime.now().replace(microsecond=0)
+    ids = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i + 1))])
+    raw = spark.read.text(list(paths), wholetext=True).select("value", F.col("_metadata.file_name").alias("name"))
+    return raw.select(
+        F.element_at(ids, F.col("name")).cast("bigint").alias("upload_id"),
+        F.lit(target_table).alias("target_table"),
+        F.col("name").alias("file_name"),
+        F.lit(stamp).cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("content"),
+    )

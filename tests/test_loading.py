@@ -188,3 +188,44 @@ def test_resumed_load_equals_one_run(spark, sf, scratch):
     a = loads.resumed_fact(spark, sf, whole).exceptAll(loads.resumed_fact(spark, sf, parts)).count()
     b = loads.resumed_fact(spark, sf, parts).exceptAll(loads.resumed_fact(spark, sf, whole)).count()
     assert a == 0 and b == 0
+
+
+def test_csv_files_load_like_uploads(spark, scratch):
+    from tariffa.sources.uploads import read_csv_files
+
+    # Made-up customs post files for the test.
+    a, b = f"{scratch}/posts_a.csv", f"{scratch}/posts_b.csv"
+    with open(a, "w") as f:
+        f.write('post_code,post_name,country_code\nP1,"North, Gate",ZA\nP2,East,ZA\n')
+    with open(b, "w") as f:
+        f.write("post_code,post_name,country_code\nP2,Again,ZA\n")
+    up = read_csv_files(spark, [a, b], "dim_customs_post", NOW)
+    stored = spark.createDataFrame([(3, "P0")], "customs_post_key bigint, post_code string")
+    report, keyed = loading.load_dimension(up, stored, loading.DIMENSION_TABLES["dim_customs_post"], NOW)
+    rep = {r.file_name: (r.status, r.rows_inserted, r.rows_skipped) for r in report.collect()}
+    assert rep == {"posts_a.csv": ("LOADED", 2, 0), "posts_b.csv": ("LOADED", 0, 1)}
+    assert {r.post_name for r in keyed.collect()} == {"North, Gate", "East"}
+
+
+def test_literal_rows_insert_once(spark):
+    from tariffa.schemas import IMPORTER
+
+    stored = spark.createDataFrame([], "importer_key bigint, importer_id string")
+    # Made-up importer rows for the test.
+    rows = spark.createDataFrame(
+        [(1, "IM1", "One", "ZA", "Zland"), (2, "IM2", "Two", "ZA", "Zland"), (3, "IM1", "Dup", "ZA", "Zland")],
+        "seq int, importer_id string, importer_name string, country_code string, country_name string",
+    )
+    first = loading.insert_dimension_rows(stored, rows, IMPORTER, "seq", NOW)
+    got = {r.importer_id: (r.importer_key, r.importer_name, r.importer_type, r.is_active) for r in first.collect()}
+    assert got == {"IM1": (1, "One", "STANDARD", True), "IM2": (2, "Two", "STANDARD", True)}
+    again = loading.insert_dimension_rows(first, rows, IMPORTER, "seq", NOW)
+    assert again.count() == 0
+
+
+def test_corrected_fiscal_quarter(spark):
+    from tariffa.sources.calendar import build_calendar
+
+    cal = build_calendar(spark, corrected_fiscal_quarter=True)
+    q = {r.month: r.fiscal_quarter for r in cal.select("month", "fiscal_quarter").distinct().collect()}
+    assert [q[m] for m in range(1, 13)] == [2, 2, 2, 3, 3, 3, 4, 4, 4, 1, 1, 1]
