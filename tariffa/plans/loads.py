@@ -102,6 +102,30 @@ def load_fact_uploads(
     return report
 
 
+def load_csv_files(
+    spark: SparkSession, data_dir: str, table_name: str, paths, now=None, out_dir: str | None = None
+) -> DataFrame:
+    """Load CSV files from storage into one warehouse table, by the upload rules."""
+    from ..sources.uploads import read_csv_files
+
+    configure(spark)
+    wh = Warehouse(spark, data_dir, overrides={"csv_uploads": read_csv_files(spark, paths, table_name, _now(now))})
+    if table_name == FACT.name:
+        stored = wh.table("declarations", ["declaration_id", "declaration_no"])
+        report, keyed = loading.load_fact(wh.table("csv_uploads"), stored, _dims(wh), _now(now), checkpoint=_checkpoint)
+        rows = loading.fact_rows(keyed)
+        target = out_dir or run_dir(spark, "declarations-append")
+    else:
+        table = TABLES[table_name]
+        report, keyed = loading.load_dimension(
+            wh.table("csv_uploads"), _stored(wh, table), table, _now(now), checkpoint=_checkpoint
+        )
+        rows = loading.dimension_rows(keyed, table)
+        target = out_dir or run_dir(spark, f"{table.stored_name}-append")
+    rows.write.mode("append").parquet(target)
+    return report
+
+
 def dry_run_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return loading.dry_run(Warehouse(spark, data_dir).table("csv_uploads"))

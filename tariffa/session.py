@@ -18,6 +18,24 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
 }
 
+# Sizing for large clusters, applied by :func:`configure_for_scale`: many
+# initial shuffle partitions that adaptive execution coalesces towards the
+# advisory size, so one setting serves both small days and the whole fact.
+SCALE_CONF = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+}
+
+
+def configure_for_scale(spark: SparkSession, shuffle_partitions: int) -> SparkSession:
+    """Settings for a large cluster: ``shuffle_partitions`` about input bytes / 128 MB."""
+    configure(spark)
+    for key, value in SCALE_CONF.items():
+        spark.conf.set(key, value)
+    spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return spark
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs assume; static settings are left alone."""
