@@ -229,3 +229,52 @@ def test_corrected_fiscal_quarter(spark):
     cal = build_calendar(spark, corrected_fiscal_quarter=True)
     q = {r.month: r.fiscal_quarter for r in cal.select("month", "fiscal_quarter").distinct().collect()}
     assert [q[m] for m in range(1, 13)] == [2, 2, 2, 3, 3, 3, 4, 4, 4, 1, 1, 1]
+
+
+def _sequential_dimension_load(files, stored_keys, max_key, key_cols):
+    """File-by-file dimension load in Python; NULL in any key column never collides."""
+    report, inserted, seen = {}, [], set(stored_keys)
+    for uid in sorted(files, key=lambda u: (files[u]["received_at"], u)):
+        rows = files[uid]["rows"]
+        if not rows:
+            report[uid] = ("EMPTY", 0, 0)
+            continue
+        if any(r["row_bad"] for r in rows):
+            report[uid] = ("REJECTED", 0, 0)
+            continue
+        n = 0
+        for r in sorted(rows, key=lambda r: r["record_no"]):
+            key = tuple(r[c] for c in key_cols)
+            if None not in key:
+                if key in seen:
+                    continue
+                seen.add(key)
+            max_key += 1
+            n += 1
+            inserted.append((uid, r["record_no"], max_key))
+        report[uid] = ("LOADED", n, len(rows) - n)
+    return report, inserted
+
+
+def test_dimension_loads_match_file_by_file(spark, data_root):
+    from tariffa.schemas import DIMENSIONS
+
+    for level in ("sf0.1", "odd"):
+        d = f"{data_root}/{level}"
+        up = spark.read.parquet(f"{d}/csv_uploads.parquet")
+        for table in DIMENSIONS:
+            stored = spark.read.parquet(f"{d}/{table.stored_name}.parquet")
+            keys = list(table.natural_key)
+            recs = loading.typed_records(up, table, NOW).select("upload_id", "received_at", "record_no", "row_bad", *keys)
+            files = {r.upload_id: {"received_at": r.received_at, "rows": []}
+                     for r in up.filter(F.col("target_table") == table.name).collect()}
+            for r in recs.collect():
+                files[r.upload_id]["rows"].append(r.asDict())
+            stored_keys = {tuple(r) for r in stored.select(*keys).collect() if None not in tuple(r)}
+            max_key = stored.agg(F.max(table.key)).first()[0]
+            expected_report, expected_rows = _sequential_dimension_load(files, stored_keys, max_key, keys)
+            report, keyed = loading.load_dimension(up, stored, table, NOW)
+            got = {r.upload_id: (r.status, r.rows_inserted, r.rows_skipped) for r in report.collect()}
+            assert got == expected_report, (level, table.name)
+            got_rows = sorted((r.upload_id, r.record_no, r[table.key]) for r in keyed.collect())
+            assert got_rows == sorted(expected_rows), (level, table.name)
