@@ -55,3 +55,54 @@ def test_stream_alerts_once_and_importer_profile(spark, sf, scratch):
     got = S.importer_profile_from_state(spark, out, importers).collect()
     expected = summaries.importer_risk_profile(fact, importers).collect()
     assert_same_rows(got, expected)
+
+
+def test_streams_resume_with_new_arrivals(spark, sf, scratch):
+    """Stop after the first arrivals, add the rest, restart: the result equals the batch answer."""
+    staged = arrivals(f"{sf}/declarations.parquet", f"{scratch}/all", 6)
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    names = sorted(os.listdir(staged))
+    for n in names[:2]:
+        os.link(f"{staged}/{n}", f"{src}/{n}")
+    daily_out, daily_ckpt = f"{scratch}/daily", f"{scratch}/ckpt-daily"
+    ingest_out, ingest_ckpt = f"{scratch}/ingest", f"{scratch}/ckpt-ingest"
+    S.maintain_daily_summary(S.declaration_stream(spark, src), daily_out, daily_ckpt)
+    S.ingest_declarations(S.declaration_stream(spark, src), ingest_out, ingest_ckpt)
+    for n in names[2:]:
+        os.link(f"{staged}/{n}", f"{src}/{n}")
+    S.maintain_daily_summary(S.declaration_stream(spark, src, files_per_batch=3), daily_out, daily_ckpt)
+    S.ingest_declarations(S.declaration_stream(spark, src, files_per_batch=3), ingest_out, ingest_ckpt)
+
+    fact = spark.read.parquet(f"{sf}/declarations.parquet")
+    expected = summaries.daily_trade_summary(fact.dropDuplicates(["declaration_id"]), build_calendar(spark)).collect()
+    assert_same_rows(S.daily_summary_from_state(spark, daily_out, build_calendar(spark)).collect(), expected)
+    streamed = S.ingested_fact(spark, ingest_out)
+    batch = loading.insert_new_declarations(fact)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
+
+
+def test_stream_upload_loads_equal_batch_load(spark, sf, scratch):
+    import datetime as dt
+
+    from tariffa.plans.loads import _dims
+    from tariffa.plans.warehouse import Warehouse
+
+    now = dt.datetime(2025, 1, 1)
+    t = pq.read_table(f"{sf}/csv_uploads.parquet").sort_by([("received_at", "ascending"), ("upload_id", "ascending")])
+    src = f"{scratch}/uploads"
+    os.makedirs(src)
+    for i in range(t.num_rows):
+        pq.write_table(t.slice(i, 1), f"{src}/csv_uploads_{i:03d}.parquet")
+        os.utime(f"{src}/csv_uploads_{i:03d}.parquet", (1_000_000 + i, 1_000_000 + i))
+    wh = Warehouse(spark, sf)
+    stored = wh.table("declarations", ["declaration_id", "declaration_no"])
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    S.load_fact_upload_stream(S.upload_stream(spark, src, files_per_batch=2), stored, _dims(wh), out, ckpt, now)
+    got = sorted(tuple(r) for r in S.upload_report_from_state(spark, out).collect())
+    report, keyed = loading.load_fact(wh.table("csv_uploads"), stored, _dims(wh), now)
+    assert got == sorted(tuple(r) for r in report.collect())
+    rows = S.state.read_batches(spark, out, "rows")
+    assert rows.exceptAll(loading.fact_rows(keyed)).count() == 0
+    assert loading.fact_rows(keyed).exceptAll(rows).count() == 0
