@@ -42,7 +42,8 @@ def monthly_risk_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return summaries.importer_risk_profile(wh.fact(SUMMARY_FACT_COLUMNS), wh.importers)
+    known = F.col("importer_key").isNotNull()
+    return summaries.importer_risk_profile(wh.fact(SUMMARY_FACT_COLUMNS, known), wh.importers)
 
 
 def commodity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
