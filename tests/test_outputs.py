@@ -69,11 +69,26 @@ def test_outcome_model_is_calibrated_on_held_out_months(spark, sf):
     assert auc > 0.45, auc
 
 
+JVM_ONLY_JOBS = (
+    "daily_trade_summary", "monthly_risk_trends", "importer_risk_profile", "commodity_concentration",
+    "route_analysis", "summary_totals_reconciliation", "stg_declarations", "staging_change_audit",
+    "commodity_sector", "top_risk_importers", "top_risk_importers_monthly", "trade_corridor_analysis",
+    "trade_corridor_history", "seasonal_patterns", "commodity_trends", "dq_completeness", "dq_uniqueness",
+    "dq_referential", "dq_range", "duplicate_business_keys", "orphan_declarations", "mart_not_null_tests",
+    "mart_unique_tests", "mart_relationship_tests", "mart_accepted_values_test", "assert_positive_values",
+    "assert_valid_risk_scores", "approx_daily_distinct_parties", "approx_importer_month_median_risk",
+    "inspection_outcome_model", "late_arrivals_by_month", "declaration_resubmissions",
+)
+
+
 def test_plans_stay_in_the_jvm(spark, sf):
-    for name in ("daily_trade_summary", "importer_risk_profile", "commodity_trends", "fct_risk_summary"):
+    """No analytical job evaluates Python per row or per batch; fact scans get the date range."""
+    for name in JVM_ONLY_JOBS:
+        plan = getattr(jobs, name)(spark, sf)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+    for name in ("daily_trade_summary", "seasonal_patterns", "commodity_trends", "trade_corridor_history"):
         plan = getattr(jobs, name)(spark, sf)._jdf.queryExecution().executedPlan().toString()
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-        assert "PushedFilters" in plan or name == "importer_risk_profile"
+        assert "GreaterThanOrEqual(date_key,20220101)" in plan, name
 
 
 def test_refresh_keeps_previous_snapshot_on_repeated_grain(spark, sf, scratch):
