@@ -278,3 +278,46 @@ def test_dimension_loads_match_file_by_file(spark, data_root):
             assert got == expected_report, (level, table.name)
             got_rows = sorted((r.upload_id, r.record_no, r[table.key]) for r in keyed.collect())
             assert got_rows == sorted(expected_rows), (level, table.name)
+
+
+def test_dry_run_and_typed_rows_match_python_parsing(spark, data_root):
+    import csv
+    import io
+
+    from tariffa.schemas import TABLES
+
+    for level in ("sf0.1", "odd"):
+        d = f"{data_root}/{level}"
+        up = spark.read.parquet(f"{d}/csv_uploads.parquet")
+        uploads_py = {r.upload_id: r for r in up.collect()}
+        dry = {r.upload_id: r for r in loading.dry_run(up).collect()}
+        assert dry.keys() == uploads_py.keys()
+        typed_counts = {
+            r.upload_id: r["count"] for r in loading.typed_fact_upload_rows(up).groupBy("upload_id").count().collect()
+        }
+        for uid, u in uploads_py.items():
+            rows = [r for r in csv.reader(io.StringIO(u.content, newline="")) if r]
+            header, records = rows[0], rows[1:]
+            cols = TABLES[u.target_table].column_names
+            got = dry[uid]
+            assert got.rows_to_load == len(records)
+            assert got.load_columns == ", ".join(h for h in header if h in cols)
+            assert got.extra_columns == ", ".join(h for h in header if h not in cols)
+            assert got.missing_columns == ", ".join(c for c in cols if c not in header)
+            if u.target_table == "fact_declarations":
+                assert typed_counts.get(uid, 0) == len(records)
+
+
+def test_sql_text_wins_over_a_named_report(spark, sf):
+    import pytest
+
+    from tariffa.plans import jobs, reports
+    from tariffa.plans.warehouse import Warehouse
+
+    views = {"dim_route": Warehouse(spark, sf).routes}
+    named = {"route_analysis": jobs.route_analysis(spark, sf)}
+    out = reports.run_sql(spark, views, "SELECT COUNT(*) AS n FROM dim_route", "route_analysis", named)
+    assert out.columns == ["n"]
+    assert reports.run_sql(spark, views, None, "route_analysis", named) is named["route_analysis"]
+    with pytest.raises(ValueError):
+        reports.run_sql(spark, views, None, None, named)
