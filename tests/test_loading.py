@@ -321,3 +321,17 @@ def test_sql_text_wins_over_a_named_report(spark, sf):
     assert reports.run_sql(spark, views, None, "route_analysis", named) is named["route_analysis"]
     with pytest.raises(ValueError):
         reports.run_sql(spark, views, None, None, named)
+
+
+def test_repeated_fact_load_adds_nothing(spark, sf):
+    from tariffa.plans.loads import _dims
+    from tariffa.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, sf)
+    up = wh.table("csv_uploads")
+    stored = wh.table("declarations", ["declaration_id", "declaration_no"])
+    _, keyed = loading.load_fact(up, stored, _dims(wh), NOW)
+    after = stored.unionByName(keyed.select("declaration_id", "declaration_no"))
+    report, again = loading.load_fact(up, after, _dims(wh), NOW)
+    assert again.count() == 0
+    assert all(r.rows_inserted == 0 for r in report.collect())

@@ -8,6 +8,8 @@ from tariffa.operators import estimates, inspection, marts, summaries
 from tariffa.plans import jobs, refresh, reports
 from tariffa.plans.warehouse import Warehouse
 
+from .helpers import assert_same_rows
+
 
 def test_report_round_trip_keeps_padding_and_header(spark, sf, scratch):
     daily = jobs.daily_trade_summary(spark, sf)
@@ -139,3 +141,19 @@ def test_late_arrivals_and_resubmissions_match_pandas(spark, sf):
         assert r.submissions == len(g)
         assert r.first_declaration_id == g.declaration_id.iloc[0] and r.last_declaration_id == g.declaration_id.iloc[-1]
         assert r.value_change == g.declared_value.iloc[-1] - g.declared_value.iloc[0]
+
+
+def test_answers_do_not_depend_on_partition_count(spark, sf):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([
+                getattr(jobs, name)(spark, sf).collect()
+                for name in ("daily_trade_summary", "fct_risk_summary", "top_risk_importers_monthly", "commodity_trends")
+            ])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    for one, many in zip(*results):
+        assert_same_rows(one, many)
