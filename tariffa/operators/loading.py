@@ -197,7 +197,7 @@ def drop_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
 # Dimension loads
 # ---------------------------------------------------------------------------
 
-def _report(files: DataFrame, inserted_counts: DataFrame, rejected: DataFrame) -> DataFrame:
+def upload_report(files: DataFrame, inserted_counts: DataFrame, rejected: DataFrame) -> DataFrame:
     rep = (
         files.select("upload_id", "file_name", "rows_read")
         .join(inserted_counts, "upload_id", "left")
@@ -240,7 +240,7 @@ def load_dimension(
     if checkpoint:
         keyed = checkpoint(keyed)
     counts = keyed.groupBy("upload_id").agg(F.count(F.lit(1)).alias("inserted"))
-    return _report(files, counts, rejected), keyed
+    return upload_report(files, counts, rejected), keyed
 
 
 def dimension_rows(keyed: DataFrame, table: Table) -> DataFrame:
@@ -334,7 +334,7 @@ def load_fact(
     if checkpoint:
         keyed = checkpoint(keyed)
     counts = keyed.groupBy("upload_id").agg(F.count(F.lit(1)).alias("inserted"))
-    return _report(files, counts, rejected), keyed
+    return upload_report(files, counts, rejected), keyed
 
 
 def fact_rows(keyed: DataFrame) -> DataFrame:

@@ -15,21 +15,18 @@ from pyspark.sql import functions as F
 
 from .. import storage
 from ..operators import loading
+from ..operators.loading import materialize
 from ..schemas import COMMODITY, CUSTOMS_POST, EXPORTER, FACT, IMPORTER, ROUTE, TABLES, Table
 from ..session import configure, run_dir
 from ..sources.uploads import upload_files
 from .warehouse import Warehouse
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
-def _now(now) -> dt.datetime:
+def load_time(now) -> dt.datetime:
     return now or dt.datetime.now().replace(microsecond=0)
 
 
-def _dims(wh: Warehouse) -> dict[str, DataFrame]:
+def dimension_tables(wh: Warehouse) -> dict[str, DataFrame]:
     return {
         "dim_importer": wh.importers,
         "dim_exporter": wh.exporters,
@@ -52,7 +49,7 @@ def load_dimension_uploads(
     configure(spark)
     wh = Warehouse(spark, data_dir)
     report, keyed = loading.load_dimension(
-        wh.table("csv_uploads"), _stored(wh, table), table, _now(now), checkpoint=_checkpoint
+        wh.table("csv_uploads"), _stored(wh, table), table, load_time(now), checkpoint=materialize
     )
     target = out_dir or run_dir(spark, f"{table.stored_name}-append")
     loading.dimension_rows(keyed, table).write.mode("append").parquet(target)
@@ -95,7 +92,7 @@ def load_fact_uploads(
     wh = Warehouse(spark, data_dir)
     stored = wh.table("declarations", ["declaration_id", "declaration_no"])
     report, keyed = loading.load_fact(
-        wh.table("csv_uploads"), stored, _dims(wh), _now(now), checkpoint=_checkpoint
+        wh.table("csv_uploads"), stored, dimension_tables(wh), load_time(now), checkpoint=materialize
     )
     target = out_dir or run_dir(spark, "declarations-append")
     loading.fact_rows(keyed).write.mode("append").parquet(target)
@@ -109,16 +106,16 @@ def load_csv_files(
     from ..sources.uploads import read_csv_files
 
     configure(spark)
-    wh = Warehouse(spark, data_dir, overrides={"csv_uploads": read_csv_files(spark, paths, table_name, _now(now))})
+    wh = Warehouse(spark, data_dir, overrides={"csv_uploads": read_csv_files(spark, paths, table_name, load_time(now))})
     if table_name == FACT.name:
         stored = wh.table("declarations", ["declaration_id", "declaration_no"])
-        report, keyed = loading.load_fact(wh.table("csv_uploads"), stored, _dims(wh), _now(now), checkpoint=_checkpoint)
+        report, keyed = loading.load_fact(wh.table("csv_uploads"), stored, dimension_tables(wh), load_time(now), checkpoint=materialize)
         rows = loading.fact_rows(keyed)
         target = out_dir or run_dir(spark, "declarations-append")
     else:
         table = TABLES[table_name]
         report, keyed = loading.load_dimension(
-            wh.table("csv_uploads"), _stored(wh, table), table, _now(now), checkpoint=_checkpoint
+            wh.table("csv_uploads"), _stored(wh, table), table, load_time(now), checkpoint=materialize
         )
         rows = loading.dimension_rows(keyed, table)
         target = out_dir or run_dir(spark, f"{table.stored_name}-append")
@@ -152,7 +149,7 @@ def insert_new_declarations(spark: SparkSession, data_dir: str, out_dir: str | N
 def enforce_fact_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     wh = Warehouse(spark, data_dir)
-    return loading.enforce_fact_constraints(wh.table("declarations"), _dims(wh))
+    return loading.enforce_fact_constraints(wh.table("declarations"), dimension_tables(wh))
 
 
 # --- truncate and reload --------------------------------------------------------
@@ -189,7 +186,7 @@ def truncate_reload(
     stored = _stored(wh, table)
     empty = stored.limit(0)
     report, keyed = loading.load_dimension(
-        one, empty, table, _now(now), base_key=loading.max_key(stored, table.key), checkpoint=_checkpoint
+        one, empty, table, load_time(now), base_key=loading.max_key(stored, table.key), checkpoint=materialize
     )
     status = report.first()["status"]
     fact_count = wh.fact(["declaration_id"]).count()
@@ -246,7 +243,7 @@ def resumable_fact_load(
     if meta_version is not None:
         started = spark.read.parquet(f"{state_dir}/meta/version={meta_version}").first()["now"]
     else:
-        started = _now(now)
+        started = load_time(now)
         meta_version = storage.new_version()
         storage.write_new(
             spark.createDataFrame([(started,)], "now timestamp_ntz"), f"{state_dir}/meta/version={meta_version}"
@@ -272,7 +269,7 @@ def resumable_fact_load(
         if rows:
             current = stored.unionByName(spark.read.parquet(*rows).select("declaration_id", "declaration_no"))
         report, keyed = loading.load_fact(
-            uploads.filter(F.col("upload_id").isin(batch_ids)), current, _dims(wh), started,
+            uploads.filter(F.col("upload_id").isin(batch_ids)), current, dimension_tables(wh), started,
             base_id=loading.max_key(current, "declaration_id"),
         )
         version = storage.new_version()
@@ -282,7 +279,7 @@ def resumable_fact_load(
         steps += 1
     done = _committed_steps(spark, state_dir)
     if not done:
-        return loading._report(upload_files(uploads.limit(0)).drop("header", "records"),
+        return loading.upload_report(upload_files(uploads.limit(0)).drop("header", "records"),
                                spark.createDataFrame([], "upload_id bigint, inserted bigint"),
                                spark.createDataFrame([], "upload_id bigint"))
     logs = [f"{state_dir}/log/step={k}/version={v}" for k, v in sorted(done.items())]

@@ -19,7 +19,7 @@ from ..operators import loading, marts, quality, summaries
 from ..schemas import COMMODITY, CUSTOMS_POST, EXPORTER, IMPORTER, ROUTE
 from ..session import configure, run_dir
 from . import reports
-from .loads import _checkpoint, _dims, _now
+from .loads import materialize, dimension_tables, load_time
 from .warehouse import Warehouse
 
 MART_NAMES = ("fct_daily_trade", "fct_risk_summary", "dim_commodity_enriched")
@@ -255,18 +255,18 @@ def nightly_refresh(
     every check and test passed; failures do not stop the exports."""
     configure(spark)
     out = out_dir or run_dir(spark, "nightly")
-    stamp = _now(now)
+    stamp = load_time(now)
     wh = Warehouse(spark, data_dir)
     uploads = wh.table("csv_uploads")
     for table in (IMPORTER, EXPORTER, COMMODITY, ROUTE, CUSTOMS_POST):
         stored = wh.table(table.stored_name)
-        report, keyed = loading.load_dimension(uploads, stored, table, stamp, checkpoint=_checkpoint)
+        report, keyed = loading.load_dimension(uploads, stored, table, stamp, checkpoint=materialize)
         path = f"{out}/tables/{table.stored_name}"
         storage.write_new(stored.unionByName(loading.dimension_rows(keyed, table).select(*stored.columns)), path)
         wh = wh.with_tables(**{table.stored_name: spark.read.parquet(path)})
     stored_fact = wh.table("declarations")
     report, keyed = loading.load_fact(
-        uploads, stored_fact.select("declaration_id", "declaration_no"), _dims(wh), stamp, checkpoint=_checkpoint
+        uploads, stored_fact.select("declaration_id", "declaration_no"), dimension_tables(wh), stamp, checkpoint=materialize
     )
     appended = f"{out}/tables/declarations_appended"
     storage.write_new(loading.fact_rows(keyed).select(*stored_fact.columns), appended)

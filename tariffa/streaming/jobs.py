@@ -287,12 +287,12 @@ def stream_flagged_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_upload_loads(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    from ..plans.loads import _dims, _now
+    from ..plans.loads import dimension_tables, load_time
     from ..plans.warehouse import Warehouse
 
     configure(spark)
     out, ckpt = _dirs(spark, "stream-uploads")
     wh = Warehouse(spark, data_dir)
     stored = wh.table("declarations", ["declaration_id", "declaration_no"])
-    load_fact_upload_stream(upload_stream(spark, data_dir, "csv_uploads.parquet"), stored, _dims(wh), out, ckpt, _now(now))
+    load_fact_upload_stream(upload_stream(spark, data_dir, "csv_uploads.parquet"), stored, dimension_tables(wh), out, ckpt, load_time(now))
     return upload_report_from_state(spark, out)

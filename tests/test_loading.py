@@ -128,7 +128,7 @@ def test_fact_load_matches_file_by_file(spark, data_root):
     for level in ("sf0.01", "odd"):
         d = f"{data_root}/{level}"
         up = spark.read.parquet(f"{d}/csv_uploads.parquet")
-        wh_dims = loads._dims(loads.Warehouse(spark, d))
+        wh_dims = loads.dimension_tables(loads.Warehouse(spark, d))
         stored = spark.read.parquet(f"{d}/declarations.parquet").select("declaration_id", "declaration_no")
         recs = loading.typed_records(up, FACT, NOW)
         flagged = loading.reference_flags(recs, wh_dims).select(
@@ -324,14 +324,14 @@ def test_sql_text_wins_over_a_named_report(spark, sf):
 
 
 def test_repeated_fact_load_adds_nothing(spark, sf):
-    from tariffa.plans.loads import _dims
+    from tariffa.plans.loads import dimension_tables
     from tariffa.plans.warehouse import Warehouse
 
     wh = Warehouse(spark, sf)
     up = wh.table("csv_uploads")
     stored = wh.table("declarations", ["declaration_id", "declaration_no"])
-    _, keyed = loading.load_fact(up, stored, _dims(wh), NOW)
+    _, keyed = loading.load_fact(up, stored, dimension_tables(wh), NOW)
     after = stored.unionByName(keyed.select("declaration_id", "declaration_no"))
-    report, again = loading.load_fact(up, after, _dims(wh), NOW)
+    report, again = loading.load_fact(up, after, dimension_tables(wh), NOW)
     assert again.count() == 0
     assert all(r.rows_inserted == 0 for r in report.collect())

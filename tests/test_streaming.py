@@ -86,7 +86,7 @@ def test_streams_resume_with_new_arrivals(spark, sf, scratch):
 def test_stream_upload_loads_equal_batch_load(spark, sf, scratch):
     import datetime as dt
 
-    from tariffa.plans.loads import _dims
+    from tariffa.plans.loads import dimension_tables
     from tariffa.plans.warehouse import Warehouse
 
     now = dt.datetime(2025, 1, 1)
@@ -99,9 +99,9 @@ def test_stream_upload_loads_equal_batch_load(spark, sf, scratch):
     wh = Warehouse(spark, sf)
     stored = wh.table("declarations", ["declaration_id", "declaration_no"])
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    S.load_fact_upload_stream(S.upload_stream(spark, src, files_per_batch=2), stored, _dims(wh), out, ckpt, now)
+    S.load_fact_upload_stream(S.upload_stream(spark, src, files_per_batch=2), stored, dimension_tables(wh), out, ckpt, now)
     got = sorted(tuple(r) for r in S.upload_report_from_state(spark, out).collect())
-    report, keyed = loading.load_fact(wh.table("csv_uploads"), stored, _dims(wh), now)
+    report, keyed = loading.load_fact(wh.table("csv_uploads"), stored, dimension_tables(wh), now)
     assert got == sorted(tuple(r) for r in report.collect())
     rows = S.state.read_batches(spark, out, "rows")
     assert rows.exceptAll(loading.fact_rows(keyed)).count() == 0
