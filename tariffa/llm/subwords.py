@@ -2,43 +2,63 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 
-import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+_PUNCTUATION = b".,;:!?*%$&#"
 
 
-class WordTokenizer:
-    """Encodes texts word by word.
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
-    For tokenizers that drop white space and never merge across it, the ids of a text
-    are those of its words in a row, so a bounded cache of words replaces most calls.
+
+class WordTokenizer(dict):
+    """Maps white-space-separated words to their ids (little-endian unsigned 32-bit).
+
+    Made for tokenizers that fold case, drop white space and never merge across it nor
+    between letters and signs: there the ids of a text are those of its words in a row.
+    The mapping is a bounded cache.  Words of small Latin letters go straight to the
+    vocabulary's merges; all others take the tokenizer's full way.
     """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
+        self.letters = _byte_letters()
         self.cached_words = cached_words
-        self.known: dict[bytes, bytes] = {}
 
-    def learn(self, words: Iterable[bytes]) -> None:
-        new = list(words)
-        encoded = self.tokenizer.encode_batch_fast(
-            [w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.cached_words:
+            self.clear()
+        core = word.rstrip(_PUNCTUATION)
+        text = core.decode("utf-8", "replace")
+        if text.isalpha() and max(text) < "ɐ" and text == text.lower():
+            if core != word:
+                ids = self[core] + self[word[len(core):]]
+            else:
+                ids = self._packed(t.id for t in self.merges.tokenize(core.decode("latin-1").translate(self.letters)))
+        else:
+            ids = self._packed(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
+
+    @staticmethod
+    def _packed(ids: Iterable[int]) -> bytes:
+        return array("I", ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        if len(self.known) > self.cached_words:
-            self.known.clear()
-        missing = set(words).difference(self.known)
-        if missing:
-            self.learn(missing)
-        return b"".join(map(self.known.__getitem__, words))
-
-    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of a whole text."""
+        # Names of special tokens are case-sensitive, everything else is folded anyway.
+        words = text.split() if b"<|" in text else text.lower().split()
+        return b"".join(map(self.__getitem__, words))
+
+    def encode_all(self, texts: Iterable) -> Iterator[bytes]:
         for text in texts:
             yield self.encode(text.as_py())
