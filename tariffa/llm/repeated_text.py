@@ -27,11 +27,12 @@ GRAM = 16
 SLOT_BITS = 28
 CROWDED = 20_000
 RUN_LIMIT = 256
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 NO_ID = (1 << 63) - 1
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
-RUNS = "bucket long, docs binary, starts binary, sizes binary, anchors binary, body binary"
+SLOT_PARTS = 256
+RUNS = "bucket long, docs binary, starts binary, sizes binary, anchors binary, size long, body binary"
 
 
 class Runs(NamedTuple):
@@ -114,12 +115,12 @@ def _slots(anchors: np.ndarray, bits: int) -> np.ndarray:
 
 
 def repeated_anchors(docs: DataFrame, length: int, bits: int, crowded: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two bit sets over hashed anchors: in more than one document, in over ``crowded``.
+    """Which hashed anchors are in more than one document (bits), and which in over ``crowded``.
 
-    Their size is fixed.  When anchors outnumber the slots, more runs pass for repeated
-    than are, which costs traffic and changes no result.
+    The bit set's size is fixed.  When anchors outnumber its slots, more runs pass for
+    repeated than are, which costs traffic and changes no result.
     """
-    parts = min(64, (1 << bits) // 8)
+    parts = min(SLOT_PARTS, (1 << bits) // 8)
     width = (1 << bits) // parts
 
     def scan(batches):
@@ -134,22 +135,34 @@ def repeated_anchors(docs: DataFrame, length: int, bits: int, crowded: int) -> t
 
     def count(batches):
         seen: dict[int, np.ndarray] = {}
+        held: dict[int, list[bytes]] = {}
+
+        def add(part: int) -> None:
+            slots = np.frombuffer(b"".join(held.pop(part)), np.uint32) - np.uint32(part * width)
+            counts = np.bincount(slots, minlength=width).astype(np.uint32)
+            seen[part] = seen[part] + counts if part in seen else counts
+
         for batch in batches:
             for part, slots in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts = seen.setdefault(part, np.zeros(width, np.int64))
-                counts += np.bincount(np.frombuffer(slots, np.uint32) - np.uint32(part * width), minlength=width)
+                held.setdefault(part, []).append(slots)
+                if len(held[part]) >= 256:
+                    add(part)
+        for part in list(held):
+            add(part)
         if seen:
             yield pa.record_batch({
                 "part": pa.array(list(seen), pa.int64()),
                 "twice": pa.array([np.packbits(c > 1).tobytes() for c in seen.values()], pa.binary()),
-                "crowd": pa.array([np.packbits(c > crowded).tobytes() for c in seen.values()], pa.binary())})
+                "crowd": pa.array([(np.flatnonzero(c > crowded) + p * width).tobytes() for p, c in seen.items()],
+                                  pa.binary())})
 
     rows = docs.mapInArrow(scan, "part long, slots binary").repartition("part").mapInArrow(
         count, "part long, twice binary, crowd binary").collect()
-    twice, crowd = np.zeros((parts, -(-width // 8)), np.uint8), np.zeros((parts, -(-width // 8)), np.uint8)
+    twice = np.zeros((parts, width // 8), np.uint8)
     for r in rows:
-        twice[r.part], crowd[r.part] = np.frombuffer(r.twice, np.uint8), np.frombuffer(r.crowd, np.uint8)
-    return twice.ravel(), crowd.ravel()
+        twice[r.part] = np.frombuffer(r.twice, np.uint8)
+    crowd = np.frombuffer(b"".join(bytes(r.crowd) for r in rows), np.int64)
+    return twice.ravel(), np.sort(crowd)
 
 
 def _has(bitset: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -241,8 +254,10 @@ def _run_rows(keys, docs, starts, groups: int) -> pa.RecordBatch:
     cuts = list(zip(cuts, [*cuts[1:], len(keys)]))
     packed = {name: pa.array([part[a:b].tobytes() for a, b in cuts], pa.binary()) for name, part in
               (("docs", docs), ("starts", starts), ("sizes", sizes), ("anchors", anchors))}
-    return pa.record_batch({"bucket": pa.array(names, pa.int64()), **packed, "body": pa.array(
-        [b"".join(runs[a:b]) for a, b in cuts], pa.binary())})
+    bodies = [b"".join(runs[a:b]) for a, b in cuts]
+    return pa.record_batch({
+        "bucket": pa.array(names, pa.int64()), **packed, "size": pa.array(map(len, bodies), pa.int64()),
+        "body": pa.array([pa.compress(body, "zstd", asbytes=True) for body in bodies], pa.binary())})
 
 
 def repeated_spans(docs: DataFrame, length: int, groups: int, bits: int, crowded: int) -> DataFrame:
@@ -259,7 +274,7 @@ def repeated_spans(docs: DataFrame, length: int, groups: int, bits: int, crowded
             keys, docs_, starts = [], [], []
             for doc, offset, a, b, anchor, common in zip(
                     owners, offsets, runs.start[keep].tolist(), runs.stop[keep].tolist(),
-                    runs.anchor[keep].tolist(), _has(crowd, slots[keep]).tolist()):
+                    runs.anchor[keep].tolist(), np.isin(slots[keep].astype(np.int64), crowd).tolist()):
                 if not common:
                     keys.append((anchor, body[a:b]))
                     docs_.append(doc)
@@ -277,7 +292,7 @@ def repeated_spans(docs: DataFrame, length: int, groups: int, bits: int, crowded
                 packed = _span_rows(done, groups)
                 yield pa.record_batch({"bucket": pa.array(list(packed), pa.int64()), **{
                     name: pa.nulls(len(packed), pa.binary()) for name in ("docs", "starts", "sizes", "anchors")},
-                    "body": pa.array(list(packed.values()), pa.binary())})
+                    "size": pa.nulls(len(packed), pa.int64()), "body": pa.array(list(packed.values()), pa.binary())})
             left = [(key, doc, start) for key, doc, start in zip(keys, docs_, starts) if first[key] == doc]
             if left:
                 yield _run_rows(*zip(*left), groups)
@@ -291,8 +306,8 @@ def repeated_spans(docs: DataFrame, length: int, groups: int, bits: int, crowded
             docs_ += np.frombuffer(row["docs"], np.int64).tolist()
             starts += np.frombuffer(row["starts"], np.int64).tolist()
             ends = np.cumsum(np.frombuffer(row["sizes"], np.int32), dtype=np.int64).tolist()
-            keys += zip(np.frombuffer(row["anchors"], np.uint64).tolist(),
-                        [row["body"][a:b] for a, b in zip([0, *ends], ends)])
+            body = pa.decompress(row["body"], row["size"], "zstd", asbytes=True)
+            keys += zip(np.frombuffer(row["anchors"], np.uint64).tolist(), [body[a:b] for a, b in zip([0, *ends], ends)])
         spans += _repeats(keys, docs_, starts, length)
         packed = _span_rows(spans, groups)
         return pa.table({"doc_group": pa.array(list(packed), pa.int64()), "spans": pa.array(list(packed.values()), pa.binary())})
