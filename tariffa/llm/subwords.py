@@ -33,6 +33,8 @@ class WordTokenizer(dict):
         self.merges = self.tokenizer.model
         self.letters = _byte_letters()
         self.cached_words = cached_words
+        self.size = self.tokenizer.get_vocab_size()
+        self.end = self._packed([self.size - 1])  # the last id closes a text
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.cached_words:
