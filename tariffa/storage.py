@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` was fully written by a Spark job."""
     return exists(spark, f"{path}/_SUCCESS")

@@ -4,48 +4,59 @@ Every job reads a file stream, applies its logic in ``foreachBatch`` against
 state stored under an output folder (see :mod:`.state`), and keeps its offsets
 in a checkpoint, so it can be stopped and restarted at any point.
 
-Repeated deliveries of one declaration are identical rows, including
-``created_at``, and declarations arrive in ``created_at`` order; a watermark on
-``created_at`` therefore bounds the deduplication state while still catching
-every copy.  Late rows -- old ``date_key``, recent ``created_at`` -- are never
-late for that watermark, so none is dropped.
+Files may arrive in any order and repeat what came before.  Each batch is checked
+against the declarations already stored, however old, so none is lost for being
+late and none counts twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import storage
 from ..operators import loading, summaries
 from ..session import configure, run_dir
 from ..sources.calendar import build_calendar
 from . import state
 
-# How far behind the newest arrival a repeated delivery may still come.
-DEDUP_DELAY = "1 day"
-
 
-def declaration_stream(spark: SparkSession, source_dir: str, pattern: str = "declarations*.parquet",
-                       files_per_batch: int = 1) -> DataFrame:
-    """Declarations arriving as parquet files in ``source_dir``."""
-    schema = spark.read.parquet(f"{source_dir}/{pattern}").schema
+def _file_stream(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        .parquet(folder)
     )
 
 
-def _deduplicated(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries; the watermark needs a zoned timestamp, so a copy of
-    ``created_at`` (read as UTC) carries it."""
-    return (
-        stream.withColumn("_arrival", F.col("created_at").cast("timestamp"))
-        .withWatermark("_arrival", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["declaration_id"])
-        .drop("_arrival")
-    )
+def declaration_stream(spark: SparkSession, source_dir: str, pattern: str = "declarations*.parquet",
+                       files_per_batch: int = 1) -> DataFrame:
+    """Declarations arriving as parquet files in ``source_dir``."""
+    return _file_stream(spark, source_dir, pattern, files_per_batch)
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """A stored table as a stream of its files, be it one file or a folder of parts."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if storage.is_folder(spark, path):
+        return _file_stream(spark, path, "*.parquet", files_per_batch)
+    return _file_stream(spark, data_dir, f"{name}.parquet", files_per_batch)
+
+
+def _store_new(batch: DataFrame, out_dir: str, name: str, columns: Sequence[str], batch_id: int, attempt: str) -> DataFrame:
+    """Store the batch's declarations that no committed batch holds, and return them as stored."""
+    spark = batch.sparkSession
+    rows = batch.select("declaration_id", *columns).dropDuplicates(["declaration_id"])
+    stored = state.read_batches(spark, out_dir, name)
+    if stored is not None:
+        rows = rows.join(stored.select("declaration_id"), "declaration_id", "left_anti")
+    path = state.batch_path(out_dir, name, batch_id, attempt)
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -58,15 +69,18 @@ def _run(query_builder, checkpoint: str) -> None:
 # --- ingest ---------------------------------------------------------------------
 
 def ingest_declarations(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Append first-wins declarations to ``out_dir/fact``, exactly once."""
+    """Append each batch's first record per id and number to ``out_dir/fact``, exactly once.
+
+    A later file may hold an earlier record of a number; :func:`ingested_fact` decides
+    between batches.
+    """
     spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= state.committed(spark, out_dir):
             return
         attempt = state.new_attempt()
-        stored = state.read_batches(spark, out_dir, "fact")
-        kept = loading.insert_new_declarations(batch, stored)
+        kept = loading.insert_new_declarations(batch)
         kept.write.mode("errorifexists").parquet(state.batch_path(out_dir, "fact", batch_id, attempt))
         state.commit(spark, out_dir, batch_id, attempt)
 
@@ -74,11 +88,21 @@ def ingest_declarations(stream: DataFrame, out_dir: str, checkpoint: str) -> Non
 
 
 def ingested_fact(spark: SparkSession, out_dir: str) -> DataFrame:
-    return state.read_batches(spark, out_dir, "fact")
+    """The first record per id and number over all batches, in order of arrival time."""
+    return loading.insert_new_declarations(_committed(state.read_batches(spark, out_dir, "fact")))
+
+
+def _committed(found: DataFrame | None) -> DataFrame:
+    if found is None:
+        raise ValueError("no committed batch yet")
+    return found
 
 
 # --- daily summary ----------------------------------------------------------------
 
+DAILY_INPUTS = ("date_key", "declared_value", "weight_kg", "duty_amount", "tax_amount", "risk_score", "is_flagged")
+IMPORTER_INPUTS = ("importer_key", "commodity_key", "route_key", "declared_value", "risk_score", "is_flagged")
+
 def maintain_daily_summary(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Keep per-day partials up to date; each batch adds its new unique rows."""
     spark = stream.sparkSession
@@ -87,13 +111,13 @@ def maintain_daily_summary(stream: DataFrame, out_dir: str, checkpoint: str) ->
         if batch_id <= state.committed(spark, out_dir):
             return
         attempt = state.new_attempt()
-        fresh = summaries.daily_partials(batch)
+        fresh = summaries.daily_partials(_store_new(batch, out_dir, "rows", DAILY_INPUTS, batch_id, attempt))
         previous = state.read_latest(spark, out_dir, "daily")
         merged = fresh if previous is None else summaries.merge_daily_partials(previous.unionByName(fresh))
         merged.write.mode("errorifexists").parquet(state.batch_path(out_dir, "daily", batch_id, attempt))
         state.commit(spark, out_dir, batch_id, attempt)
 
-    _run(_deduplicated(stream).writeStream.foreachBatch(apply), checkpoint)
+    _run(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
 def daily_summary_from_state(spark: SparkSession, out_dir: str, calendar: DataFrame) -> DataFrame:
@@ -118,8 +142,7 @@ def maintain_importer_profile(stream: DataFrame, out_dir: str, checkpoint: str)
         if batch_id <= state.committed(spark, out_dir):
             return
         attempt = state.new_attempt()
-        batch.persist()
-        rows = batch.filter(F.col("importer_key").isNotNull())
+        rows = _store_new(batch.filter(F.col("importer_key").isNotNull()), out_dir, "rows", IMPORTER_INPUTS, batch_id, attempt)
         new_counts = {}
         for dim in ("commodity_key", "route_key"):
             name = f"pairs_{dim}"
@@ -162,9 +185,8 @@ def maintain_importer_profile(stream: DataFrame, out_dir: str, checkpoint: str)
         )
         merged.write.mode("errorifexists").parquet(state.batch_path(out_dir, "importers", batch_id, attempt))
         state.commit(spark, out_dir, batch_id, attempt)
-        batch.unpersist()
 
-    _run(_deduplicated(stream).writeStream.foreachBatch(apply), checkpoint)
+    _run(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
 def importer_profile_from_state(spark: SparkSession, out_dir: str, importers: DataFrame) -> DataFrame:
@@ -195,26 +217,28 @@ ALERT_COLUMNS = ("declaration_id", "declaration_no", "date_key", "importer_key",
 
 
 def flagged_alerts(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """One alert per flagged declaration into an append-only parquet sink.
+    """Append one alert per flagged declaration, whatever is delivered again or restarted."""
+    spark = stream.sparkSession
 
-    The file sink's own log makes every alert appear exactly once across
-    restarts; the watermark deduplication drops repeated deliveries.
-    """
-    alerts = _deduplicated(stream).filter(F.col("is_flagged")).select(*ALERT_COLUMNS)
-    _run(alerts.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= state.committed(spark, out_dir):
+            return
+        attempt = state.new_attempt()
+        _store_new(batch.filter(F.col("is_flagged")), out_dir, "alerts", ALERT_COLUMNS[1:], batch_id, attempt)
+        state.commit(spark, out_dir, batch_id, attempt)
+
+    _run(stream.writeStream.foreachBatch(apply), checkpoint)
+
+
+def emitted_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _committed(state.read_batches(spark, out_dir, "alerts"))
 
 
 # --- fact upload loads --------------------------------------------------------------------
 
 def upload_stream(spark: SparkSession, source_dir: str, pattern: str = "csv_uploads*.parquet",
                   files_per_batch: int = 1) -> DataFrame:
-    schema = spark.read.parquet(f"{source_dir}/{pattern}").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    return _file_stream(spark, source_dir, pattern, files_per_batch)
 
 
 def load_fact_upload_stream(
@@ -251,48 +275,47 @@ def upload_report_from_state(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 # --- jobs over a folder of stored tables ----------------------------------------------------
+#
+# Each takes the folder that holds its state.  Calling it again with that folder reads only
+# what has arrived since; without one it starts afresh.
 
-def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:
-    root = run_dir(spark, label)
+def _dirs(spark: SparkSession, label: str, state_dir: str | None) -> tuple[str, str]:
+    configure(spark)
+    root = state_dir or run_dir(spark, label)
     return f"{root}/out", f"{root}/checkpoint"
 
 
-def stream_ingest_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
-    configure(spark)
-    out, ckpt = _dirs(spark, "stream-ingest")
-    ingest_declarations(declaration_stream(spark, data_dir, "declarations.parquet"), out, ckpt)
+def stream_ingest_declarations(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    out, ckpt = _dirs(spark, "stream-ingest", state_dir)
+    ingest_declarations(table_stream(spark, data_dir, "declarations"), out, ckpt)
     return ingested_fact(spark, out)
 
 
-def stream_daily_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    configure(spark)
-    out, ckpt = _dirs(spark, "stream-daily")
-    maintain_daily_summary(declaration_stream(spark, data_dir, "declarations.parquet"), out, ckpt)
+def stream_daily_trade_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    out, ckpt = _dirs(spark, "stream-daily", state_dir)
+    maintain_daily_summary(table_stream(spark, data_dir, "declarations"), out, ckpt)
     return daily_summary_from_state(spark, out, build_calendar(spark))
 
 
-def stream_importer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    configure(spark)
-    out, ckpt = _dirs(spark, "stream-importers")
-    maintain_importer_profile(declaration_stream(spark, data_dir, "declarations.parquet"), out, ckpt)
+def stream_importer_risk_profile(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    out, ckpt = _dirs(spark, "stream-importers", state_dir)
+    maintain_importer_profile(table_stream(spark, data_dir, "declarations"), out, ckpt)
     importers = spark.read.parquet(f"{data_dir}/importers.parquet")
     return importer_profile_from_state(spark, out, importers)
 
 
-def stream_flagged_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    configure(spark)
-    out, ckpt = _dirs(spark, "stream-alerts")
-    flagged_alerts(declaration_stream(spark, data_dir, "declarations.parquet"), out, ckpt)
-    return spark.read.parquet(out)
+def stream_flagged_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    out, ckpt = _dirs(spark, "stream-alerts", state_dir)
+    flagged_alerts(table_stream(spark, data_dir, "declarations"), out, ckpt)
+    return emitted_alerts(spark, out)
 
 
-def stream_fact_upload_loads(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+def stream_fact_upload_loads(spark: SparkSession, data_dir: str, now=None, state_dir: str | None = None) -> DataFrame:
     from ..plans.loads import dimension_tables, load_time
     from ..plans.warehouse import Warehouse
 
-    configure(spark)
-    out, ckpt = _dirs(spark, "stream-uploads")
+    out, ckpt = _dirs(spark, "stream-uploads", state_dir)
     wh = Warehouse(spark, data_dir)
     stored = wh.table("declarations", ["declaration_id", "declaration_no"])
-    load_fact_upload_stream(upload_stream(spark, data_dir, "csv_uploads.parquet"), stored, dimension_tables(wh), out, ckpt, load_time(now))
+    load_fact_upload_stream(table_stream(spark, data_dir, "csv_uploads"), stored, dimension_tables(wh), out, ckpt, load_time(now))
     return upload_report_from_state(spark, out)

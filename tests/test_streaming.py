@@ -1,6 +1,7 @@
 """Streams fed in several arrival files give the batch answers, also across a restart."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 
@@ -44,7 +45,7 @@ def test_stream_daily_and_ingest_match_batch(spark, sf, scratch):
 def test_stream_alerts_once_and_importer_profile(spark, sf, scratch):
     src = arrivals(f"{sf}/declarations.parquet", f"{scratch}/in", 4)
     S.flagged_alerts(S.declaration_stream(spark, src), f"{scratch}/alerts", f"{scratch}/ckpt-alerts")
-    alerts = spark.read.parquet(f"{scratch}/alerts")
+    alerts = S.emitted_alerts(spark, f"{scratch}/alerts")
     fact = spark.read.parquet(f"{sf}/declarations.parquet").dropDuplicates(["declaration_id"])
     assert alerts.count() == fact.filter("is_flagged").count()
     assert alerts.select("declaration_id").distinct().count() == alerts.count()
@@ -83,6 +84,30 @@ def test_streams_resume_with_new_arrivals(spark, sf, scratch):
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
 
 
+def test_newest_files_first_stopped_and_restarted(spark, sf, scratch):
+    """All four declaration streams over a table folder whose oldest files come last."""
+    staged = arrivals(f"{sf}/declarations.parquet", f"{scratch}/all", 4)
+    table = f"{scratch}/data/declarations.parquet"
+    os.makedirs(table)
+    shutil.copy(f"{sf}/importers.parquet", f"{scratch}/data")
+    jobs = (S.stream_ingest_declarations, S.stream_daily_trade_summary, S.stream_importer_risk_profile, S.stream_flagged_alerts)
+    names = sorted(os.listdir(staged), reverse=True)
+    for arrived in (names[:2], names[2:]):
+        for name in arrived:
+            shutil.copy(f"{staged}/{name}", f"{table}/{name}")
+        results = {job.__name__: job(spark, f"{scratch}/data", state_dir=f"{scratch}/{job.__name__}") for job in jobs}
+    fact = spark.read.parquet(f"{sf}/declarations.parquet")
+    unique = fact.dropDuplicates(["declaration_id"])
+    expected = {
+        "stream_ingest_declarations": loading.insert_new_declarations(fact),
+        "stream_daily_trade_summary": summaries.daily_trade_summary(unique, build_calendar(spark)),
+        "stream_importer_risk_profile": summaries.importer_risk_profile(unique, spark.read.parquet(f"{sf}/importers.parquet")),
+        "stream_flagged_alerts": unique.filter("is_flagged").select(*S.ALERT_COLUMNS),
+    }
+    for name, frame in expected.items():
+        assert_same_rows(results[name].select(*frame.columns).collect(), frame.collect())
+
+
 def test_stream_upload_loads_equal_batch_load(spark, sf, scratch):
     import datetime as dt
 
