@@ -48,6 +48,21 @@ def ratio_percent(num: Column, den: Column, scale: int, dtype: str) -> Column:
     return (scaled.cast("decimal(20,0)") / F.lit(10**scale)).cast(dtype)
 
 
+def signed_ratio(num: Column, den: Column, scale: int, dtype: str) -> Column:
+    """``num / den`` of whole numbers, rounded once, half away from zero.
+
+    Works on exact decimals: the remainder of the whole quotient decides, so a quotient
+    just below a half is never cut to one first.  NULL when ``den`` is 0 or NULL.
+    """
+    top = F.abs(num).cast("decimal(36,0)") * F.lit(10**scale)
+    bottom = F.when(den != 0, F.abs(den).cast("decimal(36,0)"))
+    rest = (top % bottom).cast("decimal(37,0)")
+    whole = ((top - rest) / bottom).cast("decimal(30,0)")
+    rounded = whole + F.when(rest * 2 >= bottom, 1).otherwise(0)
+    sign = F.when((num < 0) != (den < 0), -1).otherwise(1)
+    return (rounded * sign / F.lit(10**scale)).cast(dtype)
+
+
 def flagged_percent(scale: int, dtype: str) -> Column:
     return ratio_percent(flagged(), rows(), scale, dtype)
 

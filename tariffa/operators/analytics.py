@@ -406,8 +406,7 @@ def seasonal_patterns(fact: DataFrame) -> DataFrame:
     def index(col: str) -> Column:
         total = F.sum(col).over(every)
         months = F.count(col).over(every).cast("decimal(20,0)")
-        exact = F.try_divide(F.col(col) * F.lit(100) * months, F.when(total != 0, total))
-        return F.round(exact, 1).cast("decimal(10,1)")
+        return M.signed_ratio(F.col(col) * 100 * months, total, 1, "decimal(10,1)")
 
     with_index = averages.withColumn("volume_index", index("avg_declarations")).withColumn(
         "value_index", index("avg_value")
@@ -453,9 +452,8 @@ def commodity_trends(fact: DataFrame, commodities: DataFrame) -> DataFrame:
     prev_risk = F.lag("avg_risk_score").over(w)
 
     def change(now: Column, prev: Column) -> Column:
-        prev_d = prev.cast("decimal(25,2)")
-        exact = F.try_divide((now.cast("decimal(25,2)") - prev_d) * F.lit(100), F.when(prev_d != 0, prev_d))
-        return F.round(exact, 1).cast("decimal(10,1)")
+        cents = lambda value: (value.cast("decimal(25,2)") * 100).cast("decimal(27,0)")
+        return M.signed_ratio((cents(now) - cents(prev)) * 100, cents(prev), 1, "decimal(10,1)")
 
     trends = monthly.select(
         "*",
