@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import DIMENSIONS, FACT, RISK_LEVELS, TABLES, Table
 from ..sources.calendar import on_calendar
+from ..sources.tables import unique_declarations
 from ..sources.uploads import (
     too_long,
     typed_columns,
@@ -278,7 +279,7 @@ def reference_flags(recs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def resolve_fact_files(cands: DataFrame, checkpoint=materialize, max_rounds: int = 1000) -> tuple[DataFrame, DataFrame]:
+def resolve_fact_files(cands: DataFrame, checkpoint=materialize) -> tuple[DataFrame, DataFrame]:
     """Accepted files and the rows they insert, by the acceptance fixpoint.
 
     ``cands`` are the records of row-valid files with ``stored`` (number already
@@ -287,7 +288,7 @@ def resolve_fact_files(cands: DataFrame, checkpoint=materialize, max_rounds: int
     accepted = cands.select("upload_id").distinct()
     if checkpoint:
         accepted = checkpoint(accepted)
-    for _ in range(max_rounds):
+    while True:  # every round but the last rejects a file
         rows = cands.join(accepted, "upload_id", "left_semi")
         insertable = first_in_load_order(rows.filter(~F.col("stored")), ["declaration_no"])
         newly = insertable.filter("ref_bad").select("upload_id").distinct()
@@ -296,7 +297,6 @@ def resolve_fact_files(cands: DataFrame, checkpoint=materialize, max_rounds: int
         accepted = accepted.join(newly, "upload_id", "left_anti")
         if checkpoint:
             accepted = checkpoint(accepted)
-    raise RuntimeError("file acceptance did not settle")
 
 
 def load_fact(
@@ -354,7 +354,7 @@ def insert_new_declarations(batch: DataFrame, stored: DataFrame | None = None) -
     copies of one declaration, so the id rule keeps one copy, and the number
     rule then keeps the earliest row per number -- one round, no iteration.
     """
-    rows = batch.dropDuplicates(["declaration_id"])
+    rows = unique_declarations(batch)
     if stored is not None:
         ids = rows.select("declaration_id")
         known_ids = stored.select("declaration_id").join(ids, "declaration_id", "left_semi").distinct()

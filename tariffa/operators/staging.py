@@ -36,6 +36,10 @@ def _dtype(name: str) -> str:
     return FACT.column(name).dtype
 
 
+# Raw columns that the staged value of another column depends on.
+STAGING_INPUTS = ("declared_value",)
+
+
 def staged_expressions() -> dict[str, Column]:
     """The staged value of every cleaned column, computed from the raw row."""
     exprs: dict[str, Column] = {"declaration_no": F.trim(F.col("declaration_no"))}
@@ -55,7 +59,7 @@ def staged_expressions() -> dict[str, Column]:
 
 def stg_declarations(fact: DataFrame) -> DataFrame:
     """Clean each row in a single projection; columns keep names, order and types."""
-    exprs = staged_expressions()
+    exprs = staged_expressions()  # unused ones are never resolved
     return fact.select(
         *[exprs[c].alias(c) if c in exprs else F.col(c) for c in fact.columns]
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analytics, marts, quality, staging, summaries
-from ..session import configure
+from ..session import configure, run_dir
 from . import reports
 from .warehouse import Warehouse
 
@@ -21,6 +21,8 @@ SUMMARY_FACT_COLUMNS = (
     "declared_value", "weight_kg", "duty_amount", "tax_amount", "risk_score",
     "risk_level", "is_flagged",
 )
+MART_FACT_COLUMNS = (*SUMMARY_FACT_COLUMNS, "statistical_value")
+MODEL_COLUMNS = ("declaration_id", "declaration_no", *MART_FACT_COLUMNS)
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -72,9 +74,9 @@ def summary_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 # --- reports ----------------------------------------------------------------
 
 def _export(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    from ..session import run_dir
-
-    reports.export_csv(df, reports.default_report_path(name, folder=run_dir(spark, "reports")))
+    """Write the report and return its rows; kept between, they are computed once."""
+    df = df.persist()
+    reports.export_csv(df, reports.default_report_path(name, folder=f"{run_dir(spark, 'exports')}/reports"))
     return df
 
 
@@ -124,14 +126,12 @@ def commodity_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _mart_path(spark: SparkSession, name: str, out_dir: str | None) -> str:
     """Where a mart table is (over)written: the caller's folder or a new one."""
-    from ..session import run_dir
-
     return f"{out_dir or run_dir(spark, 'marts')}/{name}"
 
 
 def fct_daily_trade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     wh = _wh(spark, data_dir)
-    mart = marts.fct_daily_trade(wh.staged(where=wh.on_calendar()), wh.calendar)
+    mart = marts.fct_daily_trade(wh.staged(MART_FACT_COLUMNS, wh.on_calendar()), wh.calendar)
     path = _mart_path(spark, "fct_daily_trade", out_dir)
     mart.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).orderBy("date_key")
@@ -139,7 +139,7 @@ def fct_daily_trade(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def fct_risk_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     wh = _wh(spark, data_dir)
-    mart = marts.fct_risk_summary(wh.staged(where=wh.on_calendar()), wh.importers)
+    mart = marts.fct_risk_summary(wh.staged(MART_FACT_COLUMNS, wh.on_calendar()), wh.importers)
     path = _mart_path(spark, "fct_risk_summary", out_dir)
     mart.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).orderBy(
@@ -149,7 +149,7 @@ def fct_risk_summary(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def dim_commodity_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     wh = _wh(spark, data_dir)
-    mart = marts.dim_commodity_enriched(wh.commodities, wh.staged())
+    mart = marts.dim_commodity_enriched(wh.commodities, wh.staged(MART_FACT_COLUMNS))
     path = _mart_path(spark, "dim_commodity_enriched", out_dir)
     mart.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).orderBy("commodity_key")
@@ -209,8 +209,9 @@ def dq_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_report(spark: SparkSession, data_dir: str, categories=None, verbose: bool = False) -> DataFrame:
     """Run the chosen check categories, print the outcome and return every check row."""
     rows = quality.dq_report(_wh(spark, data_dir).tables(), categories)
-    quality.print_check_report(rows.collect(), verbose)
-    return rows
+    found = rows.collect()
+    quality.print_check_report(found, verbose)
+    return spark.createDataFrame(found, rows.schema)
 
 
 def duplicate_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +223,7 @@ def orphan_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _models(wh: Warehouse) -> dict[str, DataFrame]:
-    stg = wh.staged()
+    stg = wh.staged(MODEL_COLUMNS)
     return {
         "stg_declarations": stg,
         "fct_daily_trade": marts.fct_daily_trade(stg, wh.calendar),
@@ -241,19 +242,19 @@ def mart_unique_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_relationship_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return quality.mart_relationship_tests(wh.staged(), wh.calendar, wh.importers)
+    return quality.mart_relationship_tests(wh.staged(MODEL_COLUMNS), wh.calendar, wh.importers)
 
 
 def mart_accepted_values_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.mart_accepted_values_test(_wh(spark, data_dir).staged())
+    return quality.mart_accepted_values_test(_wh(spark, data_dir).staged(MODEL_COLUMNS))
 
 
 def assert_positive_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.assert_positive_values(_wh(spark, data_dir).staged())
+    return quality.assert_positive_values(_wh(spark, data_dir).staged(MODEL_COLUMNS))
 
 
 def assert_valid_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.assert_valid_risk_scores(_wh(spark, data_dir).staged())
+    return quality.assert_valid_risk_scores(_wh(spark, data_dir).staged(MODEL_COLUMNS))
 
 
 def mart_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +265,7 @@ def mart_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     print(f"tests={len(collected)} passed={len(collected) - len(failed)} failed={len(failed)}")
     for name in failed:
         print(f"[FAIL] {name}")
-    return rows
+    return spark.createDataFrame(collected, rows.schema)
 
 
 # --- estimates, model and user SQL -----------------------------------------------
@@ -273,14 +274,14 @@ def approx_daily_distinct_parties(spark: SparkSession, data_dir: str) -> DataFra
     from ..operators.estimates import approx_daily_distinct_parties as estimate
 
     wh = _wh(spark, data_dir)
-    return estimate(wh.staged(where=wh.on_calendar()))
+    return estimate(wh.staged(MART_FACT_COLUMNS, wh.on_calendar()))
 
 
 def approx_importer_month_median_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.estimates import approx_importer_month_median_risk as estimate
 
     wh = _wh(spark, data_dir)
-    return estimate(wh.staged(where=wh.on_calendar()), wh.importers)
+    return estimate(wh.staged(MART_FACT_COLUMNS, wh.on_calendar()), wh.importers)
 
 
 def inspection_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:

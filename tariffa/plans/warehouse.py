@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..schemas import CALENDAR_END, CALENDAR_START
 from ..sources.calendar import build_calendar
 from ..sources.tables import read_declarations, read_table
-from ..operators.staging import stg_declarations
+from ..operators.staging import STAGING_INPUTS, stg_declarations
 
 
 class Warehouse:
@@ -51,9 +51,14 @@ class Warehouse:
         return read_declarations(self.spark, self.data_dir, columns, where)
 
     def staged(self, columns: Sequence[str] | None = None, where=None) -> DataFrame:
-        """Staged declarations; ``where`` may only use columns staging keeps as is."""
-        stg = stg_declarations(self.fact(where=where))
-        return stg.select(*columns) if columns else stg
+        """Staged declarations; ``where`` may only use columns staging keeps as is.
+
+        Only ``columns`` and what they are derived from are read.
+        """
+        if not columns:
+            return stg_declarations(self.fact(where=where))
+        source = dict.fromkeys(["declaration_id", *STAGING_INPUTS, *columns])
+        return stg_declarations(self.fact(list(source), where)).select(*columns)
 
     def table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         if name in self.overrides:

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from ..schemas import CALENDAR_END, CALENDAR_START
 
-# A calendar wider than this is a mistake in the range, not a calendar.
-MAX_CALENDAR_DAYS = 200 * 366
-
 
 def _as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
@@ -51,8 +48,6 @@ def build_calendar(
     """
     start_d, end_d = _as_date(start), _as_date(end)
     days = (end_d - start_d).days + 1
-    if days > MAX_CALENDAR_DAYS:
-        raise ValueError(f"calendar of {days} days is too long")
     d = F.col("full_date")
     month = F.month(d)
     df = spark.range(0, max(days, 0), numPartitions=1).select(

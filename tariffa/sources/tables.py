@@ -23,13 +23,14 @@ def read_table(
 
 
 def unique_declarations(df: DataFrame) -> DataFrame:
-    """Keep each ``declaration_id`` once.
+    """Keep each declaration once.
 
-    Deliveries of one declaration repeat the whole row, so any copy stands for
-    all.  The dedup hashes on ``declaration_id`` (uniform, unlike the skewed
-    party keys) and combines copies map-side before the shuffle.
+    Deliveries of one declaration repeat the whole row, so distinct rows are distinct
+    declarations as long as ``declaration_id`` is among the columns.  Copies combine
+    map-side in a hash aggregate, and later filters still reach the scan; columns must
+    be chosen before, as ``distinct`` needs all it is given.
     """
-    return df.dropDuplicates(["declaration_id"])
+    return df.distinct()
 
 
 def read_declarations(

@@ -25,12 +25,17 @@ PARSED = StructType([
 ])
 
 
+# A field may be as long as its file.
+FIELD_LIMIT = (1 << 31) - 1
+
+
 def split_csv(text: str | None) -> dict:
     """Header and data records of one CSV text; blank lines and a leading byte-order mark are skipped."""
     if text is None:
         return {"header": [], "records": []}
     if text.startswith("\ufeff"):
         text = text[1:]
+    csv.field_size_limit(FIELD_LIMIT)
     rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     if not rows:
         return {"header": [], "records": []}
