@@ -1,8 +1,8 @@
 """Load jobs over received CSV uploads.
 
-Accepted rows are appended as new parquet files next to the stored table, in a
-folder the job names; the stored table plus its appended folders is the table
-after the load.  Intermediate results are checkpointed to the cluster's shared
+Accepted rows are appended as new files in a folder of changes (see
+:class:`~.warehouse.Warehouse`); every job that reads with this folder sees them, the
+next run of the same load included.  Intermediate results are checkpointed to the cluster's shared
 folder so a lost executor never forces the acceptance fixpoint to start over.
 """
 
@@ -36,6 +36,14 @@ def dimension_tables(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
+def _changed_warehouse(spark: SparkSession, data_dir: str, changes_dir: str | None, label: str, **tables: DataFrame) -> Warehouse:
+    """The warehouse a load works on; without any folder for changes it gets a new one."""
+    configure(spark)
+    wh = Warehouse(spark, data_dir, overrides=tables, changes_dir=changes_dir)
+    wh.changes_dir = wh.changes_dir or run_dir(spark, label)
+    return wh
+
+
 def _stored(wh: Warehouse, table: Table) -> DataFrame:
     return wh.table(table.stored_name)
 
@@ -43,83 +51,77 @@ def _stored(wh: Warehouse, table: Table) -> DataFrame:
 # --- dimension loads ---------------------------------------------------------
 
 def load_dimension_uploads(
-    spark: SparkSession, data_dir: str, table: Table, now=None, out_dir: str | None = None
-) -> tuple[DataFrame, DataFrame, str]:
-    """Load every upload for one dimension; returns report, keyed rows and the append folder."""
-    configure(spark)
-    wh = Warehouse(spark, data_dir)
+    spark: SparkSession, data_dir: str, table: Table, now=None, changes_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Load every upload for one dimension; returns the report and the keyed new rows."""
+    wh = _changed_warehouse(spark, data_dir, changes_dir, f"{table.stored_name}-load")
     report, keyed = loading.load_dimension(
         wh.table("csv_uploads"), _stored(wh, table), table, load_time(now), checkpoint=materialize
     )
-    target = out_dir or run_dir(spark, f"{table.stored_name}-append")
-    loading.dimension_rows(keyed, table).write.mode("append").parquet(target)
-    return report, keyed, target
+    storage.write_change(spark, wh.changes_dir, {table.stored_name: loading.dimension_rows(keyed, table)})
+    return report, keyed
 
 
-def load_importer_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_dimension_uploads(spark, data_dir, IMPORTER)[0]
+def load_importer_uploads(spark: SparkSession, data_dir: str, changes_dir: str | None = None) -> DataFrame:
+    return load_dimension_uploads(spark, data_dir, IMPORTER, changes_dir=changes_dir)[0]
 
 
-def load_exporter_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_dimension_uploads(spark, data_dir, EXPORTER)[0]
+def load_exporter_uploads(spark: SparkSession, data_dir: str, changes_dir: str | None = None) -> DataFrame:
+    return load_dimension_uploads(spark, data_dir, EXPORTER, changes_dir=changes_dir)[0]
 
 
-def load_commodity_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_dimension_uploads(spark, data_dir, COMMODITY)[0]
+def load_commodity_uploads(spark: SparkSession, data_dir: str, changes_dir: str | None = None) -> DataFrame:
+    return load_dimension_uploads(spark, data_dir, COMMODITY, changes_dir=changes_dir)[0]
 
 
-def load_route_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_dimension_uploads(spark, data_dir, ROUTE)[0]
+def load_route_uploads(spark: SparkSession, data_dir: str, changes_dir: str | None = None) -> DataFrame:
+    return load_dimension_uploads(spark, data_dir, ROUTE, changes_dir=changes_dir)[0]
 
 
-def load_customs_post_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_dimension_uploads(spark, data_dir, CUSTOMS_POST)[0]
+def load_customs_post_uploads(spark: SparkSession, data_dir: str, changes_dir: str | None = None) -> DataFrame:
+    return load_dimension_uploads(spark, data_dir, CUSTOMS_POST, changes_dir=changes_dir)[0]
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys given to the importer rows the importer load inserts, in load order."""
-    _, keyed, _ = load_dimension_uploads(spark, data_dir, IMPORTER)
+    _, keyed = load_dimension_uploads(spark, data_dir, IMPORTER)
     return loading.assigned_importer_keys(keyed)
 
 
 # --- fact loads ----------------------------------------------------------------
 
 def load_fact_uploads(
-    spark: SparkSession, data_dir: str, now=None, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, now=None, changes_dir: str | None = None
 ) -> DataFrame:
     """Load every fact upload, all or nothing per file, first number wins."""
-    configure(spark)
-    wh = Warehouse(spark, data_dir)
+    wh = _changed_warehouse(spark, data_dir, changes_dir, "declarations-load")
     stored = wh.table("declarations", ["declaration_id", "declaration_no"])
     report, keyed = loading.load_fact(
         wh.table("csv_uploads"), stored, dimension_tables(wh), load_time(now), checkpoint=materialize
     )
-    target = out_dir or run_dir(spark, "declarations-append")
-    loading.fact_rows(keyed).write.mode("append").parquet(target)
+    storage.write_change(spark, wh.changes_dir, {"declarations": loading.fact_rows(keyed)})
     return report
 
 
 def load_csv_files(
-    spark: SparkSession, data_dir: str, table_name: str, paths, now=None, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, table_name: str, paths, now=None, changes_dir: str | None = None
 ) -> DataFrame:
     """Load CSV files from storage into one warehouse table, by the upload rules."""
     from ..sources.uploads import read_csv_files
 
-    configure(spark)
-    wh = Warehouse(spark, data_dir, overrides={"csv_uploads": read_csv_files(spark, paths, table_name, load_time(now))})
+    wh = _changed_warehouse(spark, data_dir, changes_dir, "csv-load",
+                            csv_uploads=read_csv_files(spark, paths, table_name, load_time(now)))
     if table_name == FACT.name:
         stored = wh.table("declarations", ["declaration_id", "declaration_no"])
         report, keyed = loading.load_fact(wh.table("csv_uploads"), stored, dimension_tables(wh), load_time(now), checkpoint=materialize)
-        rows = loading.fact_rows(keyed)
-        target = out_dir or run_dir(spark, "declarations-append")
+        name, rows = "declarations", loading.fact_rows(keyed)
     else:
         table = TABLES[table_name]
         report, keyed = loading.load_dimension(
             wh.table("csv_uploads"), _stored(wh, table), table, load_time(now), checkpoint=materialize
         )
-        rows = loading.dimension_rows(keyed, table)
-        target = out_dir or run_dir(spark, f"{table.stored_name}-append")
-    rows.write.mode("append").parquet(target)
+        name, rows = table.stored_name, loading.dimension_rows(keyed, table)
+    storage.write_change(spark, wh.changes_dir, {name: rows})
     return report
 
 
@@ -133,17 +135,23 @@ def typed_fact_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.typed_fact_upload_rows(Warehouse(spark, data_dir).table("csv_uploads"))
 
 
-def insert_new_declarations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Insert the declarations into an empty fact, first record wins per id and number."""
+def insert_new_declarations(spark: SparkSession, data_dir: str, changes_dir: str | None = None) -> DataFrame:
+    """Insert the declarations into an empty fact, first record wins per id and number.
+
+    With a folder of earlier changes, the fact is what that folder holds, and only new
+    declarations are added.  Returns the fact after the insert.
+    """
     configure(spark)
     batch = Warehouse(spark, data_dir).table("declarations")
-    target = out_dir or run_dir(spark, "declarations-insert")
-    loading.insert_new_declarations(batch).write.mode("append").parquet(target)
-    inserted = spark.read.parquet(target)
-    read = batch.count()
-    kept = inserted.count()
+    root = changes_dir or run_dir(spark, "declarations-insert")
+    fact = storage.with_changes(spark, root, "declarations", batch.limit(0))
+    stored = fact.count()
+    new = loading.insert_new_declarations(batch, fact if stored else None)
+    storage.write_change(spark, root, {"declarations": new})
+    fact = storage.with_changes(spark, root, "declarations", batch.limit(0))
+    read, kept = batch.count(), fact.count() - stored
     print(f"rows read={read} inserted={kept} skipped={read - kept}")
-    return inserted
+    return fact
 
 
 def enforce_fact_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,15 +167,14 @@ def truncate_reload(
     data_dir: str,
     upload_id: int | None = None,
     now=None,
-    out_dir: str | None = None,
+    changes_dir: str | None = None,
 ) -> DataFrame:
     """Replace one dimension by one upload's rows; a replaced dimension empties the fact.
 
     ``upload_id`` defaults to the first dimension upload in load order.  A
     header-only or rejected file changes nothing.
     """
-    configure(spark)
-    wh = Warehouse(spark, data_dir)
+    wh = _changed_warehouse(spark, data_dir, changes_dir, "reload")
     uploads = wh.table("csv_uploads")
     dim_names = [t for t in TABLES if t != FACT.name]
     if upload_id is None:
@@ -190,11 +197,9 @@ def truncate_reload(
     )
     status = report.first()["status"]
     fact_count = wh.fact(["declaration_id"]).count()
-    folder = out_dir or run_dir(spark, f"{table.stored_name}-reload")
     if status == "LOADED":
-        new_rows = loading.dimension_rows(keyed, table)
-        new_rows.write.mode("errorifexists").parquet(f"{folder}/{table.stored_name}")
-        wh.table("declarations").limit(0).write.mode("errorifexists").parquet(f"{folder}/declarations")
+        storage.write_change(spark, wh.changes_dir, replaced={
+            table.stored_name: loading.dimension_rows(keyed, table), "declarations": wh.table("declarations").limit(0)})
         dim_count, fact_count = keyed.count(), 0
     else:
         dim_count = stored.count()
@@ -296,5 +301,68 @@ def resumed_fact(spark: SparkSession, data_dir: str, state_dir: str) -> DataFram
     return base.unionByName(spark.read.parquet(*rows))
 
 
-def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resumable_fact_load(spark, data_dir, run_dir(spark, "fact-load-state"))
+def resume_interrupted_load(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Load all fact uploads, going on from ``state_dir`` where an earlier run stopped."""
+    return resumable_fact_load(spark, data_dir, state_dir or run_dir(spark, "fact-load-state"))
+
+
+# --- loads seen by later jobs -------------------------------------------------------
+
+def load_impact_by_day(spark: SparkSession, data_dir: str, changes_dir: str | None = None) -> DataFrame:
+    """Days that a load of all fact uploads added declarations to, before and after it."""
+    wh = _changed_warehouse(spark, data_dir, changes_dir, "load-impact")
+
+    def by_day(when: str) -> DataFrame:
+        return wh.fact(["date_key", "declared_value"], wh.on_calendar()).groupBy("date_key").agg(
+            F.count(F.lit(1)).alias(f"declarations_{when}"),
+            F.sum("declared_value").cast("decimal(25,2)").alias(f"declared_value_{when}"))
+
+    before = materialize(by_day("before"))
+    load_fact_uploads(spark, data_dir, changes_dir=wh.changes_dir)
+    days = by_day("after").join(before, "date_key", "left").join(wh.calendar.select("date_key", "full_date"), "date_key")
+    count, value = F.coalesce("declarations_before", F.lit(0)), F.coalesce("declared_value_before", F.lit(0))
+    return days.filter(F.col("declarations_after") > count).select(
+        "full_date", count.alias("declarations_before"), "declarations_after",
+        value.cast("decimal(25,2)").alias("declared_value_before"), "declared_value_after").orderBy("full_date")
+
+
+def rebuild_fact_from_uploads(spark: SparkSession, data_dir: str, changes_dir: str | None = None) -> DataFrame:
+    """Empty the fact, load every fact upload again and return the fact as later jobs read it."""
+    wh = _changed_warehouse(spark, data_dir, changes_dir, "rebuild")
+    storage.write_change(spark, wh.changes_dir, replaced={"declarations": wh.table("declarations").limit(0)})
+    load_fact_uploads(spark, data_dir, changes_dir=wh.changes_dir).show(truncate=False)
+    return wh.table("declarations").drop("created_at", "updated_at")
+
+
+def append_checked_batches(spark: SparkSession, data_dir: str, changes_dir: str | None = None) -> DataFrame:
+    """Append declarations per importer and arrival day; a batch with any violation is refused whole.
+
+    The rows of all accepted batches are inserted in arrival order into a fact that starts
+    empty; what the refused ones break is stored next to it as ``violations``.
+    """
+    configure(spark)
+    wh = Warehouse(spark, data_dir)
+    arrived = wh.table("declarations").withColumn("arrival_date", F.to_date("created_at"))
+    batch = ["importer_key", "arrival_date"]
+    found = materialize(loading.enforce_fact_constraints(wh.fact(), dimension_tables(wh)))
+    # Copies of a declaration are identical, so each belongs to one batch.
+    broken = found.groupBy("declaration_id").agg(F.count(F.lit(1)).alias("rules"))
+    checked = materialize(arrived.join(broken, "declaration_id", "left"))
+    distinct_ids = checked.filter("rules is not null").select(*batch, "declaration_id", "rules").distinct()
+    refused = distinct_ids.groupBy(*batch).agg(F.sum("rules").alias("violations"))
+    same = lambda a, b: a["importer_key"].eqNullSafe(b["importer_key"]) & (a["arrival_date"] == b["arrival_date"])
+    clean = checked.join(refused, same(checked, refused), "left_anti").select(wh.table("declarations").columns)
+    root = changes_dir or run_dir(spark, "checked-batches")
+    storage.write_change(spark, root, {"declarations": loading.insert_new_declarations(clean), "violations": found})
+    inserted = storage.with_changes(spark, root, "declarations", clean.limit(0)).groupBy(
+        "importer_key", F.to_date("created_at").alias("arrival_date")).agg(F.count(F.lit(1)).alias("n"))
+    read = checked.groupBy(*batch).agg(F.count(F.lit(1)).alias("rows_read"))
+    joined = read.join(refused.withColumnsRenamed({c: f"r_{c}" for c in batch}),
+                       read["importer_key"].eqNullSafe(F.col("r_importer_key")) & (read["arrival_date"] == F.col("r_arrival_date")), "left")
+    joined = joined.join(inserted.withColumnsRenamed({c: f"i_{c}" for c in batch}),
+                         joined["importer_key"].eqNullSafe(F.col("i_importer_key")) & (joined["arrival_date"] == F.col("i_arrival_date")), "left")
+    bad, n = F.col("violations").isNotNull(), F.coalesce("n", F.lit(0))
+    return joined.select(
+        *batch, "rows_read", F.coalesce("violations", F.lit(0)).alias("violations"), n.alias("rows_inserted"),
+        F.when(bad, 0).otherwise(F.col("rows_read") - n).cast("long").alias("rows_skipped"),
+        F.when(bad, "REFUSED").otherwise("LOADED").alias("status"))

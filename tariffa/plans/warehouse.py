@@ -6,11 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import storage
 from ..schemas import CALENDAR_END, CALENDAR_START
 from ..sources.calendar import build_calendar
-from ..sources.tables import read_declarations, read_table
+from ..sources.tables import read_table, unique_declarations
 from ..operators.staging import STAGING_INPUTS, stg_declarations
 
+CHANGES_SETTING = "tariffa.changes.dir"
+
 
 class Warehouse:
     """Lazy access to one folder of stored tables under warehouse names.
@@ -20,11 +23,17 @@ class Warehouse:
     DataFrame is acted on.  ``overrides`` replaces stored tables (for example
     by a table just loaded); ``unique_fact`` declares that the overriding fact
     already holds each declaration once, which skips the dedup shuffle.
+
+    ``changes_dir`` is the folder where loads keep what they append or replace; tables
+    are read with those changes.  It defaults to the session setting
+    ``tariffa.changes.dir``, so that all jobs of a session see the same tables.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str,
                  calendar_start=CALENDAR_START, calendar_end=CALENDAR_END,
-                 overrides: dict[str, DataFrame] | None = None, unique_fact: bool = False):
+                 overrides: dict[str, DataFrame] | None = None, unique_fact: bool = False,
+                 changes_dir: str | None = None):
+        self.changes_dir = changes_dir or spark.conf.get(CHANGES_SETTING, None)
         self.unique_fact = unique_fact
         self.spark = spark
         self.data_dir = data_dir
@@ -35,20 +44,15 @@ class Warehouse:
     def with_tables(self, **tables: DataFrame) -> "Warehouse":
         """The same warehouse with some stored tables replaced (e.g. after a load)."""
         return Warehouse(self.spark, self.data_dir, self.calendar_start, self.calendar_end,
-                         {**self.overrides, **tables}, self.unique_fact)
+                         {**self.overrides, **tables}, self.unique_fact, self.changes_dir)
 
     def fact(self, columns: Sequence[str] | None = None, where=None) -> DataFrame:
-        if "declarations" in self.overrides:
-            from ..sources.tables import unique_declarations
-
-            df = self.overrides["declarations"]
-            if where is not None:
-                df = df.filter(where)
-            if columns:
-                cols = list(columns)
-                df = df.select(*(cols if "declaration_id" in cols else ["declaration_id"] + cols))
-            return df if self.unique_fact else unique_declarations(df)
-        return read_declarations(self.spark, self.data_dir, columns, where)
+        df = self.table("declarations")
+        if where is not None:  # copies are identical rows, so filtering first is the same
+            df = df.filter(where)
+        if columns:
+            df = df.select(*dict.fromkeys(["declaration_id", *columns]))
+        return df if self.unique_fact else unique_declarations(df)
 
     def staged(self, columns: Sequence[str] | None = None, where=None) -> DataFrame:
         """Staged declarations; ``where`` may only use columns staging keeps as is.
@@ -64,6 +68,9 @@ class Warehouse:
         if name in self.overrides:
             df = self.overrides[name]
             return df.select(*columns) if columns else df
+        if self.changes_dir:
+            df = storage.with_changes(self.spark, self.changes_dir, name, read_table(self.spark, self.data_dir, name))
+            return df.select(*columns) if columns else df
         return read_table(self.spark, self.data_dir, name, columns)
 
     @property

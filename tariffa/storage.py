@@ -72,3 +72,35 @@ def committed_version(spark: SparkSession, root: str, key: str) -> str | None:
 
 def committed_keys(spark: SparkSession, root: str) -> list[str]:
     return [k for k in list_dirs(spark, f"{root}/_commits") if committed_version(spark, root, k)]
+
+
+# --- changes to stored tables --------------------------------------------------------
+#
+# A folder of changes holds what loads appended to tables or put in their place.  One
+# change may touch several tables and takes effect as a whole.
+
+def write_change(spark: SparkSession, root: str, appended: dict[str, DataFrame] | None = None,
+                 replaced: dict[str, DataFrame] | None = None) -> str:
+    """Store the new rows (or new contents) of some tables as one change; returns its folder."""
+    version = new_version()
+    folder = f"{root}/version={version}"
+    for kind, tables in (("append", appended or {}), ("replace", replaced or {})):
+        for name, rows in tables.items():
+            write_new(rows, f"{folder}/{name}.{kind}")
+    commit(spark, root, "changes", version)
+    return folder
+
+
+def with_changes(spark: SparkSession, root: str, name: str, stored: DataFrame) -> DataFrame:
+    """``stored`` as all committed changes under ``root`` leave it."""
+    base, added = stored, []
+    marks = f"{root}/_commits/changes"
+    for mark in list_dirs(spark, marks):
+        folder = f"{root}/{mark}"
+        if not complete(spark, f"{marks}/{mark}"):
+            continue
+        if exists(spark, f"{folder}/{name}.replace"):
+            base, added = spark.read.schema(stored.schema).parquet(f"{folder}/{name}.replace"), []
+        if exists(spark, f"{folder}/{name}.append"):
+            added.append(f"{folder}/{name}.append")
+    return base.unionByName(spark.read.schema(stored.schema).parquet(*added)) if added else base
