@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import storage
-from ..operators import loading, marts, quality, summaries
+from ..operators import marts, quality, summaries
 from ..schemas import COMMODITY, CUSTOMS_POST, EXPORTER, IMPORTER, ROUTE
 from ..session import configure, run_dir
 from . import reports
-from .loads import materialize, dimension_tables, load_time
+from .loads import load_dimension_uploads, load_fact_uploads, load_time
 from .warehouse import Warehouse
 
 MART_NAMES = ("fct_daily_trade", "fct_risk_summary", "dim_commodity_enriched")
@@ -44,8 +44,10 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
 # --- marts -----------------------------------------------------------------------
 
 def mart_frames(wh: Warehouse) -> dict[str, DataFrame]:
-    stg = wh.staged()
-    stg.createOrReplaceTempView("stg_declarations")
+    from .jobs import MART_FACT_COLUMNS
+
+    wh.staged().createOrReplaceTempView("stg_declarations")
+    stg = wh.staged(MART_FACT_COLUMNS)
     return {
         "fct_daily_trade": marts.fct_daily_trade(stg, wh.calendar),
         "fct_risk_summary": marts.fct_risk_summary(stg, wh.importers),
@@ -175,8 +177,8 @@ def write_clustered_fact(spark: SparkSession, data_dir: str, out_dir: str | None
 # --- incremental daily summary -------------------------------------------------------
 
 def store_daily_by_day(daily: DataFrame, root: str) -> str:
-    """Store a daily summary as the base layer, one partition per day."""
-    return storage.write_new(daily, f"{root}/layer={storage.new_version()}", ("full_date",))
+    """Store a daily summary, one row per day, as the base layer."""
+    return storage.write_new(daily.coalesce(1), f"{root}/layer={storage.new_version()}")
 
 
 def refresh_days(fact: DataFrame, arrived: DataFrame, calendar: DataFrame, root: str) -> DataFrame:
@@ -192,7 +194,7 @@ def refresh_days(fact: DataFrame, arrived: DataFrame, calendar: DataFrame, root:
 
     days = arrived.filter(on_calendar(F.col("date_key"))).select("date_key").distinct()
     recomputed = summaries.daily_trade_summary(fact.join(days, "date_key", "left_semi"), calendar)
-    storage.write_new(recomputed, f"{root}/layer={storage.new_version()}", ("full_date",))
+    storage.write_new(recomputed.coalesce(1), f"{root}/layer={storage.new_version()}")
     return read_daily(fact.sparkSession, root)
 
 
@@ -252,25 +254,17 @@ def nightly_refresh(
 ) -> tuple[DataFrame, bool]:
     """Load uploads (dimensions first), rebuild marts and summaries, run both
     quality gates and export the five reports.  Returns row counts and whether
-    every check and test passed; failures do not stop the exports."""
+    every check and test passed; failures do not stop the exports.
+
+    Run again with the same ``out_dir``, it loads what has arrived since and adds new
+    versions of marts, summaries and reports."""
     configure(spark)
     out = out_dir or run_dir(spark, "nightly")
-    stamp = load_time(now)
-    wh = Warehouse(spark, data_dir)
-    uploads = wh.table("csv_uploads")
+    stamp, changes = load_time(now), f"{out}/changes"
     for table in (IMPORTER, EXPORTER, COMMODITY, ROUTE, CUSTOMS_POST):
-        stored = wh.table(table.stored_name)
-        report, keyed = loading.load_dimension(uploads, stored, table, stamp, checkpoint=materialize)
-        path = f"{out}/tables/{table.stored_name}"
-        storage.write_new(stored.unionByName(loading.dimension_rows(keyed, table).select(*stored.columns)), path)
-        wh = wh.with_tables(**{table.stored_name: spark.read.parquet(path)})
-    stored_fact = wh.table("declarations")
-    report, keyed = loading.load_fact(
-        uploads, stored_fact.select("declaration_id", "declaration_no"), dimension_tables(wh), stamp, checkpoint=materialize
-    )
-    appended = f"{out}/tables/declarations_appended"
-    storage.write_new(loading.fact_rows(keyed).select(*stored_fact.columns), appended)
-    wh = wh.with_tables(declarations=stored_fact.unionByName(spark.read.parquet(appended)))
+        load_dimension_uploads(spark, data_dir, table, stamp, changes)
+    load_fact_uploads(spark, data_dir, stamp, changes)
+    wh = Warehouse(spark, data_dir, changes_dir=changes)
 
     counts = write_marts(wh, f"{out}/marts")
     summary_counts, failed = write_summaries(wh, f"{out}/summaries")
@@ -279,7 +273,7 @@ def nightly_refresh(
     checks = quality.dq_report(wh.tables()).collect()
     checks_ok = quality.print_check_report(checks)
     tests = quality.mart_test_suite(
-        {"stg_declarations": wh.staged(), **{n: spark.read.parquet(f"{out}/marts/{n}") for n in MART_NAMES}},
+        {"stg_declarations": wh.staged(), **{n: read_snapshot(spark, f"{out}/marts/{n}") for n in MART_NAMES}},
         wh.calendar, wh.importers,
     ).collect()
     tests_failed = [t["test_name"] for t in tests if not t["passed"]]
@@ -288,7 +282,7 @@ def nightly_refresh(
 
     for name, (summary, build) in REPORT_BUILDERS.items():
         df = build(read_snapshot(spark, f"{out}/summaries/{summary}"))
-        path = reports.default_report_path(name, stamp, f"{out}/reports")
+        path = reports.default_report_path(name.removeprefix("report_"), stamp, f"{out}/reports")
         reports.export_csv(df, path)
         counts.append((name, df.count()))
     ok = checks_ok and not tests_failed and not failed

@@ -6,8 +6,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from tariffa import storage
 from tariffa.operators import loading, quality
-from tariffa.plans import jobs, loads
+from tariffa.plans import jobs, loads, refresh
 from tariffa.plans.warehouse import CHANGES_SETTING, Warehouse
 
 
@@ -71,9 +72,7 @@ def test_bad_batches_are_refused_before_anything_is_written(spark, small, scratc
     assert sum(r.rows_read for r in report) == wh.table("declarations").count()
     assert all((r.violations > 0) == (r.status == "REFUSED") for r in report)
     assert all(r.rows_inserted + r.rows_skipped == (0 if r.violations else r.rows_read) for r in report)
-    from tariffa.storage import with_changes
-
-    stored = with_changes(spark, scratch, "declarations", wh.table("declarations").limit(0))
+    stored = storage.with_changes(spark, scratch, "declarations", wh.table("declarations").limit(0))
     assert stored.count() == sum(r.rows_inserted for r in report)
     assert loading.enforce_fact_constraints(stored, loads.dimension_tables(wh)).isEmpty()
 
@@ -112,3 +111,16 @@ def test_summaries_aggregate_by_hash_and_read_what_they_need(spark, small):
 def test_check_report_lists_every_check_once(spark, small):
     rows = jobs.dq_report(spark, small).collect()
     assert len(rows) == len({(r.category, r["name"]) for r in rows}) == len(quality.dq_report(Warehouse(spark, small).tables()).collect())
+
+
+def test_nightly_refresh_runs_again_in_one_folder(spark, small, scratch):
+    import datetime as dt
+
+    runs = [refresh.nightly_refresh(spark, small, scratch, dt.datetime(2025, 1, day)) for day in (1, 2)]
+    counts = [{r.table_name: r.row_count for r in frame.collect()} for frame, _ in runs]
+    assert counts[0] == counts[1] and len(counts[0]) == 13 and all(counts[0].values())
+    assert runs[0][1] is runs[1][1] is False  # the raw tables break some checks
+    for name in refresh.MART_NAMES:
+        assert refresh.read_snapshot(spark, f"{scratch}/marts/{name}").count() == counts[1][name]
+    assert len(storage.list_dirs(spark, f"{scratch}/reports")) == 10
+    assert "daily_trade_20250102_000000.csv" in storage.list_dirs(spark, f"{scratch}/reports")
