@@ -345,3 +345,11 @@ def declaration_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     cols = ["declaration_no", "created_at", "declared_value", "risk_score", "importer_key"]
     return resubmissions(wh.fact(cols))
+
+
+def duty_recalculation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.duty import duty_recalculation as recalculate
+
+    wh = _wh(spark, data_dir)
+    cols = ["declaration_no", "importer_key", "commodity_key", "declared_value", "duty_amount"]
+    return recalculate(wh.fact(cols), wh.commodities)

@@ -47,9 +47,10 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh folder is created and
-    registered as the checkpoint directory so that later ``checkpoint()`` calls
-    and written tables land in the same place.
+    When the session names none, a local run gets a fresh folder, registered as the
+    checkpoint directory so that later ``checkpoint()`` calls and written tables land
+    in the same place.  On a cluster the setting is required: executors don't see a
+    folder of the driver's machine.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -58,6 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="tariffa-")
     sc.setCheckpointDir(local)
     return local
