@@ -184,8 +184,10 @@ def orphan_declarations(tables: dict[str, DataFrame]) -> DataFrame:
     refs = fact.select("declaration_id", F.explode(_key_columns(fact)).alias("k")).select(
         "declaration_id", "k.*"
     )
-    cond = (refs["column_name"] == bad["column_name"]) & refs["key_value"].eqNullSafe(bad["key_value"])
-    return refs.join(bad, cond, "left_semi").select("declaration_id", "column_name", "key_value")
+    # A missing reference is an orphan by itself; joined, all of them would meet under one key.
+    missing = refs.filter(F.col("key_value").isNull())
+    return missing.unionByName(refs.join(bad, ["column_name", "key_value"], "left_semi")).select(
+        "declaration_id", "column_name", "key_value")
 
 
 def range_violations() -> list[Column]:
