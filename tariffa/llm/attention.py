@@ -15,7 +15,7 @@ OUTPUTS = 128
 WIDTH = 16
 CONTEXT = 8
 STEP = 24
-BATCH = 256
+BATCH = 64
 START = 0  # the input class before a text begins
 _DISTANCE = np.arange(STEP)[:, None] + CONTEXT - np.arange(CONTEXT + STEP)
 _SEEN = _DISTANCE >= 0
@@ -63,28 +63,39 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _attend(q: np.ndarray, k: np.ndarray, distance: np.ndarray) -> np.ndarray:
-    """Masked attention of the scored positions over the whole window."""
-    bias = np.where(_SEEN, distance[np.maximum(_DISTANCE, 0)], np.float32(-1e9))
-    return _softmax(q @ k.transpose(0, 2, 1) + bias)
+def _distance_bias(distance: np.ndarray) -> np.ndarray:
+    """What each distance adds to attention; positions still to come are masked."""
+    return np.where(_SEEN, distance[np.maximum(_DISTANCE, 0)], np.float32(-1e9))
+
+
+def _exp(x: np.ndarray) -> np.ndarray:
+    """Exponentials in place; a common shift, which ratios don't show, keeps them finite."""
+    top = x.max(initial=0)
+    if top > 60:
+        x -= top - 60
+    return np.exp(x, out=x)
 
 
 def log_probabilities(weights: Weights, inputs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Natural log probability of the ``wanted`` output class at every scored position."""
     embed = weights["embed"]
-    scale = np.float32(WIDTH ** -0.5)
-    queries, keys = embed @ weights["query"] * scale, embed @ weights["key"]
+    queries, keys = embed @ weights["query"] * np.float32(WIDTH ** -0.5), embed @ weights["key"]
     values, last = embed @ weights["value"], embed @ weights["last"]
+    bias = _distance_bias(weights["distance"])
     result = np.empty(wanted.shape, np.float32)
     for i in range(0, len(inputs), BATCH):
         x = inputs[i:i + BATCH]
         scored = x[:, CONTEXT:]
-        state = _attend(queries[scored], keys[x], weights["distance"]) @ values[x] + last[scored]
-        logits = state.reshape(-1, WIDTH) @ weights["out"] + weights["bias"]
-        goal = np.take_along_axis(logits, wanted[i:i + BATCH].reshape(-1, 1), 1)[:, 0]
-        top = logits.max(1)
-        logits -= top[:, None]
-        result[i:i + BATCH] = (goal - top - np.log(np.exp(logits, out=logits).sum(1))).reshape(scored.shape)
+        attention = queries.take(scored, 0) @ keys.take(x, 0).transpose(0, 2, 1)
+        attention += bias
+        total = _exp(attention).sum(-1, keepdims=True)
+        state = attention @ values.take(x, 0)
+        state /= total
+        state += last.take(scored, 0)
+        chances = state.reshape(-1, WIDTH) @ weights["out"]
+        chances += weights["bias"]
+        goal = _exp(chances)[np.arange(len(chances)), wanted[i:i + BATCH].ravel()]
+        result[i:i + BATCH] = np.log(np.maximum(goal, np.finfo(np.float32).tiny) / chances.sum(1)).reshape(scored.shape)
     return result
 
 
@@ -93,7 +104,7 @@ def gradients(w: Weights, x: np.ndarray, wanted: np.ndarray, valid: np.ndarray)
     scale = np.float32(WIDTH ** -0.5)
     e, s = w["embed"][x], w["embed"][x[:, CONTEXT:]]
     q, k, v = s @ w["query"] * scale, e @ w["key"], e @ w["value"]
-    a = _attend(q, k, w["distance"])
+    a = _softmax(q @ k.transpose(0, 2, 1) + _distance_bias(w["distance"]))
     z = a @ v + s @ w["last"]
     d = _softmax(z @ w["out"] + w["bias"])
     np.put_along_axis(d, wanted[..., None], np.take_along_axis(d, wanted[..., None], 2) - 1, 2)

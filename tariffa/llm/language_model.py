@@ -29,7 +29,7 @@ END = b""  # the token after a text's last word; no word is empty
 HELD_WORDS = 500_000
 STRETCH_WORDS = 40
 STRETCH_SHARE = 32
-LEAST_STEPS = 60
+LEAST_STEPS = 150
 ROUNDS = 2
 SLICE_TOKENS = 400_000
 SCORES = "doc_id long, held_out boolean, n_tokens long, known long, base double, score double, rare array<binary>"
@@ -62,6 +62,18 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("body").mapInArrow(scan, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def least_common(words: DataFrame, most: int) -> int:
+    """The lowest count that at most ``most`` words reach, among powers of a quarter octave."""
+    step = F.floor(F.log2("n") * 4)
+    held, least = 0, None
+    for octave, many in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        held += many
+        if held > most:
+            break
+        least = octave
+    return math.ceil(2 ** (least / 4)) if least is not None else (1 << 62)
+
+
 def learn_subwords(words: DataFrame, tokenizer_file: str) -> Subwords:
     """Count subword ids through the distinct words and give the frequent ones classes of their own."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +184,7 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_file: str, shar
     for _ in range(rounds):
         weights = train_round(train, subwords, weights, share)
     common = {bytes(w): math.log10((n + ADDED) / norm) for w, n in
-              words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
+              words.filter(F.col("n") >= least_common(words, COMMON_WORDS)).collect()}
     sent = docs.sparkSession.sparkContext.broadcast((common, subwords, weights))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
