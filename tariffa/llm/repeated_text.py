@@ -25,9 +25,9 @@ from tariffa.llm.common import raw_text, table
 LENGTH = 50
 GRAM = 16
 SLOT_BITS = 28
-CROWDED = 20_000
+CROWDED = 500_000
 RUN_LIMIT = 256
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 NO_ID = (1 << 63) - 1
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -134,29 +134,27 @@ def repeated_anchors(docs: DataFrame, length: int, bits: int, crowded: int) -> t
                 "slots": pa.array([slots[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     def count(batches):
-        seen: dict[int, np.ndarray] = {}
-        held: dict[int, list[bytes]] = {}
-
-        def add(part: int) -> None:
-            slots = np.frombuffer(b"".join(held.pop(part)), np.uint32) - np.uint32(part * width)
-            counts = np.bincount(slots, minlength=width).astype(np.uint32)
-            seen[part] = seen[part] + counts if part in seen else counts
-
+        def counted(part: int, counts: np.ndarray) -> pa.RecordBatch:
+            often = np.flatnonzero(counts > crowded) + part * width
+            return pa.record_batch({
+                "part": pa.array([part], pa.int64()),
+                "twice": pa.array([np.packbits(counts > 1).tobytes()], pa.binary()),
+                "crowd": pa.array([often.astype(np.int64).tobytes()], pa.binary())})
+
+        current, counts = None, np.zeros(width, np.int64)
         for batch in batches:
-            for part, slots in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                held.setdefault(part, []).append(slots)
-                if len(held[part]) >= 256:
-                    add(part)
-        for part in list(held):
-            add(part)
-        if seen:
-            yield pa.record_batch({
-                "part": pa.array(list(seen), pa.int64()),
-                "twice": pa.array([np.packbits(c > 1).tobytes() for c in seen.values()], pa.binary()),
-                "crowd": pa.array([(np.flatnonzero(c > crowded) + p * width).tobytes() for p, c in seen.items()],
-                                  pa.binary())})
-
-    rows = docs.mapInArrow(scan, "part long, slots binary").repartition("part").mapInArrow(
+            for part, slots in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if part != current:
+                    if current is not None:
+                        yield counted(current, counts)
+                    current = part
+                    counts[:] = 0
+                np.add.at(counts, np.frombuffer(slots.as_py(), np.uint32) - np.uint32(part * width), 1)
+        if current is not None:
+            yield counted(current, counts)
+
+    # Sorted, a task holds the counts of one part at a time.
+    rows = docs.mapInArrow(scan, "part long, slots binary").repartition("part").sortWithinPartitions("part").mapInArrow(
         count, "part long, twice binary, crowd binary").collect()
     twice = np.zeros((parts, width // 8), np.uint8)
     for r in rows:
@@ -260,7 +258,7 @@ def _run_rows(keys, docs, starts, groups: int) -> pa.RecordBatch:
         "body": pa.array([pa.compress(body, "zstd", asbytes=True) for body in bodies], pa.binary())})
 
 
-def repeated_spans(docs: DataFrame, length: int, groups: int, bits: int, crowded: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, groups: int, doc_groups: int, bits: int, crowded: int) -> DataFrame:
     """Byte spans that repeat earlier documents: ``doc_group`` and packed (doc, start, stop)."""
     seen = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, length, bits, crowded))
 
@@ -289,7 +287,7 @@ def repeated_spans(docs: DataFrame, length: int, groups: int, bits: int, crowded
             first = _first_documents(keys, docs_)
             done = [(doc, start, start + len(key[1])) for key, doc, start in zip(keys, docs_, starts) if first[key] < doc]
             if done:
-                packed = _span_rows(done, groups)
+                packed = _span_rows(done, doc_groups)
                 yield pa.record_batch({"bucket": pa.array(list(packed), pa.int64()), **{
                     name: pa.nulls(len(packed), pa.binary()) for name in ("docs", "starts", "sizes", "anchors")},
                     "size": pa.nulls(len(packed), pa.int64()), "body": pa.array(list(packed.values()), pa.binary())})
@@ -299,7 +297,8 @@ def repeated_spans(docs: DataFrame, length: int, groups: int, bits: int, crowded
 
     def meet(group: pa.Table) -> pa.Table:
         keys, docs_, starts, spans = [], [], [], []
-        for row in group.to_pylist():
+        for i in range(len(group)):
+            row = {name: group.column(name)[i].as_py() for name in group.column_names}
             if row["docs"] is None:
                 spans += map(tuple, np.frombuffer(row["body"], np.int64).reshape(-1, 3).tolist())
                 continue
@@ -309,7 +308,7 @@ def repeated_spans(docs: DataFrame, length: int, groups: int, bits: int, crowded
             body = pa.decompress(row["body"], row["size"], "zstd", asbytes=True)
             keys += zip(np.frombuffer(row["anchors"], np.uint64).tolist(), [body[a:b] for a, b in zip([0, *ends], ends)])
         spans += _repeats(keys, docs_, starts, length)
-        packed = _span_rows(spans, groups)
+        packed = _span_rows(spans, doc_groups)
         return pa.table({"doc_group": pa.array(list(packed), pa.int64()), "spans": pa.array(list(packed.values()), pa.binary())})
 
     return docs.mapInArrow(deal, RUNS).groupBy("bucket").applyInArrow(meet, "doc_group long, spans binary")
@@ -326,10 +325,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     after all others; rows that repeat an id never repeat each other.
     """
     spark = docs.sparkSession
-    groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    doc_groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
                        raw_text(F.col(text_col)).alias("body"))
-    spans = repeated_spans(rows, length, groups, bits, crowded)
+    spans = repeated_spans(rows, length, 4 * doc_groups, doc_groups, bits, crowded)
 
     def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
         by_doc: dict[int, list] = {}
@@ -347,7 +346,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    grouped = rows.withColumn("doc_group", F.pmod("doc", F.lit(groups)))
+    grouped = rows.withColumn("doc_group", F.pmod("doc", F.lit(doc_groups)))
     return grouped.groupBy("doc_group").cogroup(spans.groupBy("doc_group")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
