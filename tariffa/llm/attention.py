@@ -58,7 +58,9 @@ def new_weights(shares: np.ndarray, seed: int = 0) -> Weights:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
+    """Shares along the last axis, in place."""
+    x -= x.max(-1, keepdims=True)
+    np.exp(x, out=x)
     x /= x.sum(-1, keepdims=True)
     return x
 
@@ -102,25 +104,32 @@ def log_probabilities(weights: Weights, inputs: np.ndarray, wanted: np.ndarray)
 def gradients(w: Weights, x: np.ndarray, wanted: np.ndarray, valid: np.ndarray) -> Weights:
     """Gradients of the mean loss over the valid positions of one batch of windows."""
     scale = np.float32(WIDTH ** -0.5)
-    e, s = w["embed"][x], w["embed"][x[:, CONTEXT:]]
-    q, k, v = s @ w["query"] * scale, e @ w["key"], e @ w["value"]
-    a = _softmax(q @ k.transpose(0, 2, 1) + _distance_bias(w["distance"]))
-    z = a @ v + s @ w["last"]
-    d = _softmax(z @ w["out"] + w["bias"])
-    np.put_along_axis(d, wanted[..., None], np.take_along_axis(d, wanted[..., None], 2) - 1, 2)
-    d *= (valid / max(valid.sum(), 1)).astype(np.float32)[..., None]
-    dz = d @ w["out"].T
-    da = dz @ v.transpose(0, 2, 1)
-    ds = a * (da - (da * a).sum(-1, keepdims=True))
-    dq, dk, dv = ds @ k * scale, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz
-    across = lambda left, right: np.tensordot(left, right, ((0, 1), (0, 1)))
-    embed = np.zeros_like(w["embed"])
-    de = dk @ w["key"].T + dv @ w["value"].T
-    de[:, CONTEXT:] += dq @ w["query"].T + dz @ w["last"].T
-    np.add.at(embed, x, de)
+    flat = lambda t: t.reshape(-1, WIDTH)  # one large product is faster than many small ones
+    e, s = w["embed"].take(x, 0), w["embed"].take(x[:, CONTEXT:], 0)
+    q, k, v = ((flat(t) @ w[name]).reshape(t.shape) for t, name in ((s, "query"), (e, "key"), (e, "value")))
+    q *= scale
+    a = q @ k.transpose(0, 2, 1)
+    a += _distance_bias(w["distance"])
+    a = _softmax(a)
+    z = flat(a @ v) + flat(s) @ w["last"]
+    d = z @ w["out"]
+    d += w["bias"]
+    d = _softmax(d)
+    d[np.arange(len(d)), wanted.ravel()] -= 1
+    d *= (valid / max(valid.sum(), 1)).astype(np.float32).reshape(-1, 1)
+    dz = (d @ w["out"].T).reshape(s.shape)
+    ds = dz @ v.transpose(0, 2, 1)
+    ds -= (ds * a).sum(-1, keepdims=True)
+    ds *= a
+    dq, dk, dv = flat(ds @ k) * scale, flat(ds.transpose(0, 2, 1) @ q), flat(a.transpose(0, 2, 1) @ dz)
+    dz = flat(dz)
+    de = (dk @ w["key"].T + dv @ w["value"].T).reshape(e.shape)
+    de[:, CONTEXT:] += (dq @ w["query"].T + dz @ w["last"].T).reshape(s.shape)
+    places = x.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    embed = np.bincount(places.ravel(), de.ravel(), w["embed"].size).reshape(w["embed"].shape).astype(np.float32)
     distance = np.bincount(_DISTANCE[_SEEN], ds.sum(0)[_SEEN], CONTEXT + STEP).astype(np.float32)
-    return {"embed": embed, "query": across(s, dq), "key": across(e, dk), "value": across(e, dv),
-            "last": across(s, dz), "distance": distance, "out": across(z, d), "bias": d.sum((0, 1))}
+    return {"embed": embed, "query": flat(s).T @ dq, "key": flat(e).T @ dk, "value": flat(e).T @ dv,
+            "last": flat(s).T @ dz, "distance": distance, "out": z.T @ d, "bias": d.sum(0)}
 
 
 class Trainer:

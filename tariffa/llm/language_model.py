@@ -2,7 +2,7 @@
 
 A word model counts every training word.  A causal self-attention model over subword ids
 learns in place: each task trains on the documents it reads, and the averaged weights
-start the next round.
+start the next round.  Every round has its own share of the texts; together they cover all.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ ADDED = 0.1
 COMMON_WORDS = 200_000
 END = b""  # the token after a text's last word; no word is empty
 HELD_WORDS = 500_000
-STRETCH_WORDS = 40
-STRETCH_SHARE = 32
 LEAST_STEPS = 150
 ROUNDS = 2
 SLICE_TOKENS = 400_000
@@ -97,41 +95,31 @@ def learn_subwords(words: DataFrame, tokenizer_file: str) -> Subwords:
     return Subwords(tokenizer_file, inputs, outputs, shares / shares.sum(), np.log(counts / shares[outputs]))
 
 
-def _stretches(words: list[bytes], share: int, place: int) -> Iterator[list[bytes]]:
-    """Every ``share``-th stretch of a text, starting with one that depends on its place."""
-    step = STRETCH_WORDS * share
-    first = STRETCH_WORDS * (place % max(min(share, -(-len(words) // STRETCH_WORDS)), 1))
-    for start in range(first, max(len(words), 1), step):
-        yield words[start:start + STRETCH_WORDS]
-
-
-def train_round(docs: DataFrame, subwords: Subwords, weights: attention.Weights, share: int) -> attention.Weights:
+def train_round(docs: DataFrame, subwords: Subwords, weights: attention.Weights) -> attention.Weights:
     """One round over all of ``docs``: tasks train alone, and steps weigh their results."""
     names = list(weights)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, trainer = WordTokenizer(subwords.tokenizer_file), attention.Trainer(weights)
-        held, size, seen = [], 0, 0
+        held, size = [], 0
 
         def learn() -> None:
             ids = np.concatenate(held)
             cut = attention.windows(subwords.inputs[ids], np.array([len(h) for h in held]))
             wanted = subwords.outputs[ids][cut.targets]
-            done, rng = trainer.steps, np.random.default_rng(len(ids))
-            while trainer.steps < done + LEAST_STEPS:  # a small portion is read more than once
+            rng, again = np.random.default_rng(len(ids)), True
+            while again:
                 order = rng.permutation(len(wanted))
                 for i in range(0, len(order), attention.BATCH):
                     pick = order[i:i + attention.BATCH]
                     trainer.step(cut.inputs[pick], wanted[pick], cut.valid[pick])
+                again = trainer.steps < LEAST_STEPS  # a task with little text reads it more than once
 
         for batch in batches:
             for text in batch.column(0):
                 words = text.as_py().lower().split()
-                seen += 1
-                for stretch in _stretches(words, share, seen):
-                    ids = b"".join(map(tokenizer.__getitem__, stretch))
-                    held.append(np.frombuffer(ids if len(stretch) == STRETCH_WORDS else ids + tokenizer.end, "<u4"))
-                    size += len(held[-1])
+                held.append(np.frombuffer(b"".join(map(tokenizer.__getitem__, words)) + tokenizer.end, "<u4"))
+                size += len(held[-1])
                 if size > SLICE_TOKENS:
                     learn()
                     held, size = [], 0
@@ -160,15 +148,15 @@ def score_texts(ids: list[np.ndarray], subwords: Subwords, weights: attention.We
     return (classes + within) / math.log(10)
 
 
-def score_documents(docs: DataFrame, held_out: Column, tokenizer_file: str, share: int = STRETCH_SHARE,
-                    rounds: int = ROUNDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, tokenizer_file: str, rounds: int = ROUNDS,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text by word counts and by the attention model.
 
-    Both learn from the documents that ``held_out`` doesn't mark.  Word counts cover all of
-    them, the attention model trains on every ``share``-th stretch of each.  Returns for
-    every row ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (seen in
-    training), ``train_tokens``, ``base_score`` and ``score``, both log10 probabilities.  Null
-    texts are empty and have the end alone; a null id is held out only if the column says so.
+    Both learn from the whole texts of all documents that ``held_out`` doesn't mark; the
+    attention model reads each text in one of its ``rounds``.  Returns for every row
+    ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (seen in training),
+    ``train_tokens``, ``base_score`` and ``score``, both log10 probabilities.  Null texts are
+    empty and have the end alone; a null id is held out only if the column says so.
 
     Frequent words are sent to all tasks, ``COMMON_WORDS`` at most; rare ones find their
     counts by a join.
@@ -181,8 +169,8 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_file: str, shar
     norm = total + ADDED * (distinct + 1)
     subwords = learn_subwords(words, tokenizer_file)
     weights = attention.new_weights(subwords.shares)
-    for _ in range(rounds):
-        weights = train_round(train, subwords, weights, share)
+    for part in range(rounds):
+        weights = train_round(train.filter(F.crc32("body") % rounds == part), subwords, weights)
     common = {bytes(w): math.log10((n + ADDED) / norm) for w, n in
               words.filter(F.col("n") >= least_common(words, COMMON_WORDS)).collect()}
     sent = docs.sparkSession.sparkContext.broadcast((common, subwords, weights))

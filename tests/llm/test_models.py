@@ -81,7 +81,7 @@ def test_scores_follow_word_counts_and_learn_from_context(spark, monkeypatch):
         at = rng.randrange(8)
         texts.append(" ".join(chain[(at + i) % 8] for i in range(rng.randint(1, 60))) + rng.choice(["", " Rare%d" % rng.randrange(99)]))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = language_model.score_documents(docs, F.col("doc_id") % 5 == 0, TOKENIZER, share=1, rounds=3).collect()
+    rows = language_model.score_documents(docs, F.col("doc_id") % 5 == 0, TOKENIZER, rounds=3).collect()
     tokens = {i: [*t.lower().split(), None] for i, t in enumerate(texts)}
     counts = Counter(w for i, t in tokens.items() if i % 5 for w in t)
     total, norm = sum(counts.values()), sum(counts.values()) + 0.1 * (len(counts) + 1)
@@ -93,6 +93,15 @@ def test_scores_follow_word_counts_and_learn_from_context(spark, monkeypatch):
     assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
 
 
+def test_long_texts_are_learned_to_their_end(spark):
+    # Made-up texts; only after many words does one tell the next.
+    chain = "red green blue house tree water stone light ".split()
+    docs = spark.createDataFrame([(0, "calm " * 80 + " ".join(chain * 150)), (1, " ".join(chain * 4))], "doc_id long, text string")
+    rows = language_model.score_documents(docs, F.col("doc_id") == 1, TOKENIZER).collect()
+    unseen, = (r for r in rows if r.held_out)
+    assert unseen.score > 0.4 * unseen.base_score
+
+
 def test_token_features_mark_repeats():
     buckets = resampling.TokenBuckets()
     first, again = resampling.features(b"Word word, other", buckets), resampling.features(b"word", buckets)
