@@ -25,7 +25,9 @@ from tariffa.llm.common import raw_text, table
 LENGTH = 50
 GRAM = 16
 SLOT_BITS = 28
-CROWDED = 500_000
+# A task puts the strings of one anchor in order together.  A document brings as many as a gram has
+# places in a string; beyond this many documents they take over 32 MiB, before any copies.
+CROWDED = (32 << 20) // ((LENGTH - GRAM + 1) * LENGTH)
 RUN_LIMIT = 256
 SLICE_BYTES = 1 << 20
 NO_ID = (1 << 63) - 1

@@ -97,3 +97,10 @@ def test_repeated_passages_go_byte_by_byte(spark):
     for options in ({}, {"crowded": 1}, {"bits": 8}):
         rows = repeated_text.remove_repeats(docs, **options).withColumn("kept", F.sha2("kept", 256)).collect()
         assert {r.doc_id: tuple(r)[1:] for r in rows} == dict(enumerate(expected))
+
+
+def test_strings_of_one_anchor_fit_in_a_task():
+    text = random.Random(5).randbytes(20_000)
+    runs = repeated_text.anchored_runs([text])[2]
+    most = (runs.stop - runs.start).max() - repeated_text.LENGTH + 1
+    assert repeated_text.CROWDED * most * repeated_text.LENGTH <= 64 << 20
