@@ -34,7 +34,10 @@ NO_ID = (1 << 63) - 1
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 SLOT_PARTS = 256
-RUNS = "bucket long, docs binary, starts binary, sizes binary, anchors binary, size long, body binary"
+RUNS = "bucket long, docs binary, rows binary, starts binary, sizes binary, anchors binary, size long, body binary"
+
+
+Span = tuple[int, int, int, int]  # document, row key, start and stop
 
 
 class Runs(NamedTuple):
@@ -97,15 +100,15 @@ def anchored_runs(texts: list[bytes], length: int = LENGTH, gram: int = GRAM) ->
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Ids and texts in portions of bounded size; a longer text comes alone."""
+    """Ids with row keys, and texts, in portions of bounded size; a longer text comes alone."""
     for batch in batches:
         ids, texts, held = [], [], 0
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for doc, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             text = text.as_py()
             if texts and held + len(text) > SLICE_BYTES:
                 yield np.array(ids, np.int64), texts
                 ids, texts, held = [], [], 0
-            ids.append(doc)
+            ids.append((doc, row))
             texts.append(text)
             held += len(text)
         if texts:
@@ -192,17 +195,18 @@ def _first_documents(keys: list[tuple[int, bytes]], docs: list[int]) -> dict[tup
     return first
 
 
-def _repeats(keys: list[tuple[int, bytes]], docs: list[int], starts: list[int],
-             length: int) -> Iterator[tuple[int, int, int]]:
-    """(document, start, stop) of what repeats an earlier document, among keyed runs of one group."""
+def _repeats(keys: list[tuple[int, bytes]], docs: list[int], rows: np.ndarray, starts: list[int],
+             length: int) -> Iterator[Span]:
+    """What repeats an earlier document, among keyed runs of one group."""
     first = _first_documents(keys, docs)
     variants = Counter(anchor for anchor, _ in first)
-    open_docs, open_starts, open_runs = [], [], []
-    for key, doc, start in zip(keys, docs, starts):
+    open_docs, open_rows, open_starts, open_runs = [], [], [], []
+    for i, (key, doc, start) in enumerate(zip(keys, docs, starts)):
         if first[key] < doc:
-            yield doc, start, start + len(key[1])
+            yield doc, int(rows[i]), start, start + len(key[1])
         elif variants[key[0]] > 1:  # equal only in part to other runs of its anchor
             open_docs.append(doc)
+            open_rows.append(rows[i])
             open_starts.append(start)
             open_runs.append(key[1])
     if not open_runs:
@@ -216,44 +220,45 @@ def _repeats(keys: list[tuple[int, bytes]], docs: list[int], starts: list[int],
     owner = np.array(open_docs, np.int64)[row]
     found = _earlier_in_suffix_order(np.ascontiguousarray(windows).view(f"S{length}").ravel(), owner)
     begin = np.array(open_starts, np.int64)[row[found]] + at[found]
-    yield from zip(owner[found].tolist(), begin.tolist(), (begin + length).tolist())
+    yield from zip(owner[found].tolist(), np.array(open_rows, np.int64)[row[found]].tolist(), begin.tolist(), (begin + length).tolist())
 
 
-def _merged(spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """Overlapping and touching spans of a document as one."""
-    doc = start = stop = None
-    for d, a, b in sorted(spans):
-        if d == doc and a <= stop:
+def _merged(spans: list[Span]) -> Iterator[Span]:
+    """Overlapping and touching spans of a row as one."""
+    owner = start = stop = None
+    for doc, row, a, b in sorted(spans):
+        if (doc, row) == owner and a <= stop:
             stop = max(stop, b)
         else:
-            if doc is not None:
-                yield doc, start, stop
-            doc, start, stop = d, a, b
-    if doc is not None:
-        yield doc, start, stop
+            if owner is not None:
+                yield *owner, start, stop
+            owner, start, stop = (doc, row), a, b
+    if owner is not None:
+        yield *owner, start, stop
 
 
-def _span_rows(spans: list[tuple[int, int, int]], groups: int) -> dict[int, bytes]:
-    """Spans packed by group of documents."""
-    flat = np.array(list(_merged(spans)), np.int64).reshape(-1, 3)
-    group = flat[:, 0] % groups
+def _span_rows(spans: list[Span], groups: int) -> dict[int, bytes]:
+    """Spans packed by group of rows."""
+    flat = np.array(list(_merged(spans)), np.int64).reshape(-1, 4)
+    group = flat[:, 1] % groups
     order = np.argsort(group, kind="stable")
     names, cuts = np.unique(group[order], return_index=True)
     return {int(g): flat[order[a:b]].tobytes() for g, a, b in zip(names, cuts, [*cuts[1:], len(flat)])}
 
 
-def _run_rows(keys, docs, starts, groups: int) -> pa.RecordBatch:
+def _run_rows(keys, docs, rows, starts, groups: int) -> pa.RecordBatch:
     """Runs packed by the group that their anchor belongs to."""
     anchors = np.array([k[0] for k in keys], np.uint64)
     group = (anchors % np.uint64(groups)).astype(np.int64)
     order = np.argsort(group, kind="stable")
     names, cuts = np.unique(group[order], return_index=True)
-    docs, starts, anchors = np.array(docs, np.int64)[order], np.array(starts, np.int64)[order], anchors[order]
+    docs, rows, anchors = np.array(docs, np.int64)[order], np.array(rows, np.int64)[order], anchors[order]
+    starts = np.array(starts, np.int32)[order]
     runs = [keys[i][1] for i in order.tolist()]
     sizes = np.array([len(r) for r in runs], np.int32)
     cuts = list(zip(cuts, [*cuts[1:], len(keys)]))
     packed = {name: pa.array([part[a:b].tobytes() for a, b in cuts], pa.binary()) for name, part in
-              (("docs", docs), ("starts", starts), ("sizes", sizes), ("anchors", anchors))}
+              (("docs", docs), ("rows", rows), ("starts", starts), ("sizes", sizes), ("anchors", anchors))}
     bodies = [b"".join(runs[a:b]) for a, b in cuts]
     return pa.record_batch({
         "bucket": pa.array(names, pa.int64()), **packed, "size": pa.array(map(len, bodies), pa.int64()),
@@ -261,7 +266,7 @@ def _run_rows(keys, docs, starts, groups: int) -> pa.RecordBatch:
 
 
 def repeated_spans(docs: DataFrame, length: int, groups: int, doc_groups: int, bits: int, crowded: int) -> DataFrame:
-    """Byte spans that repeat earlier documents: ``doc_group`` and packed (doc, start, stop)."""
+    """Byte spans that repeat earlier documents: ``doc_group`` and packed spans."""
     seen = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, length, bits, crowded))
 
     def deal(batches):
@@ -271,45 +276,50 @@ def repeated_spans(docs: DataFrame, length: int, groups: int, doc_groups: int, b
             slots = _slots(runs.anchor, bits)
             keep = _has(twice, slots)
             owners, offsets = ids[runs.row[keep]].tolist(), begins[runs.row[keep]].tolist()
-            keys, docs_, starts = [], [], []
-            for doc, offset, a, b, anchor, common in zip(
+            keys, docs_, rows, starts = [], [], [], []
+            for (doc, row), offset, a, b, anchor, common in zip(
                     owners, offsets, runs.start[keep].tolist(), runs.stop[keep].tolist(),
                     runs.anchor[keep].tolist(), np.isin(slots[keep].astype(np.int64), crowd).tolist()):
                 if not common:
                     keys.append((anchor, body[a:b]))
                     docs_.append(doc)
+                    rows.append(row)
                     starts.append(a - offset)
                     continue
                 for i in range(a, b - length + 1):  # spread by content, as one group can't hold them all
                     string = body[i:i + length]
                     keys.append((xxh64_intdigest(string), string))
                     docs_.append(doc)
+                    rows.append(row)
                     starts.append(i - offset)
             # Repeats within this portion are settled here; only first documents travel on.
             first = _first_documents(keys, docs_)
-            done = [(doc, start, start + len(key[1])) for key, doc, start in zip(keys, docs_, starts) if first[key] < doc]
+            done = [(doc, row, start, start + len(key[1]))
+                    for key, doc, row, start in zip(keys, docs_, rows, starts) if first[key] < doc]
             if done:
                 packed = _span_rows(done, doc_groups)
                 yield pa.record_batch({"bucket": pa.array(list(packed), pa.int64()), **{
-                    name: pa.nulls(len(packed), pa.binary()) for name in ("docs", "starts", "sizes", "anchors")},
+                    name: pa.nulls(len(packed), pa.binary()) for name in ("docs", "rows", "starts", "sizes", "anchors")},
                     "size": pa.nulls(len(packed), pa.int64()), "body": pa.array(list(packed.values()), pa.binary())})
-            left = [(key, doc, start) for key, doc, start in zip(keys, docs_, starts) if first[key] == doc]
+            left = [x for x in zip(keys, docs_, rows, starts) if first[x[0]] == x[1]]
             if left:
                 yield _run_rows(*zip(*left), groups)
 
     def meet(group: pa.Table) -> pa.Table:
-        keys, docs_, starts, spans = [], [], [], []
+        keys, docs_, rows, starts, spans = [], [], [], [], []
         for i in range(len(group)):
             row = {name: group.column(name)[i].as_py() for name in group.column_names}
             if row["docs"] is None:
-                spans += map(tuple, np.frombuffer(row["body"], np.int64).reshape(-1, 3).tolist())
+                spans += map(tuple, np.frombuffer(row["body"], np.int64).reshape(-1, 4).tolist())
                 continue
             docs_ += np.frombuffer(row["docs"], np.int64).tolist()
-            starts += np.frombuffer(row["starts"], np.int64).tolist()
+            rows.append(np.frombuffer(row["rows"], np.int64))
+            starts += np.frombuffer(row["starts"], np.int32).tolist()
             ends = np.cumsum(np.frombuffer(row["sizes"], np.int32), dtype=np.int64).tolist()
             body = pa.decompress(row["body"], row["size"], "zstd", asbytes=True)
             keys += zip(np.frombuffer(row["anchors"], np.uint64).tolist(), [body[a:b] for a, b in zip([0, *ends], ends)])
-        spans += _repeats(keys, docs_, starts, length)
+        if keys:
+            spans += _repeats(keys, docs_, np.concatenate(rows), starts, length)
         packed = _span_rows(spans, doc_groups)
         return pa.table({"doc_group": pa.array(list(packed), pa.int64()), "spans": pa.array(list(packed.values()), pa.binary())})
 
@@ -330,17 +340,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     doc_groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
                        raw_text(F.col(text_col)).alias("body"))
+    # Ids can be missing or repeat, so spans find their row by id and content: equal rows lose the same.
+    rows = rows.select("doc", F.xxhash64("doc", "body").alias("row"), "body")
     spans = repeated_spans(rows, length, 4 * doc_groups, doc_groups, bits, crowded)
 
     def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
-        by_doc: dict[int, list] = {}
+        by_row: dict[tuple[int, int], list[Span]] = {}
         for packed in found.column("spans").to_pylist():
-            for doc, start, stop in np.frombuffer(packed, np.int64).reshape(-1, 3).tolist():
-                by_doc.setdefault(doc, []).append((doc, start, stop))
+            for doc, row, start, stop in np.frombuffer(packed, np.int64).reshape(-1, 4).tolist():
+                by_row.setdefault((doc, row), []).append((doc, row, start, stop))
         out = []
-        for doc, text in zip(texts.column("doc").to_pylist(), texts.column("body").to_pylist()):
-            gone = list(_merged(by_doc.get(doc, [])))
-            edges = [0, *(x for _, start, stop in gone for x in (start, stop)), len(text)]
+        for doc, row, text in zip(*(texts.column(name).to_pylist() for name in ("doc", "row", "body"))):
+            gone = list(_merged(by_row.get((doc, row), [])))
+            edges = [0, *(x for *_, start, stop in gone for x in (start, stop)), len(text)]
             kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
             out.append((None if doc == NO_ID else doc, len(text), len(text) - len(kept), len(gone), kept))
         columns = zip(*out) if out else [[]] * 5
@@ -348,7 +360,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    grouped = rows.withColumn("doc_group", F.pmod("doc", F.lit(doc_groups)))
+    grouped = rows.withColumn("doc_group", F.pmod("row", F.lit(doc_groups)))
     return grouped.groupBy("doc_group").cogroup(spans.groupBy("doc_group")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

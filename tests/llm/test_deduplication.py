@@ -104,3 +104,12 @@ def test_strings_of_one_anchor_fit_in_a_task():
     runs = repeated_text.anchored_runs([text])[2]
     most = (runs.stop - runs.start).max() - repeated_text.LENGTH + 1
     assert repeated_text.CROWDED * most * repeated_text.LENGTH <= 64 << 20
+
+
+def test_rows_without_an_id_or_with_the_same_lose_only_their_own_repeats(spark):
+    rng = random.Random(6)
+    passage, *own = ("".join(rng.choices("abcdefghij", k=n)) for n in (60, 200, 200, 200, 200))
+    rows = [(1, passage), (None, passage + own[0]), (None, own[1]), (5, passage + own[2]), (5, own[3])]
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, passage), (None, own[0]), (None, own[1]), (5, own[2]), (5, own[3])]
+    assert {(r.doc_id, bytes(r.kept).decode()) for r in found} == set(expected) and len(found) == len(rows)
