@@ -111,23 +111,24 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Find secrets in whole texts and tell live-looking ones from examples.
 
     ``owner`` defaults to the column ``source`` and ``repository`` to its texts in one
-    ``lang``.  Returns one row per document (rows repeating id and findings are merged):
-    counts per base kind, ``base_sha256`` over the base spans, and ``findings``, an array
+    ``lang``.  Returns one row for every row given, whatever its id: counts per base kind,
+    ``base_sha256`` over the base spans, and ``findings``, an array
     of (start, kind_order, end, kind, value_hash, owners, repositories, live).  Mixed runs are
     findings only where they look live: held by ``max_live_owners`` owners at most.  Null
     and empty texts have none; a null owner counts as one owner.
     """
     owner = F.col("source") if owner is None else owner
     repository = F.col("lang") if repository is None else repository
-    found = stored(candidates(docs, id_col, text_col, owner, repository), "secret-candidates")
-    keys = ["doc_id", *[f"n_{k.name}" for k in BASE_KINDS], "base_sha256"]
+    found = stored(candidates(docs, id_col, text_col, owner, repository).withColumn(
+        "row", F.monotonically_increasing_id()), "secret-candidates")
+    keys = ["row", "doc_id", *[f"n_{k.name}" for k in BASE_KINDS], "base_sha256"]
     spans = found.filter(F.size("found") > 0).select(*keys, F.inline("found"))
     judged = spans.join(ownership(found), "value_hash").withColumn("live", F.col("owners") <= max_live_owners)
     kept = F.when((F.col("kind") != MIXED.name) | F.col("live"), F.struct(
         "start", "kind_order", "end", "kind", "value_hash", "owners", "repositories", "live"))
     with_findings = judged.groupBy(*keys).agg(F.array_sort(F.collect_set(kept)).alias("findings"))
-    without = found.filter(F.size("found") == 0).select(*keys).distinct()
-    return with_findings.unionByName(without, allowMissingColumns=True).withColumn(
+    without = found.filter(F.size("found") == 0).select(*keys)
+    return with_findings.unionByName(without, allowMissingColumns=True).drop("row").withColumn(
         "findings", F.coalesce("findings", F.array().cast(with_findings.schema["findings"].dataType)))
 
 

@@ -19,13 +19,13 @@ def _passages(docs):
     return docs.sparkSession.createDataFrame([(1, "one two three four five"), (2, None), (3, "")], "item_id long, text string")
 
 
-# Operators, and whether rows that repeat id and text are merged in their result.
+# Operators, and how many rows their result has.
 OPERATORS = {
     "exact": (exact_dedup.exact_duplicates, 13),
     "near": (simhash.near_duplicates, 13),
     "packing": (lambda d: packing.pack_documents(d, TOKENIZER).filter("start = 0"), 13),
     "repeats": (repeated_text.remove_repeats, 13),
-    "secrets": (secrets.scan_secrets, 12),
+    "secrets": (secrets.scan_secrets, 13),
     "shards": (lambda d: curve_shards.shard_documents(d, [F.col("n_chars"), curve_shards.text_rank(F.col("lang"))]), 13),
     "resampling": (lambda d: resampling.resample(d, _labels(d))[0], 13),
     "scores": (lambda d: language_model.score_documents(d, F.col("doc_id") % 5 == 0, TOKENIZER, rounds=1), 13),
