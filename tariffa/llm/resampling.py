@@ -1,6 +1,6 @@
 """Choosing good documents by importance resampling.
 
-Two generative models over hashed n-grams, one of target text and one of all raw text,
+Two generative models over hashed single tokens, one of target text and one of all raw text,
 give every document an importance weight: the log ratio of its probabilities.  Gumbel
 noise on the weights and a top-k draw documents without replacement in proportion to them.
 """
@@ -134,7 +134,7 @@ def resample(docs: DataFrame, labels: DataFrame, temperature: float = TEMPERATUR
 
     ``labels`` has ``doc_id`` and a boolean ``good``.  At most ``MAX_LABELLED`` labelled
     documents, picked by hash, are used: four fifths of them to learn what target text
-    looks like, the rest to estimate k, the number of good documents.  N-gram counts of raw
+    looks like, the rest to estimate k, the number of good documents.  Token counts of raw
     text cover everything.  ``temperature`` scales the noise: near zero the best k stay,
     at one documents are drawn in proportion to their weights.
 
