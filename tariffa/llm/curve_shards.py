@@ -48,10 +48,11 @@ def hilbert_index(cells: np.ndarray, levels: int) -> np.ndarray:
     return index
 
 
-def text_rank(text: Column) -> Column:
-    """A number that orders texts by their first seven bytes."""
-    head = F.substring(F.concat(F.coalesce(text, F.lit("")).cast("binary"), F.lit(b"\0" * 7)), 1, 7)
-    return F.conv(F.hex(head), 16, 10).cast("long")
+def rank_texts(rows: DataFrame, name: str) -> DataFrame:
+    """Replace the texts of a column by numbers in the same order; nulls stay."""
+    texts = rows.select(name).dropna().distinct().repartitionByRange(name).sortWithinPartitions(name)
+    ranks = stored(texts.withColumn("_rank", F.monotonically_increasing_id()), "text-ranks")
+    return rows.join(ranks, name, "left").withColumn(name, F.col("_rank").cast("double")).drop("_rank")
 
 
 def curve_order(rows: DataFrame, dimensions: Sequence[str], levels: int = LEVELS) -> DataFrame:
@@ -94,7 +95,7 @@ def shard_documents(docs: DataFrame, dimensions: Sequence[Column], shards: int =
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Deal documents into ``shards`` files by their place in the space of ``dimensions``.
 
-    ``dimensions`` are numeric columns (see :func:`text_rank` for texts).  Returns for every
+    ``dimensions`` are columns of numbers or texts.  Returns for every
     row ``doc_id``, ``size`` (UTF-8 bytes plus one), ``text_crc32``, ``curve``, ``shard`` and
     ``slot``.  Documents of one cell go by id; a null text is an empty one.
     """
@@ -103,7 +104,9 @@ def shard_documents(docs: DataFrame, dimensions: Sequence[Column], shards: int =
     rows = stored(docs.select(
         F.col(id_col).alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        *[d.cast("double").alias(n) for d, n in zip(dimensions, names)]), "document-dimensions")
+        *[d.alias(n) for d, n in zip(dimensions, names)]), "document-dimensions")
+    for name, kind in rows.select(names).dtypes:
+        rows = rank_texts(rows, name) if kind == "string" else rows.withColumn(name, F.col(name).cast("double"))
     ordered = curve_order(rows, names, levels).drop(*names)
     return equal_runs(ordered, ("curve", "doc_id", "text_crc32", "size"), shards)
 
@@ -122,6 +125,6 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight shards of the stored documents, clustered by source, language and size."""
     docs = table(spark, data_dir, "documents")
     size = F.octet_length(F.coalesce("text", F.lit("")))
-    sharded = shard_documents(docs, [text_rank(F.col("source")), text_rank(F.col("lang")), size])
+    sharded = shard_documents(docs, [F.col("source"), F.col("lang"), size])
     return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                           F.lit(None).cast("int").alias("grown_shard"), "curve")

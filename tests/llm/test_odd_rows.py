@@ -26,7 +26,7 @@ OPERATORS = {
     "packing": (lambda d: packing.pack_documents(d, TOKENIZER).filter("start = 0"), 13),
     "repeats": (repeated_text.remove_repeats, 13),
     "secrets": (secrets.scan_secrets, 13),
-    "shards": (lambda d: curve_shards.shard_documents(d, [F.col("n_chars"), curve_shards.text_rank(F.col("lang"))]), 13),
+    "shards": (lambda d: curve_shards.shard_documents(d, [F.col("n_chars"), F.col("lang")]), 13),
     "resampling": (lambda d: resampling.resample(d, _labels(d))[0], 13),
     "scores": (lambda d: language_model.score_documents(d, F.col("doc_id") % 5 == 0, TOKENIZER, rounds=1), 13),
     "benchmark": (lambda d: decontamination.contaminated_passages(d, _passages(d)), 4),

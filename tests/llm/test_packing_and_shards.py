@@ -62,3 +62,9 @@ def test_written_shards_hold_all_documents(spark):
     stored = spark.read.parquet(path)
     assert stored.groupBy("shard").count().count() == 4
     assert sorted(map(tuple, stored.select(docs.columns).collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_sources_that_begin_alike_get_shards_of_their_own(spark):
+    docs = spark.createDataFrame([(i, "text", f"https://example.org/{i % 8}") for i in range(80)], "doc_id long, text string, source string")
+    rows = curve_shards.shard_documents(docs, [F.col("source")]).collect()
+    assert len(rows) == 80 and len({(r.shard, r.doc_id % 8) for r in rows}) == 8
