@@ -38,11 +38,6 @@ from ..sources.uploads import (
 REPORT_COLUMNS = ("upload_id", "file_name", "rows_read", "rows_inserted", "rows_skipped", "status")
 LOAD_ORDER = ("received_at", "upload_id", "record_no")
 
-# Fact columns whose NULL rejects a file.
-FACT_FILE_REQUIRED = (
-    "declaration_no", "date_key", "importer_key", "exporter_key", "commodity_key",
-    "route_key", "customs_post_key", "declared_value", "weight_kg", "is_flagged",
-)
 FACT_REF_DIMS = {
     "importer_key": "dim_importer",
     "exporter_key": "dim_exporter",
@@ -119,9 +114,7 @@ def typed_records(uploads: DataFrame, table: Table, now: dt.datetime | None = No
     """
     recs = upload_records(files if files is not None else upload_files(uploads, table.name))
     typed = typed_columns(table, _now_col(now))
-    required = FACT_FILE_REQUIRED if table is FACT else tuple(
-        c.name for c in table.columns if c.required and not c.generated and c.default != "now"
-    )
+    required = [c.name for c in table.columns if c.required and not c.generated and c.default != "now"]
     null_bad = reduce(lambda a, b: a | b, [typed[c].isNull() for c in required])
     bad = null_bad | unparsable(table) | too_long(table)
     if table is FACT:

@@ -49,6 +49,14 @@ RANGE_CHECKS = (
 
 CATEGORIES = ("completeness", "uniqueness", "referential", "range")
 
+# What each category reads of the fact.
+FACT_COLUMNS = {
+    "completeness": dict(COMPLETENESS)["fact_declarations"],
+    "uniqueness": tuple(col for table, col in UNIQUENESS if table == "fact_declarations"),
+    "referential": tuple(col for col, _, _ in FACT_REFERENCES),
+    "range": ("risk_score", "declared_value", "weight_kg", "risk_level"),
+}
+
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), list(frames))
@@ -272,6 +280,16 @@ UNIQUE_TESTS = (
     ("dim_commodity_enriched", "hs_code"),
 )
 
+POSITIVE_COLUMNS = ("declaration_id", "declaration_no", "declared_value", "weight_kg", "duty_amount")
+RISK_COLUMNS = ("declaration_id", "declaration_no", "risk_score", "risk_level")
+RELATIONSHIP_COLUMNS = ("date_key", "importer_key")
+
+
+def tested_columns(model: str) -> tuple[str, ...]:
+    """The columns of a model that its null and uniqueness tests read."""
+    unique = [col for tested, col in UNIQUE_TESTS if tested == model]
+    return tuple(dict.fromkeys([*dict(NOT_NULL_TESTS)[model], *unique]))
+
 
 def _test_rows(rows: DataFrame) -> DataFrame:
     return rows.select(
@@ -347,16 +365,14 @@ def mart_accepted_values_test(stg: DataFrame) -> DataFrame:
 def assert_positive_values(stg: DataFrame) -> DataFrame:
     """Rows with a negative declared value, weight or duty; zero passes."""
     cond = (F.col("declared_value") < 0) | (F.col("weight_kg") < 0) | (F.col("duty_amount") < 0)
-    return stg.filter(cond).select(
-        "declaration_id", "declaration_no", "declared_value", "weight_kg", "duty_amount"
-    )
+    return stg.filter(cond).select(*POSITIVE_COLUMNS)
 
 
 def assert_valid_risk_scores(stg: DataFrame) -> DataFrame:
     """Rows with a score outside 0-100 or a non-NULL unknown risk level."""
     risk, level = F.col("risk_score"), F.col("risk_level")
     cond = (risk < 0) | (risk > 100) | (level.isNotNull() & ~level.isin(list(RISK_LEVELS)))
-    return stg.filter(cond).select("declaration_id", "declaration_no", "risk_score", "risk_level")
+    return stg.filter(cond).select(*RISK_COLUMNS)
 
 
 def mart_test_suite(models: dict[str, DataFrame], calendar: DataFrame, importers: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def _dtype(name: str) -> str:
     return FACT.column(name).dtype
 
 
-# Raw columns that the staged value of another column depends on.
-STAGING_INPUTS = ("declared_value",)
+# Other raw columns that a column's staged value depends on.
+STAGING_INPUTS = {"statistical_value": ("declared_value",)}
 
 
 def staged_expressions() -> dict[str, Column]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import storage
 from ..operators import analytics, marts, quality, staging, summaries
 from ..session import configure, run_dir
 from . import reports
@@ -22,7 +23,7 @@ SUMMARY_FACT_COLUMNS = (
     "risk_level", "is_flagged",
 )
 MART_FACT_COLUMNS = (*SUMMARY_FACT_COLUMNS, "statistical_value")
-MODEL_COLUMNS = ("declaration_id", "declaration_no", *MART_FACT_COLUMNS)
+MODEL_COLUMNS = tuple(dict.fromkeys([*quality.tested_columns("stg_declarations"), *MART_FACT_COLUMNS]))
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -190,45 +191,51 @@ def commodity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- quality checks ----------------------------------------------------------
 
+def _checked_tables(wh: Warehouse, categories) -> dict[str, DataFrame]:
+    """The star with the fact narrowed to what the check categories read."""
+    return wh.tables([c for name in categories for c in quality.FACT_COLUMNS.get(name, ())])
+
+
 def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_completeness(_wh(spark, data_dir).tables())
+    return quality.dq_completeness(_checked_tables(_wh(spark, data_dir), ["completeness"]))
 
 
 def dq_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_uniqueness(_wh(spark, data_dir).tables())
+    return quality.dq_uniqueness(_checked_tables(_wh(spark, data_dir), ["uniqueness"]))
 
 
 def dq_referential(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_referential(_wh(spark, data_dir).tables())
+    return quality.dq_referential(_checked_tables(_wh(spark, data_dir), ["referential"]))
 
 
 def dq_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_range(_wh(spark, data_dir).fact())
+    return quality.dq_range(_wh(spark, data_dir).fact(quality.FACT_COLUMNS["range"]))
 
 
 def dq_report(spark: SparkSession, data_dir: str, categories=None, verbose: bool = False) -> DataFrame:
     """Run the chosen check categories, print the outcome and return every check row."""
-    rows = quality.dq_report(_wh(spark, data_dir).tables(), categories)
+    rows = quality.dq_report(_checked_tables(_wh(spark, data_dir), categories or quality.CATEGORIES), categories)
     found = rows.collect()
     quality.print_check_report(found, verbose)
     return spark.createDataFrame(found, rows.schema)
 
 
 def duplicate_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.duplicate_business_keys(_wh(spark, data_dir).tables())
+    return quality.duplicate_business_keys(_checked_tables(_wh(spark, data_dir), ["uniqueness"]))
 
 
 def orphan_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.orphan_declarations(_wh(spark, data_dir).tables())
+    return quality.orphan_declarations(_checked_tables(_wh(spark, data_dir), ["referential"]))
 
 
-def _models(wh: Warehouse) -> dict[str, DataFrame]:
-    stg = wh.staged(MODEL_COLUMNS)
+def _models(wh: Warehouse, keep=lambda name, df: df) -> dict[str, DataFrame]:
+    """The tested models; ``keep`` may store each one before others are built from it."""
+    stg = keep("stg_declarations", wh.staged(MODEL_COLUMNS))
     return {
         "stg_declarations": stg,
-        "fct_daily_trade": marts.fct_daily_trade(stg, wh.calendar),
-        "fct_risk_summary": marts.fct_risk_summary(stg, wh.importers),
-        "dim_commodity_enriched": marts.dim_commodity_enriched(wh.commodities, stg),
+        "fct_daily_trade": keep("fct_daily_trade", marts.fct_daily_trade(stg, wh.calendar)),
+        "fct_risk_summary": keep("fct_risk_summary", marts.fct_risk_summary(stg, wh.importers)),
+        "dim_commodity_enriched": keep("dim_commodity_enriched", marts.dim_commodity_enriched(wh.commodities, stg)),
     }
 
 
@@ -242,24 +249,30 @@ def mart_unique_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_relationship_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return quality.mart_relationship_tests(wh.staged(MODEL_COLUMNS), wh.calendar, wh.importers)
+    return quality.mart_relationship_tests(wh.staged(quality.RELATIONSHIP_COLUMNS), wh.calendar, wh.importers)
 
 
 def mart_accepted_values_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.mart_accepted_values_test(_wh(spark, data_dir).staged(MODEL_COLUMNS))
+    return quality.mart_accepted_values_test(_wh(spark, data_dir).staged(["risk_level"]))
 
 
 def assert_positive_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.assert_positive_values(_wh(spark, data_dir).staged(MODEL_COLUMNS))
+    return quality.assert_positive_values(_wh(spark, data_dir).staged(quality.POSITIVE_COLUMNS))
 
 
 def assert_valid_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.assert_valid_risk_scores(_wh(spark, data_dir).staged(MODEL_COLUMNS))
+    return quality.assert_valid_risk_scores(_wh(spark, data_dir).staged(quality.RISK_COLUMNS))
 
 
 def mart_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the staged fact and the marts once, run every declared test on what was written."""
     wh = _wh(spark, data_dir)
-    rows = quality.mart_test_suite(_models(wh), wh.calendar, wh.importers)
+    folder = run_dir(spark, "tested-models")
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(storage.write_new(df, f"{folder}/{name}"))
+
+    rows = quality.mart_test_suite(_models(wh, keep), wh.calendar, wh.importers)
     collected = rows.collect()
     failed = [r["test_name"] for r in collected if not r["passed"]]
     print(f"tests={len(collected)} passed={len(collected) - len(failed)} failed={len(failed)}")

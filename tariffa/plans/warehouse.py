@@ -61,7 +61,8 @@ class Warehouse:
         """
         if not columns:
             return stg_declarations(self.fact(where=where))
-        source = dict.fromkeys(["declaration_id", *STAGING_INPUTS, *columns])
+        inputs = [c for name in columns for c in STAGING_INPUTS.get(name, ())]
+        source = dict.fromkeys(["declaration_id", *inputs, *columns])
         return stg_declarations(self.fact(list(source), where)).select(*columns)
 
     def table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:

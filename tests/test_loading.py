@@ -1,7 +1,7 @@
 """Upload parsing and the load rules, checked against file-by-file loaders written in Python."""
 
 import datetime as dt
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -124,6 +124,54 @@ def _sequential_fact_load(typed, stored_numbers, max_id):
     return report, inserted
 
 
+def _fits(text, precision, scale):
+    try:
+        value = Decimal(text.strip()).quantize(Decimal(1).scaleb(-scale), ROUND_HALF_UP)
+    except InvalidOperation:
+        return False
+    return abs(value) < Decimal(10) ** (precision - scale)
+
+
+def _breaks_fact_rule(record):
+    """Judge one record (column name to text) by the file rules, without the library."""
+    whole = dict.fromkeys(["date_key"], 9) | dict.fromkeys(
+        ["importer_key", "exporter_key", "commodity_key", "route_key", "customs_post_key"], 18)
+    numbers = {c: (n, 0) for c, n in whole.items()} | {
+        "declared_value": (15, 2), "statistical_value": (15, 2), "weight_kg": (12, 3), "quantity": (12, 3),
+        "duty_amount": (12, 2), "tax_amount": (12, 2), "risk_score": (5, 2)}
+    texts = {"declaration_no": 30, "risk_level": 10, "inspection_result": 20, "declaration_type": 10, "currency_code": 3}
+    optional = {"statistical_value", "quantity", "inspection_result"}
+    with_default = {"duty_amount", "tax_amount", "risk_score", "risk_level", "is_flagged", "declaration_type", "currency_code"}
+    for col in [*numbers, *texts, "is_flagged"]:
+        text = record.get(col)
+        if text is None and col in optional | with_default:
+            continue
+        if not text:
+            if col not in optional:
+                return True
+        elif col in numbers and not _fits(text, *numbers[col]):
+            return True
+        elif col in texts and len(text.rstrip(" ")) > texts[col]:
+            return True
+        elif col == "is_flagged" and text.strip().lower() not in {"true", "t", "yes", "y", "on", "1", "false", "f", "no", "n", "off", "0"}:
+            return True
+    return record.get("risk_level", "LOW") not in {"LOW", "MEDIUM", "HIGH", "CRITICAL"}
+
+
+def test_blank_required_fields_reject_a_fact_file(spark, scratch):
+    full = {"declaration_no": "N", "date_key": "20230105", "importer_key": "1", "exporter_key": "1", "commodity_key": "1",
+            "route_key": "1", "customs_post_key": "1", "declared_value": "1", "weight_kg": "1", "duty_amount": "1",
+            "tax_amount": "1", "risk_score": "1", "risk_level": "LOW", "is_flagged": "no", "declaration_type": "IMPORT",
+            "currency_code": "USD", "statistical_value": "", "quantity": "", "inspection_result": ""}
+    required = [c for c, v in full.items() if v]
+    files = [("fact_declarations", ",".join(full) + "\n" + ",".join(
+        "" if c == blank else f"N{i}" if c == "declaration_no" else v for c, v in full.items()) + "\n")
+        for i, blank in enumerate([*required, None])]
+    stored = spark.createDataFrame([], "declaration_id bigint, declaration_no string")
+    report, _ = loading.load_fact(uploads(spark, files), stored, dims(spark), NOW)
+    assert [r.status for r in report.collect()] == ["REJECTED"] * len(required) + ["LOADED"]
+
+
 def test_fact_load_matches_file_by_file(spark, data_root):
     for level in ("sf0.01", "odd"):
         d = f"{data_root}/{level}"
@@ -132,12 +180,15 @@ def test_fact_load_matches_file_by_file(spark, data_root):
         stored = spark.read.parquet(f"{d}/declarations.parquet").select("declaration_id", "declaration_no")
         recs = loading.typed_records(up, FACT, NOW)
         flagged = loading.reference_flags(recs, wh_dims).select(
-            "upload_id", "received_at", "record_no", "declaration_no", "row_bad", "ref_bad"
+            "upload_id", "received_at", "record_no", "declaration_no", "ref_bad"
         ).collect()
+        parsed = {r.upload_id: split_csv(r.content) for r in up.collect()}
         files = {r.upload_id: {"received_at": r.received_at, "rows": []}
                  for r in up.filter(F.col("target_table") == "fact_declarations").collect()}
         for r in flagged:
-            files[r.upload_id]["rows"].append(r.asDict())
+            file = parsed[r.upload_id]
+            record = dict(zip(file["header"], file["records"][r.record_no - 1]))
+            files[r.upload_id]["rows"].append(r.asDict() | {"row_bad": _breaks_fact_rule(record)})
         numbers = {r[0] for r in stored.select("declaration_no").dropna().collect()}
         max_id = stored.agg(F.max("declaration_id")).first()[0]
         expected_report, expected_rows = _sequential_fact_load(files, numbers, max_id)

@@ -1,6 +1,7 @@
 """Reports, estimates, the outcome model and plan shapes."""
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -93,6 +94,19 @@ def test_plans_stay_in_the_jvm(spark, sf):
         assert "GreaterThanOrEqual(date_key,20220101)" in plan, name
 
 
+def test_checks_read_only_the_columns_they_need(spark, sf):
+    needed = {
+        "dq_range": {"declaration_id", "risk_score", "declared_value", "weight_kg", "risk_level"},
+        "dq_uniqueness": {"declaration_id", "declaration_no"},
+        "assert_positive_values": {"declaration_id", "declaration_no", "declared_value", "weight_kg", "duty_amount"},
+        "mart_accepted_values_test": {"declaration_id", "risk_level"},
+    }
+    for name, columns in needed.items():
+        plan = getattr(jobs, name)(spark, sf)._jdf.queryExecution().executedPlan().toString()
+        read = next(s for s in re.findall(r"FileScan parquet \[([^]]*)\]", plan) if "declaration_id" in s)
+        assert {c.split("#")[0] for c in read.split(",")} == columns, name
+
+
 def test_refresh_keeps_previous_snapshot_on_repeated_grain(spark, sf, scratch):
     daily = jobs.daily_trade_summary(spark, sf)
     root = f"{scratch}/daily"
