@@ -180,6 +180,30 @@ def first_in_load_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return winners.unionByName(rows.filter(has_null))
 
 
+def first_by_every_key(rows: DataFrame, keys: Sequence[Sequence[str]], checkpoint=materialize) -> DataFrame:
+    """Rows a walk in load order accepts when each of several keys must be unique by itself.
+
+    A row is skipped when any of its keys equals that of an accepted row, and a skipped row
+    blocks nothing, so the first row of one key may still lose by another.  Each pass accepts
+    the rows that come first by all their keys and takes out what collides with them; the
+    rows that are left may then be first.  There are as many passes as rows in the longest such
+    chain.  Keys must not be NULL.
+    """
+    order = F.struct(*[F.col(c) for c in LOAD_ORDER])
+    rest, accepted = checkpoint(rows), rows.limit(0)
+    while not rest.isEmpty():
+        first = rest
+        for key in keys:
+            earliest = rest.groupBy(*key).agg(F.min(order).alias("first"))
+            first = first.join(earliest, list(key)).filter(order == F.col("first")).drop("first")
+        first = checkpoint(first)
+        accepted = accepted.unionByName(first)
+        for key in keys:
+            rest = rest.join(first.select(*key), list(key), "left_anti")
+        rest = checkpoint(rest)
+    return accepted
+
+
 def drop_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose natural key is not already stored (NULL keys never match)."""
     probe = rows.select(*keys).dropna().distinct()
@@ -227,10 +251,18 @@ def load_dimension(
     recs = typed_records(uploads, table, now, parsed)
     rejected = recs.filter("row_bad").select("upload_id").distinct()
     good = recs.join(rejected, "upload_id", "left_anti").drop("row_bad")
-    keys = list(table.natural_key)
-    fresh = first_in_load_order(drop_stored(good, stored, keys), keys)
-    base = base_key if base_key is not None else max_key(stored, table.key)
-    keyed = assign_keys(fresh, table.key, base)
+    fresh = good
+    for key in table.unique_keys:
+        fresh = drop_stored(fresh, stored, key)
+    if table.other_keys:
+        fresh = first_by_every_key(fresh, table.unique_keys)
+    else:
+        fresh = first_in_load_order(fresh, table.natural_key)
+    if table.column(table.key).generated:
+        base = base_key if base_key is not None else max_key(stored, table.key)
+        keyed = assign_keys(fresh, table.key, base)
+    else:
+        keyed = fresh
     if checkpoint:
         keyed = checkpoint(keyed)
     counts = keyed.groupBy("upload_id").agg(F.count(F.lit(1)).alias("inserted"))

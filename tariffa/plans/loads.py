@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import storage
 from ..operators import loading
 from ..operators.loading import materialize
-from ..schemas import COMMODITY, CUSTOMS_POST, EXPORTER, FACT, IMPORTER, ROUTE, TABLES, Table
+from ..schemas import CALENDAR, COMMODITY, CUSTOMS_POST, EXPORTER, FACT, IMPORTER, ROUTE, TABLES, Table
 from ..session import configure, run_dir
 from ..sources.uploads import upload_files
 from .warehouse import Warehouse
@@ -45,7 +45,14 @@ def _changed_warehouse(spark: SparkSession, data_dir: str, changes_dir: str | No
 
 
 def _stored(wh: Warehouse, table: Table) -> DataFrame:
-    return wh.table(table.stored_name)
+    return wh.calendar if table is CALENDAR else wh.table(table.stored_name)
+
+
+def _uploads(wh: Warehouse, table: Table) -> DataFrame:
+    """Received files; those for the calendar come in a table of their own, without a target."""
+    if table is CALENDAR and "csv_uploads" not in wh.overrides:
+        return wh.table("calendar_uploads").withColumn("target_table", F.lit(table.name))
+    return wh.table("csv_uploads")
 
 
 # --- dimension loads ---------------------------------------------------------
@@ -56,7 +63,7 @@ def load_dimension_uploads(
     """Load every upload for one dimension; returns the report and the keyed new rows."""
     wh = _changed_warehouse(spark, data_dir, changes_dir, f"{table.stored_name}-load")
     report, keyed = loading.load_dimension(
-        wh.table("csv_uploads"), _stored(wh, table), table, load_time(now), checkpoint=materialize
+        _uploads(wh, table), _stored(wh, table), table, load_time(now), checkpoint=materialize
     )
     storage.write_change(spark, wh.changes_dir, {table.stored_name: loading.dimension_rows(keyed, table)})
     return report, keyed
@@ -82,6 +89,18 @@ def load_customs_post_uploads(spark: SparkSession, data_dir: str, changes_dir: s
     return load_dimension_uploads(spark, data_dir, CUSTOMS_POST, changes_dir=changes_dir)[0]
 
 
+def load_date_uploads(spark: SparkSession, data_dir: str, changes_dir: str | None = None) -> DataFrame:
+    """Add the days of received calendar files; a day is new if neither its key nor its date is stored."""
+    return load_dimension_uploads(spark, data_dir, CALENDAR, changes_dir=changes_dir)[0]
+
+
+def extended_calendar(spark: SparkSession, data_dir: str, changes_dir: str | None = None) -> DataFrame:
+    """Load all received calendar files and return the calendar as later jobs read it."""
+    root = changes_dir or run_dir(spark, "calendar-load")
+    load_date_uploads(spark, data_dir, root)
+    return Warehouse(spark, data_dir, changes_dir=root).calendar.orderBy("full_date", "date_key")
+
+
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys given to the importer rows the importer load inserts, in load order."""
     _, keyed = load_dimension_uploads(spark, data_dir, IMPORTER)
@@ -176,7 +195,7 @@ def truncate_reload(
     """
     wh = _changed_warehouse(spark, data_dir, changes_dir, "reload")
     uploads = wh.table("csv_uploads")
-    dim_names = [t for t in TABLES if t != FACT.name]
+    dim_names = [t for t in TABLES if t not in (FACT.name, CALENDAR.name)]
     if upload_id is None:
         first = (
             uploads.filter(F.col("target_table").isin(dim_names))

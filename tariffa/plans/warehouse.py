@@ -104,7 +104,9 @@ class Warehouse:
 
     @property
     def calendar(self) -> DataFrame:
-        return build_calendar(self.spark, self.calendar_start, self.calendar_end)
+        """The generated days and those that calendar loads have added."""
+        days = build_calendar(self.spark, self.calendar_start, self.calendar_end)
+        return storage.with_changes(self.spark, self.changes_dir, "calendar", days) if self.changes_dir else days
 
     def tables(self, fact_columns: Sequence[str] | None = None) -> dict[str, DataFrame]:
         """All seven star tables under their warehouse names."""

@@ -33,6 +33,11 @@ class Table:
     columns: tuple[Column, ...]
     key: str
     natural_key: tuple[str, ...] = field(default=())
+    other_keys: tuple[tuple[str, ...], ...] = ()  # further keys, each unique by itself
+
+    @property
+    def unique_keys(self) -> tuple[tuple[str, ...], ...]:
+        return (self.natural_key, *self.other_keys)
 
     @property
     def column_names(self) -> list[str]:
@@ -186,8 +191,32 @@ CUSTOMS_POST = Table(
     natural_key=("post_code",),
 )
 
+CALENDAR = Table(
+    "dim_date",
+    "calendar",
+    (
+        Column("date_key", "int", required=True),
+        Column("full_date", "date", required=True),
+        Column("year", "smallint", required=True),
+        Column("quarter", "smallint", required=True),
+        Column("month", "smallint", required=True),
+        Column("month_name", "string", 9, required=True),
+        Column("week", "smallint", required=True),
+        Column("day_of_month", "smallint", required=True),
+        Column("day_of_week", "smallint", required=True),
+        Column("day_name", "string", 9, required=True),
+        Column("is_weekend", "boolean", required=True, default=False),
+        Column("is_holiday", "boolean", required=True, default=False),
+        Column("fiscal_year", "smallint", required=True),
+        Column("fiscal_quarter", "smallint", required=True),
+    ),
+    key="date_key",
+    natural_key=("date_key",),
+    other_keys=(("full_date",),),
+)
+
 TABLES: dict[str, Table] = {
-    t.name: t for t in (FACT, IMPORTER, EXPORTER, COMMODITY, ROUTE, CUSTOMS_POST)
+    t.name: t for t in (FACT, IMPORTER, EXPORTER, COMMODITY, ROUTE, CUSTOMS_POST, CALENDAR)
 }
 DIMENSIONS = (IMPORTER, EXPORTER, COMMODITY, ROUTE, CUSTOMS_POST)
 STORED_NAME = {t.name: t.stored_name for t in TABLES.values()}

@@ -386,3 +386,80 @@ def test_repeated_fact_load_adds_nothing(spark, sf):
     report, again = loading.load_fact(up, after, dimension_tables(wh), NOW)
     assert again.count() == 0
     assert all(r.rows_inserted == 0 for r in report.collect())
+
+
+def _calendar_walk(files, stored):
+    """Load calendar files one by one in Python; ``files`` are ``(order, id, text)``."""
+    whole = ["date_key", "year", "quarter", "month", "week", "day_of_month", "day_of_week", "fiscal_year", "fiscal_quarter"]
+    words = {"true", "t", "yes", "y", "on", "1", "false", "f", "no", "n", "off", "0"}
+    keys, dates, report, days = {k for k, _ in stored}, {d for _, d in stored}, {}, []
+
+    def broken(row):
+        if any(not row.get(c) for c in [*whole, "full_date", "month_name", "day_name"]):
+            return True
+        if any(not _fits(row[c], 9 if c == "date_key" else 4, 0) for c in whole):
+            return True
+        if any(not row.get(c, "f") or row.get(c, "f").strip().lower() not in words for c in ("is_weekend", "is_holiday")):
+            return True
+        try:
+            dt.date.fromisoformat(row["full_date"].strip())
+        except ValueError:
+            return True
+        return any(len(row[c].rstrip(" ")) > 9 for c in ("month_name", "day_name"))
+
+    for _, uid, text in sorted(files):
+        parsed = split_csv(text)
+        rows = [dict(zip(parsed["header"], r)) for r in parsed["records"]]
+        if not rows or any(map(broken, rows)):
+            report[uid] = (len(rows), 0, 0, "REJECTED" if rows else "EMPTY")
+            continue
+        before = len(days)
+        for row in rows:
+            key, date = int(row["date_key"]), dt.date.fromisoformat(row["full_date"].strip())
+            if key not in keys and date not in dates:
+                keys.add(key)
+                dates.add(date)
+                days.append((key, date))
+        new = len(days) - before
+        report[uid] = (len(rows), new, len(rows) - new, "LOADED")
+    return report, days
+
+
+def _loaded_calendar(spark, up, stored):
+    from tariffa.schemas import CALENDAR
+
+    report, days = loading.load_dimension(up.withColumn("target_table", F.lit("dim_date")), stored, CALENDAR, NOW)
+    return {r.upload_id: tuple(r)[2:] for r in report.collect()}, days
+
+
+def test_calendar_load_matches_a_walk_over_received_files(spark, data_root):
+    from tariffa.sources.calendar import build_calendar
+
+    for level in ("sf0.01", "odd"):
+        up = spark.read.parquet(f"{data_root}/{level}/calendar_uploads.parquet")
+        stored = build_calendar(spark)
+        files = [((r.received_at, r.upload_id), r.upload_id, r.content) for r in up.collect()]
+        expected, days = _calendar_walk(files, [tuple(r) for r in stored.select("date_key", "full_date").collect()])
+        report, loaded = _loaded_calendar(spark, up, stored)
+        assert report == expected and days
+        assert sorted(map(tuple, loaded.select("date_key", "full_date").collect())) == sorted(days)
+
+
+def test_a_skipped_day_blocks_no_later_one(spark):
+    """Made-up days, each sharing its key with one neighbour and its date with the other."""
+    columns = ("date_key,full_date,year,quarter,month,month_name,week,day_of_month,day_of_week,day_name,fiscal_year,fiscal_quarter\n")
+    pairs = [(1, 1), (1, 2), (3, 2), (3, 4), (5, 4), (5, 5), (6, 5)]
+    texts = [columns + f"{20300100 + k},2030-01-{d:02d},2030,1,1,January,1,1,1,Monday,2030,1\n" for k, d in pairs]
+    up = uploads(spark, [("dim_date", t) for t in texts])
+    stored = spark.createDataFrame([(20300106, dt.date(2022, 1, 1))], "date_key int, full_date date")
+    expected, days = _calendar_walk([(i, i, t) for i, t in enumerate(texts, 1)], [tuple(r) for r in stored.collect()])
+    report, loaded = _loaded_calendar(spark, up, stored)
+    assert report == expected and len(days) == 3
+    assert sorted(map(tuple, loaded.select("date_key", "full_date").collect())) == sorted(days)
+
+
+def test_calendar_files_load_once_and_extend_the_calendar(spark, sf, scratch):
+    before = loads.Warehouse(spark, sf).calendar.count()
+    calendar = loads.extended_calendar(spark, sf, scratch)
+    assert calendar.count() > before == 1096
+    assert sum(r.rows_inserted for r in loads.load_date_uploads(spark, sf, scratch).collect()) == 0
