@@ -1,120 +1,68 @@
-"""Scoring uninspected declarations for a likely mismatch or seizure.
+"""Scoring declarations that were never controlled for a likely irregularity.
 
-A naive-Bayes-style model built from grouped counts: for every feature value
-(importer, exporter, HS chapter, origin country and mode, risk band, type and
-currency) the smoothed log-odds of a bad outcome among past inspections,
-relative to the overall rate.  A declaration's score is the overall log-odds
-plus the weights of its feature values, turned into a probability.  Fitting is
-one aggregation; scoring is one join on (feature, value) and one sum per
-declaration, so both scale with the data and a hot importer is just one
-weight row.
+For every importer, HS chapter, origin country and band of risk scores, past control
+findings give the smoothed log-odds of an irregularity relative to the overall rate.  A
+declaration's score is the overall log-odds plus the weights of its values, turned into
+a probability.  Fitting is one aggregate per feature, scoring one lookup each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import math
+from functools import reduce
 
-BAD_OUTCOMES = ("MISMATCH", "SEIZED")
-# Outcomes that settle an inspection; PENDING is not yet an outcome.
-SETTLED_OUTCOMES = ("CLEARED", "RELEASED", "MISMATCH", "SEIZED")
-# Pseudo-count pulling rare feature values towards the overall rate.
-SMOOTHING = 20.0
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from .loading import materialize
+from .skew import join_lookup
 
-def feature_rows(stg: DataFrame, commodities: DataFrame, routes: DataFrame) -> DataFrame:
-    """Staged rows with the model's categorical features as text."""
-    com = commodities.select("commodity_key", "hs_chapter")
-    rte = routes.select("route_key", "origin_country_code", "transport_mode")
-    return stg.join(com, "commodity_key", "left").join(rte, "route_key", "left").select(
-        "declaration_id", "declaration_no", "date_key", "importer_key", "commodity_key", "route_key",
-        "risk_score", "inspection_result",
-        F.array(
-            *[
-                F.struct(F.lit(name).alias("feature"), F.coalesce(value.cast("string"), F.lit("?")).alias("value"))
-                for name, value in _features().items()
-            ]
-        ).alias("features"),
-    )
+# Past findings that pull a value's weight towards the overall rate.
+SMOOTHING = 20.0
+BAND = 5  # risk points
 
 
-def _features() -> dict[str, Column]:
-    return {
-        "importer": F.col("importer_key"),
-        "exporter": F.col("exporter_key"),
-        "chapter": F.col("hs_chapter"),
-        "origin_mode": F.concat_ws("/", F.col("origin_country_code"), F.col("transport_mode")),
-        "risk_band": F.floor(F.col("risk_score") / 10),
-        "type": F.col("declaration_type"),
-        "currency": F.col("currency_code"),
+def feature_rows(fact: DataFrame, commodities: DataFrame, routes: DataFrame) -> DataFrame:
+    """Declarations with the values that the score depends on, as text; unknown ones are ``?``."""
+    features = {
+        "importer": F.col("importer_key"), "chapter": F.lpad(F.trim("hs_chapter"), 2, "0"),
+        "origin": F.col("origin_country_code"), "band": F.floor(F.col("risk_score") / BAND),
     }
-
-
-def settled(rows: DataFrame) -> DataFrame:
-    return rows.filter(F.col("inspection_result").isin(list(SETTLED_OUTCOMES))).withColumn(
-        "bad", F.col("inspection_result").isin(list(BAD_OUTCOMES)).cast("int")
-    )
-
-
-def fit_outcome_weights(train: DataFrame) -> tuple[DataFrame, float]:
-    """Per (feature, value) weight and the overall log-odds, from settled inspections."""
-    totals = train.agg(F.sum("bad").alias("pos"), F.count(F.lit(1)).alias("n")).first()
-    pos, n = float(totals["pos"] or 0), float(totals["n"] or 0)
-    rate = min(max((pos + 1.0) / (n + 2.0), 1e-6), 1 - 1e-6)
-    prior = float(__import__("math").log(rate / (1 - rate)))
-    counts = (
-        train.select("bad", F.explode("features").alias("f"))
-        .groupBy(F.col("f.feature").alias("feature"), F.col("f.value").alias("value"))
-        .agg(F.sum("bad").alias("pos"), F.count(F.lit(1)).alias("n"))
-    )
-    a = SMOOTHING
-    weight = F.log((F.col("pos") + a * rate) / (F.col("n") - F.col("pos") + a * (1 - rate))) - F.lit(prior)
-    return counts.select("feature", "value", weight.alias("weight")), prior
-
-
-def score_declarations(rows: DataFrame, weights: DataFrame, prior: float) -> DataFrame:
-    """Probability of a bad outcome per row; unseen feature values add nothing."""
-    per_feature = rows.select("declaration_id", F.explode("features").alias("f")).select(
-        "declaration_id", F.col("f.feature").alias("feature"), F.col("f.value").alias("value")
-    )
-    scores = (
-        per_feature.join(weights, ["feature", "value"], "left")
-        .groupBy("declaration_id")
-        .agg(F.sum(F.coalesce(F.col("weight"), F.lit(0.0))).alias("evidence"))
-    )
-    logit = F.lit(prior) + F.col("evidence")
-    return rows.drop("features").join(scores, "declaration_id").withColumn(
-        "bad_outcome_probability", 1 / (1 + F.exp(-logit))
-    ).drop("evidence")
-
-
-def inspection_outcome_model(stg: DataFrame, commodities: DataFrame, routes: DataFrame) -> DataFrame:
-    """Fit on every settled inspection and score the declarations never inspected."""
-    rows = feature_rows(stg, commodities, routes)
-    weights, prior = fit_outcome_weights(settled(rows))
-    todo = rows.filter(F.col("inspection_result").isNull())
-    return score_declarations(todo, weights, prior).select(
-        "declaration_id", "declaration_no", "date_key", "importer_key", "commodity_key", "route_key",
-        "risk_score", "bad_outcome_probability",
-    ).orderBy(F.col("bad_outcome_probability").desc(), "declaration_id")
-
-
-def auc(scored: DataFrame, label: str = "bad", score: str = "bad_outcome_probability") -> float:
-    """Area under the ROC curve by ranks (ties share their average rank)."""
-    from pyspark.sql import Window
-
-    ranked = scored.select(label, score).withColumn(
-        "r", F.rank().over(Window.orderBy(score))
-    )
-    ties = ranked.groupBy(score).agg(F.min("r").alias("lo"), F.count(F.lit(1)).alias("c"))
-    avg_rank = ranked.join(ties, score).withColumn("ar", F.col("lo") + (F.col("c") - 1) / 2.0)
-    s = avg_rank.agg(
-        F.sum(F.when(F.col(label) == 1, F.col("ar"))).alias("rpos"),
-        F.sum(F.col(label)).alias("npos"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    npos, n = float(s["npos"] or 0), float(s["n"] or 0)
-    nneg = n - npos
-    if npos == 0 or nneg == 0:
-        return float("nan")
-    return (float(s["rpos"]) - npos * (npos + 1) / 2) / (npos * nneg)
+    return fact.join(commodities.select("commodity_key", "hs_chapter"), "commodity_key", "left").join(
+        routes.select("route_key", "origin_country_code"), "route_key", "left").select(
+        "declaration_id", *[F.coalesce(value.cast("string"), F.lit("?")).alias(name) for name, value in features.items()])
+
+
+def outcomes(findings: DataFrame) -> DataFrame:
+    """Controlled declarations and whether any of their findings is an irregularity."""
+    return findings.groupBy("declaration_id").agg(F.max(F.col("is_irregular").cast("int")).alias("irregular"))
+
+
+def score_declarations(rows: DataFrame, past: DataFrame) -> DataFrame:
+    """``irregular_score`` of the ``rows`` without a past outcome, learnt from those with one."""
+    names = [c for c in rows.columns if c != "declaration_id"]
+    known = materialize(rows.join(past, "declaration_id"))
+    found, n = known.agg(F.coalesce(F.sum("irregular"), F.lit(0)), F.count(F.lit(1))).first()
+    rate = (found + 1) / (n + 2)
+    prior = math.log(rate / (1 - rate))
+    scored = materialize(rows.join(past, "declaration_id", "left_anti"))
+    for name in names:
+        bad = F.sum("irregular") + SMOOTHING * rate
+        good = F.sum(1 - F.col("irregular")) + SMOOTHING * (1 - rate)
+        weights = known.groupBy(name).agg((F.log(bad / good) - prior).alias(f"{name}_weight"))
+        scored = join_lookup(scored, weights, [name], how="left")
+    evidence: Column = reduce(Column.__add__, [F.coalesce(f"{name}_weight", F.lit(0.0)) for name in names])
+    return scored.select("declaration_id", (1 / (1 + F.exp(-(prior + evidence)))).alias("irregular_score"))
+
+
+def ordered_share(scored: DataFrame, later: DataFrame) -> float | None:
+    """Of all pairs of an irregular and a regular outcome, the share in which the first scores higher.
+
+    Ties count half.  Scores are compared to four places, which bounds the rows that are put in order.
+    """
+    steps = scored.join(later, "declaration_id").groupBy(F.round("irregular_score", 4).alias("score")).agg(
+        F.sum("irregular").alias("bad"), F.sum(1 - F.col("irregular")).alias("good"))
+    below = F.sum("good").over(Window.orderBy("score")) - F.col("good")
+    won, bad, good = steps.withColumn("won", F.col("bad") * (below + F.col("good") / 2)).agg(
+        F.sum("won"), F.sum("bad"), F.sum("good")).first()
+    return won / (bad * good) if bad and good else None

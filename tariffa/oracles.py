@@ -7,7 +7,7 @@ live beside the operators they check; this module only indexes them.
 
 from __future__ import annotations
 
-from .operators import analytics, duty, marts, quality, reconcile, staging, summaries
+from .operators import activity, analytics, duty, marts, quality, reconcile, staging, summaries, valuation
 
 
 def all_sql() -> dict[str, str]:
@@ -38,6 +38,8 @@ def all_sql() -> dict[str, str]:
         "trade_corridor_history": analytics.TRADE_CORRIDOR_HISTORY_SQL,
         "top_risk_importers": analytics.TOP_RISK_IMPORTERS_SQL,
         "duty_recalculation": duty.DUTY_RECALCULATION_SQL,
+        "undervaluation_screening": valuation.UNDERVALUATION_SCREENING_SQL,
+        "active_parties_by_period": activity.ACTIVE_PARTIES_BY_PERIOD_SQL,
         "summary_totals_reconciliation": reconcile.SUMMARY_TOTALS_RECONCILIATION_SQL,
         "dq_completeness": quality.DQ_COMPLETENESS_SQL,
         "dq_uniqueness": quality.DQ_UNIQUENESS_SQL,

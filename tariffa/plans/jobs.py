@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import storage
 from ..operators import analytics, marts, quality, staging, summaries
+from ..operators.loading import materialize
 from ..session import configure, run_dir
 from . import reports
 from .warehouse import Warehouse
@@ -75,10 +76,13 @@ def summary_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 # --- reports ----------------------------------------------------------------
 
 def _export(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write the report and return its rows; kept between, they are computed once."""
-    df = df.persist()
-    reports.export_csv(df, reports.default_report_path(name, folder=f"{run_dir(spark, 'exports')}/reports"))
-    return df
+    """Compute the report once, write it as a CSV file and return its rows in order."""
+    folder = run_dir(spark, "exports")
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    path = storage.write_new(placed, f"{folder}/rows")
+    rows = spark.read.schema(placed.schema).parquet(path).orderBy("_place").drop("_place")
+    reports.export_csv(rows, reports.default_report_path(name, folder=f"{folder}/reports"))
+    return rows
 
 
 def report_daily_trade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,11 +301,55 @@ def approx_importer_month_median_risk(spark: SparkSession, data_dir: str) -> Dat
     return estimate(wh.staged(MART_FACT_COLUMNS, wh.on_calendar()), wh.importers)
 
 
-def inspection_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..operators.inspection import inspection_outcome_model as model
+def inspection_outcome_model(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01") -> DataFrame:
+    """Score declarations without a control finding before ``cutoff``, learning from earlier findings only.
+
+    Prints how well the scores order the declarations that later findings judge.
+    """
+    from ..operators import inspection
 
     wh = _wh(spark, data_dir)
-    return model(wh.staged(), wh.commodities, wh.routes)
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    findings = wh.table("control_findings", ["declaration_id", "completed_at", "is_irregular"])
+    rows = inspection.feature_rows(
+        wh.fact(["importer_key", "commodity_key", "route_key", "risk_score"]), wh.commodities, wh.routes)
+    scored = materialize(inspection.score_declarations(rows, inspection.outcomes(findings.filter(F.col("completed_at") < cut))))
+    share = inspection.ordered_share(scored, inspection.outcomes(findings.filter(F.col("completed_at") >= cut)))
+    print(f"pairs of later findings in the right order: {'none' if share is None else format(share, '.1%')}")
+    return scored
+
+
+# --- valuation, parties and activity --------------------------------------------------
+
+def undervaluation_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.valuation import undervaluation_screening as screen
+
+    return screen(_wh(spark, data_dir).staged(["declaration_id", "commodity_key", "currency_code", "declared_value", "weight_kg"]))
+
+
+def consolidated_importer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.parties import consolidated_importer_risk as consolidate
+
+    wh = _wh(spark, data_dir)
+    return consolidate(wh.fact(["importer_key", "declared_value", "risk_score", "is_flagged"]), wh.importers)
+
+
+def active_parties_by_period(spark: SparkSession, data_dir: str, days_dir: str | None = None) -> DataFrame:
+    """Add what has arrived since the last call to the stored days and count all periods from those.
+
+    Declarations that arrived at the very moment of the last one are added again, which changes nothing.
+    """
+    from ..operators import activity
+
+    wh, root = _wh(spark, data_dir), days_dir or run_dir(spark, "active-days")
+    arrivals = storage.with_changes(spark, root, "arrivals", spark.createDataFrame([], "latest timestamp_ntz"))
+    rows, since = wh.table("declarations", ["created_at", "date_key", *activity.PARTIES]), arrivals.agg(F.max("latest")).first()[0]
+    if since is not None:
+        rows = rows.filter(F.col("created_at") >= F.lit(since).cast("timestamp_ntz"))
+    storage.write_change(spark, root, {
+        "days": activity.active_days(rows), "arrivals": rows.agg(F.max("created_at").alias("latest"))})
+    none = spark.createDataFrame([], "full_date date, party string, bucket long, active binary")
+    return activity.active_parties_by_period(storage.with_changes(spark, root, "days", none))
 
 
 # A sample user query for the SQL report: flagged value per origin country.

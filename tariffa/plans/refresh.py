@@ -10,6 +10,7 @@ earlier version is ever deleted.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -290,5 +291,17 @@ def nightly_refresh(
     return _counts(spark, counts), ok
 
 
+def export_report_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the five reports and describe the columns of the files as written."""
+    configure(spark)
+    wh = Warehouse(spark, data_dir)
+    folder, frames, written = f"{out_dir or run_dir(spark, 'exports')}/reports", summary_frames(wh), []
+    for name, (summary, build) in REPORT_BUILDERS.items():
+        report = name.removeprefix("report_")
+        path = reports.export_csv(build(frames[summary]), reports.default_report_path(report, folder=folder))
+        written.append(reports.written_columns(spark, report, path))
+    return reduce(DataFrame.unionByName, written)
+
+
 def nightly_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly_refresh(spark, data_dir)[0]

@@ -1,18 +1,21 @@
 """Named reports, user SQL, and CSV export.
 
-A report is a summary in a fixed order.  Export writes a folder of CSV part
-files, each with a header, in the report's order (part files follow the sort's
-ranges), so no single task or the driver ever holds the whole report.  Padding
-and leading or trailing spaces are written as they are.
+A report is a summary in a fixed order.  Export writes one CSV file of exactly the
+given name.  A single task writes it, one range of the sort after the other, so it
+never holds the whole report.  Padding and leading or trailing spaces are written as
+they are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import storage
+
 REPORT_NAMES = (
     "daily_trade",
     "monthly_risk",
@@ -49,15 +52,21 @@ def default_report_path(name: str, now: dt.datetime | None = None, folder: str =
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as CSV with a header (also when empty), keeping all spaces."""
+    """Write ``df`` as one CSV file with a header (also when empty), keeping order and all spaces.
+
+    The file appears under its name only once it is complete.
+    """
+    parts = f"{path}.parts-{uuid.uuid4().hex[:12]}"
     (
-        df.write.mode("errorifexists")
+        df.coalesce(1)
+        .write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
-        .csv(path)
+        .csv(parts)
     )
+    storage.promote_single_file(df.sparkSession, parts, path)
     return path
 
 
@@ -68,11 +77,32 @@ def read_report(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
+        .option("multiLine", True)
         .schema(schema)
         .csv(path)
     )
 
 
+def written_columns(spark: SparkSession, report: str, path: str) -> DataFrame:
+    """What a report's file holds, per column: records, empty fields and fields that end in a space."""
+    text = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    counts = text.agg(F.count(F.lit(1)).alias("records"), *[
+        F.struct(F.count_if(F.coalesce(F.col(f"`{c}`"), F.lit("")) == "").alias("empty"),
+                 F.count_if(F.col(f"`{c}`").endswith(" ")).alias("padded")).alias(f"c{i}") for i, c in enumerate(text.columns)])
+    columns = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), F.col(f"c{i}").alias("n"))
+                        for i, c in enumerate(text.columns)])
+    return counts.select("records", F.explode(columns).alias("c")).select(
+        F.lit(report).alias("report"), F.lit(path.rsplit("/", 1)[-1]).alias("file_name"), "c.position", "c.column_name",
+        F.col("records").alias("record_count"), F.col("c.n.empty").alias("empty_count"), F.col("c.n.padded").alias("padded_count"))
+
+
 def run_sql(spark: SparkSession, views: dict[str, DataFrame], sql: str | None, report: str | None = None,
             reports: dict[str, DataFrame] | None = None) -> DataFrame:
     """User SQL over the registered tables, summaries and marts.

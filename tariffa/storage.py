@@ -1,6 +1,6 @@
 """Append-only versioned storage on any Hadoop file system.
 
-Nothing is ever overwritten or deleted.  A writer puts each attempt in a new
+No stored table is ever overwritten or deleted.  A writer puts each attempt in a new
 folder and then commits it by writing a small marker folder; a folder counts
 only once Spark has written its ``_SUCCESS`` file.  Readers follow the newest
 commit, so a crash at any point leaves at most an unreferenced folder behind,
@@ -57,6 +57,18 @@ def write_new(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> s
     return path
 
 
+def promote_single_file(spark: SparkSession, folder: str, path: str) -> None:
+    """Give the only data file of a folder just written the name ``path``, and drop the folder's rest."""
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
+    source = _fs(spark, folder)[1]
+    part, = (s.getPath() for s in fs.listStatus(source) if s.getPath().getName().startswith("part-"))
+    if not fs.rename(part, target):
+        raise OSError(f"could not name {path}")
+    fs.delete(source, True)
+
+
 def commit(spark: SparkSession, root: str, key: str, version: str) -> None:
     """Record that ``version`` is the committed content for ``key`` under ``root``."""
     marker = f"{root}/_commits/{key}/version={version}"

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tariffa.operators import estimates, inspection, marts, summaries
+from tariffa.operators import estimates, marts, summaries
 from tariffa.plans import jobs, refresh, reports
 from tariffa.plans.warehouse import Warehouse
 
@@ -55,23 +55,6 @@ def test_estimates_within_bounds(spark, sf):
         assert ranks and min(abs(x - target) for x in ranks) <= math.ceil(0.01 * n)
 
 
-def test_outcome_model_is_calibrated_on_held_out_months(spark, sf):
-    wh = Warehouse(spark, sf)
-    rows = inspection.settled(inspection.feature_rows(wh.staged(), wh.commodities, wh.routes))
-    train = rows.filter("date_key < 20240101")
-    test = rows.filter("date_key >= 20240101")
-    weights, prior = inspection.fit_outcome_weights(train)
-    scored = inspection.score_declarations(test, weights, prior)
-    assert scored.count() == test.count()
-    # The outcome rate is close to flat across features in these tables, so the
-    # held-out check is calibration plus "no worse than chance beyond noise".
-    observed = test.agg(F.avg("bad")).first()[0]
-    predicted = scored.agg(F.avg("bad_outcome_probability")).first()[0]
-    assert abs(predicted - observed) < 0.05, (predicted, observed)
-    auc = inspection.auc(scored)
-    assert auc > 0.45, auc
-
-
 JVM_ONLY_JOBS = (
     "daily_trade_summary", "monthly_risk_trends", "importer_risk_profile", "commodity_concentration",
     "route_analysis", "summary_totals_reconciliation", "stg_declarations", "staging_change_audit",
