@@ -131,3 +131,29 @@ def test_stream_upload_loads_equal_batch_load(spark, sf, scratch):
     rows = S.state.read_batches(spark, out, "rows")
     assert rows.exceptAll(loading.fact_rows(keyed)).count() == 0
     assert loading.fact_rows(keyed).exceptAll(rows).count() == 0
+
+
+def test_streamed_summaries_have_all_columns_of_the_batch_ones(spark, sf, scratch):
+    """Two waves of files, stopped once in between; repeated deliveries come in both."""
+    from pyspark.sql import functions as F
+
+    from tariffa.plans import jobs
+    from tariffa.plans.warehouse import Warehouse
+    from tariffa.streaming import summaries
+    from tariffa.streaming.jobs import declaration_stream
+
+    fact = spark.read.parquet(f"{sf}/declarations.parquet")
+    folder, state = f"{scratch}/arrived", f"{scratch}/state"
+    fact.filter("declaration_id % 3 < 2").repartition(3).write.parquet(folder)
+
+    def go_on(batches=None):
+        return summaries.maintain_summaries(
+            declaration_stream(spark, folder, "*.parquet"), f"{state}/out", f"{state}/checkpoint", batches)
+
+    assert not go_on(1)
+    fact.filter("declaration_id % 3 > 0").repartition(2).write.mode("append").parquet(folder)
+    assert go_on()
+    for name, got in summaries.summaries_from_state(spark, f"{state}/out", Warehouse(spark, sf)).items():
+        expected = getattr(jobs, name)(spark, sf)
+        assert got.columns == expected.columns
+        assert_same_rows(got.collect(), expected.collect())
