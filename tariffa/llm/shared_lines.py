@@ -13,7 +13,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -28,9 +28,16 @@ PART_BITS = 19
 COMMON = 1000
 _CONTINUATION = bytes(range(0x80, 0xC0))
 
+ROWS = 1024  # texts looked at together
 Batches = Iterator[pa.RecordBatch]
 
 
+def _portions(batches: Batches) -> Batches:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def line_keys(text: bytes) -> list[bytes]:
     """Every line without white space at its ends, A-Z in lower case."""
     return [line.strip() for line in text.lower().split(b"\n")]
@@ -80,7 +87,7 @@ def repeated_line_filter(texts: DataFrame, min_chars: int = MIN_CHARS, bits: int
 
     def scan(batches: Batches) -> Batches:
         once, twice = np.zeros(1 << bits - 3, np.uint8), np.zeros(1 << bits - 3, np.uint8)
-        for batch in batches:
+        for batch in _portions(batches):
             found = [xxh64_intdigest(key) for text in batch.column(0)
                      for key in set(line_keys(text.as_py())) if _long(key, min_chars)]
             hashes, times = np.unique(np.array(found, np.uint64), return_counts=True)
@@ -116,7 +123,7 @@ def repeated_line_filter(texts: DataFrame, min_chars: int = MIN_CHARS, bits: int
 def _marker(repeated, min_chars: int, bits: int, suspected: bool) -> Callable[[Batches], Batches]:
     """Documents with suspected lines and those lines' digests, or the documents without any."""
     def mark(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in _portions(batches):
             keys = [[k for k in set(line_keys(text.as_py())) if _long(k, min_chars)] for text in batch.column(1)]
             flat = [key for own in keys for key in own]
             known = iter(_has(repeated.value, _slots(np.array([xxh64_intdigest(k) for k in flat], np.uint64), bits)).tolist())
@@ -132,10 +139,10 @@ def _marker(repeated, min_chars: int, bits: int, suspected: bool) -> Callable[[B
 
 def _remover(min_chars: int) -> Callable[[Batches], Batches]:
     def remove(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in _portions(batches):
             texts = []
             for text, digests in zip(batch.column(1), batch.column(3).to_pylist()):
-                text, gone = text.as_py(), set(digests)
+                text, gone = text.as_py(), set(digests or ())
                 texts.append([line for line, key in zip(text.split(b"\n"), line_keys(text))
                               if not (_long(key, min_chars) and _digest(key) in gone)])
             yield pa.record_batch({
@@ -145,6 +152,22 @@ def _remover(min_chars: int) -> Callable[[Batches], Batches]:
     return remove
 
 
+def rows_among(rows: DataFrame, bits: int) -> Column:
+    """A condition on ``row`` that holds for all ``rows`` and, by a bitmap of fixed size, for few others."""
+    slot = F.pmod(F.xxhash64("row"), F.lit(1 << bits)) + 1
+    parts = rows.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bitmap")).collect()
+    whole = np.zeros(((1 << bits) // 32768 + 1, 4096), np.uint8)
+    for part, bitmap in parts:
+        whole[part - 1] = np.frombuffer(bitmap, np.uint8)
+    held = rows.sparkSession.sparkContext.broadcast(whole.ravel())
+
+    def among(slots: pa.Array) -> pa.Array:
+        return pa.array(_has(held.value, slots.to_numpy()[None] - 1))
+
+    return F.arrow_udf(among, "boolean")(slot)
+
+
 def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS, id_col: str = "doc_id",
                       text_col: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
     """Drop lines of ``min_chars`` or more characters that ``min_docs`` or more documents hold.
@@ -174,9 +197,11 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int
     dropped = stored(lost.filter(~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy("row").agg(
         F.collect_list("key").alias("gone")), "lines-to-drop")
 
-    columns = ("doc_id", "body", "n_lines")
-    whole = clean.select(*columns).unionByName(suspected.join(dropped, "row", "left_anti").select(*columns))
-    cut = suspected.join(dropped, "row").select(*columns, "gone").mapInArrow(
+    # Only texts that lose lines, and few others, are shuffled to meet their lines.  The merge join
+    # keeps to that at every size.
+    columns, loses = ("doc_id", "body", "n_lines"), rows_among(dropped, filter_bits - 2)
+    whole = clean.select(*columns).unionByName(suspected.filter(~loses).select(*columns))
+    cut = suspected.filter(loses).join(dropped.hint("merge"), "row", "left").select(*columns, "gone").mapInArrow(
         _remover(min_chars), "doc_id long, body binary, n_lines long, n_kept long")
     return whole.withColumn("n_kept", F.col("n_lines")).unionByName(cut).select(
         "doc_id", "n_lines", (F.col("n_lines") - F.col("n_kept")).alias("n_dropped"), F.col("body").cast("string").alias("text"))
