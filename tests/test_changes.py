@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,5 +123,5 @@ def test_nightly_refresh_runs_again_in_one_folder(spark, small, scratch):
     assert runs[0][1] is runs[1][1] is False  # the raw tables break some checks
     for name in refresh.MART_NAMES:
         assert refresh.read_snapshot(spark, f"{scratch}/marts/{name}").count() == counts[1][name]
-    assert len(storage.list_dirs(spark, f"{scratch}/reports")) == 10
-    assert "daily_trade_20250102_000000.csv" in storage.list_dirs(spark, f"{scratch}/reports")
+    written = [name for name in os.listdir(f"{scratch}/reports") if name.endswith(".csv")]
+    assert len(written) == 10 and "daily_trade_20250102_000000.csv" in written
