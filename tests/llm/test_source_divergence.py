@@ -54,6 +54,13 @@ def test_nulls_ties_and_sources_without_terms(spark):
     assert sorted(map(tuple, got.collect())) == plain_audit(docs, 2, 1)
 
 
+def test_shares_stay_exact_beyond_64_bits(spark):
+    cases = [(0, 0, 1), (3, 7, 2), (9 * 10**12, 9 * 10**15, 10**8), (10**13 + 7, 10**13 + 7, 1), (1, 8_999_999_999_999_999, 3)]
+    df = spark.createDataFrame(cases, "n long, total long, terms long")
+    got = [r[0] for r in df.select(source_divergence.probability(df.n, df.total, df.terms)).collect()]
+    assert got == [1 + 10**9 * (n + 2) // (total + 2 * terms) for n, total, terms in cases]
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert source_divergence.audit_sources(odd_docs).filter("part = 'term'").count() == 0  # no term in ten documents
     assert source_divergence.audit_sources(no_docs).count() == 0
