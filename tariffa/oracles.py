@@ -7,7 +7,7 @@ live beside the operators they check; this module only indexes them.
 
 from __future__ import annotations
 
-from .operators import activity, analytics, duty, marts, quality, reconcile, staging, summaries, valuation
+from .operators import activity, analytics, controls, duty, marts, quality, reconcile, staging, summaries, valuation
 
 
 def all_sql() -> dict[str, str]:
@@ -39,6 +39,8 @@ def all_sql() -> dict[str, str]:
         "top_risk_importers": analytics.TOP_RISK_IMPORTERS_SQL,
         "duty_recalculation": duty.DUTY_RECALCULATION_SQL,
         "undervaluation_screening": valuation.UNDERVALUATION_SCREENING_SQL,
+        "importer_track_record": controls.IMPORTER_TRACK_RECORD_SQL,
+        "control_threshold_yield": controls.CONTROL_THRESHOLD_YIELD_SQL,
         "active_parties_by_period": activity.ACTIVE_PARTIES_BY_PERIOD_SQL,
         "summary_totals_reconciliation": reconcile.SUMMARY_TOTALS_RECONCILIATION_SQL,
         "dq_completeness": quality.DQ_COMPLETENESS_SQL,

@@ -8,6 +8,8 @@ in a fresh folder under the cluster's shared folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -268,10 +270,9 @@ def assert_valid_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assert_valid_risk_scores(_wh(spark, data_dir).staged(quality.RISK_COLUMNS))
 
 
-def mart_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_mart_tests(wh: Warehouse) -> DataFrame:
     """Write the staged fact and the marts once, run every declared test on what was written."""
-    wh = _wh(spark, data_dir)
-    folder = run_dir(spark, "tested-models")
+    spark, folder = wh.spark, run_dir(wh.spark, "tested-models")
 
     def keep(name: str, df: DataFrame) -> DataFrame:
         return spark.read.schema(df.schema).parquet(storage.write_new(df, f"{folder}/{name}"))
@@ -285,6 +286,10 @@ def mart_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(collected, rows.schema)
 
 
+def mart_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_mart_tests(_wh(spark, data_dir))
+
+
 # --- estimates, model and user SQL -----------------------------------------------
 
 def approx_daily_distinct_parties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,6 +324,38 @@ def inspection_outcome_model(spark: SparkSession, data_dir: str, cutoff: str = "
     return scored
 
 
+def importer_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import controls
+
+    wh = _wh(spark, data_dir)
+    return controls.importer_track_record(
+        wh.fact(["importer_key", "created_at", "declared_value", "risk_score"]), wh.table("control_findings"))
+
+
+def control_threshold_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import controls, inspection
+
+    wh = _wh(spark, data_dir)
+    return controls.control_threshold_yield(wh.fact(["risk_score"]), inspection.outcomes(wh.table("control_findings")))
+
+
+def post_workload_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01") -> DataFrame:
+    """Expected declarations per customs post in the six months from ``cutoff``, the first day of a month.
+
+    Learns only from what had arrived before.  Prints the summed error for months that have passed.
+    """
+    from ..operators import workload
+
+    wh, first = _wh(spark, data_dir), dt.date.fromisoformat(cutoff)
+    fact = materialize(wh.fact(["customs_post_key", "date_key", "created_at"], wh.on_calendar()))
+    known = F.col("date_key") < int(first.strftime("%Y%m%d"))
+    past = fact.filter(known & (F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz")))
+    forecast = materialize(workload.post_workload_forecast(past, wh.customs_posts, first))
+    error = workload.summed_error(forecast, fact.filter(~known))
+    print(f"summed error of the forecast: {'no month has passed' if error is None else format(error, '.1%')}")
+    return forecast
+
+
 # --- valuation, parties and activity --------------------------------------------------
 
 def undervaluation_screening(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import duckdb
 
 
 def duck(data_dir: str, sql: str, tables=("declarations", "importers", "exporters", "commodities",
-                                          "routes", "customs_posts", "csv_uploads")):
+                                          "routes", "customs_posts", "csv_uploads", "control_findings")):
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
