@@ -21,6 +21,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The stored rows with a number each, and that column's name, which no other column has.
+
+    Ids may be missing or repeated; the number tells rows apart, and storing it keeps it the
+    same when tasks run again.
+    """
+    name = "_row"
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-rows"), name
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is (null counts as empty)."""
     text = F.coalesce(text, F.lit(""))

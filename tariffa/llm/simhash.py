@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tariffa.llm.common import raw_text, stored, table
+from tariffa.llm.common import numbered, raw_text, stored, table
 from tariffa.llm.components import connected_components
 
 BITS = 64
@@ -111,21 +111,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     if max_distance not in (0, 1, 2):
         raise ValueError("max_distance must be 0, 1 or 2")
     rows = stored(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    prints = stored(rows.groupBy("print").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    # Fingerprints are linked, not ids: an id may be missing, or stand on two unlike texts.
+    prints = stored(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     if max_distance:
-        reached = connected_components(close_prints(prints, max_distance))
-        prints = prints.join(reached, "node", "left")
+        reached = connected_components(close_prints(prints.select("print", F.col("print").alias("node")), max_distance))
+        linked = prints.join(reached.withColumnRenamed("node", "print"), "print", "left").withColumn(
+            "component", F.coalesce("component", "print"))
+        least = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+        groups = linked.join(least, "component").select("print", "component_id")
     else:
-        prints = prints.withColumn("component", F.col("node"))
-    groups = prints.select("print", F.coalesce("component", "node").alias("component_id"))
+        groups = prints.withColumnRenamed("first_id", "component_id")
     return rows.join(groups, "print").select("doc_id", "print", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near copies; the smallest id of each group stays."""
-    first = near_duplicates(docs, id_col=id_col, text_col=text_col).filter(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(first, docs[id_col].eqNullSafe(first["_kept_id"]), "left_semi")
+    """One row of each group of near copies, that with the smallest id; columns as given.
+
+    Rows without an id stay only if no other in their group has one.
+    """
+    rows, row = numbered(docs)
+    groups = near_duplicates(rows, id_col=row, text_col=text_col).withColumnRenamed("doc_id", row)
+    order = F.struct(F.isnull("id").alias("missing"), "id", F.col(row).alias("row"))
+    first = groups.join(rows.select(row, F.col(id_col).alias("id")), row).groupBy("component_id").agg(
+        F.min(order).alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(first, row, "left_semi").drop(row)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,3 +113,33 @@ def test_rows_without_an_id_or_with_the_same_lose_only_their_own_repeats(spark):
     found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     expected = [(1, passage), (None, own[0]), (None, own[1]), (5, own[2]), (5, own[3])]
     assert {(r.doc_id, bytes(r.kept).decode()) for r in found} == set(expected) and len(found) == len(rows)
+
+
+def test_near_copies_equal_comparing_all_pairs(spark):
+    """Short made-up texts, many a word apart, with repeated and missing ids."""
+    rng = random.Random(8)
+    texts = [None, "", " "] + [" ".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(80)]
+    long = " ".join(rng.choices("abcdefghijklmnop", k=600))
+    texts += [long, long + " x", long.upper(), "y " + long]
+    prints = [simhash.fingerprint((t or "").encode()) & (1 << 64) - 1 for t in texts]
+    expected = groups_of(prints, lambda a, b: (a ^ b).bit_count() <= 2)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.component_id for r in simhash.near_duplicates(docs).orderBy("doc_id").collect()] == expected
+    assert {r.doc_id for r in simhash.keep_one_of_each_group(docs).collect()} == set(expected)
+
+
+def test_ids_that_repeat_or_lack_neither_join_groups_nor_lose_them(spark):
+    texts = ["one two three four", "five six seven eight", "nine ten eleven twelve"]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[1]), (None, texts[2]), (None, texts[2]), (3, texts[0])]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows) and len({r.print for r in found}) == 3
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(kept, key=str) == sorted([(1, texts[0]), (1, texts[1]), (None, texts[2])], key=str)
+
+
+def test_a_row_delivered_twice_leaves_one(spark):
+    rows = [(1, "Same", 0), (7, "same", 1), (7, "same", 1), (7, "other", 2), (9, "other", 3), (None, "alone", 4), (None, "alone", 4), (None, "same", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int").repartition(3)
+    kept = exact_dedup.keep_one_copy(docs)
+    assert kept.columns == docs.columns
+    assert sorted(kept.collect(), key=str) == sorted([(7, "same", 1), (9, "other", 3), (None, "alone", 4)], key=str)
