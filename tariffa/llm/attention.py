@@ -1,6 +1,7 @@
 """A small causal self-attention model over token classes, in numpy.
 
-One attention layer with learned distance biases predicts the class of the next token.
+One attention layer with learned distance biases predicts the class of the next token:
+first its group, then the member of that group, both from the context.
 Windows overlap: each scores ``STEP`` tokens and sees ``CONTEXT`` more before them.
 """
 
@@ -11,7 +12,9 @@ from typing import NamedTuple
 import numpy as np
 
 INPUTS = 1024
-OUTPUTS = 128
+GROUPS = 32
+MEMBERS = 32
+OUTPUTS = GROUPS * MEMBERS
 WIDTH = 16
 CONTEXT = 8
 STEP = 24
@@ -52,17 +55,13 @@ def new_weights(shares: np.ndarray, seed: int = 0) -> Weights:
     """Untrained weights that predict the output classes' ``shares`` whatever the context."""
     rng = np.random.default_rng(seed)
     draw = lambda *shape: (rng.standard_normal(shape) / WIDTH ** 0.5).astype(np.float32)
+    groups = shares.reshape(GROUPS, MEMBERS)
     return {"embed": draw(INPUTS, WIDTH), "query": draw(WIDTH, WIDTH), "key": draw(WIDTH, WIDTH),
             "value": draw(WIDTH, WIDTH), "last": draw(WIDTH, WIDTH), "distance": np.zeros(CONTEXT + STEP, np.float32),
-            "out": np.zeros((WIDTH, OUTPUTS), np.float32), "bias": np.log(shares).astype(np.float32)}
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    """Shares along the last axis, in place."""
-    x -= x.max(-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
-    return x
+            "group": np.zeros((WIDTH, GROUPS), np.float32), "group_bias": np.log(groups.sum(1)).astype(np.float32),
+            "gate": np.ones((GROUPS, WIDTH), np.float32) + draw(GROUPS, WIDTH),
+            "member": np.zeros((WIDTH, MEMBERS), np.float32),
+            "member_bias": np.log(groups / groups.sum(1, keepdims=True)).astype(np.float32)}
 
 
 def _distance_bias(distance: np.ndarray) -> np.ndarray:
@@ -78,6 +77,11 @@ def _exp(x: np.ndarray) -> np.ndarray:
     return np.exp(x, out=x)
 
 
+def _sums(x: np.ndarray) -> np.ndarray:
+    """Sums along the last axis, which is kept; a product is faster than a reduction of short rows."""
+    return np.maximum(x @ np.ones((x.shape[-1], 1), x.dtype), np.finfo(np.float32).tiny)
+
+
 def log_probabilities(weights: Weights, inputs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Natural log probability of the ``wanted`` output class at every scored position."""
     embed = weights["embed"]
@@ -90,14 +94,20 @@ def log_probabilities(weights: Weights, inputs: np.ndarray, wanted: np.ndarray)
         scored = x[:, CONTEXT:]
         attention = queries.take(scored, 0) @ keys.take(x, 0).transpose(0, 2, 1)
         attention += bias
-        total = _exp(attention).sum(-1, keepdims=True)
-        state = attention @ values.take(x, 0)
-        state /= total
+        state = _exp(attention) @ values.take(x, 0)
+        state /= _sums(attention)
         state += last.take(scored, 0)
-        chances = state.reshape(-1, WIDTH) @ weights["out"]
-        chances += weights["bias"]
-        goal = _exp(chances)[np.arange(len(chances)), wanted[i:i + BATCH].ravel()]
-        result[i:i + BATCH] = np.log(np.maximum(goal, np.finfo(np.float32).tiny) / chances.sum(1)).reshape(scored.shape)
+        state = state.reshape(-1, WIDTH)
+        group, member = np.divmod(wanted[i:i + BATCH].ravel(), MEMBERS)
+        chances = state @ weights["group"]
+        chances += weights["group_bias"]
+        inside = (state * weights["gate"].take(group, 0)) @ weights["member"]
+        inside += weights["member_bias"].take(group, 0)
+        row = np.arange(len(group))
+        goal = _exp(chances)[row, group] / _sums(chances)[:, 0]
+        goal_inside = _exp(inside)[row, member] / _sums(inside)[:, 0]
+        least = np.finfo(np.float32).tiny
+        result[i:i + BATCH] = (np.log(np.maximum(goal, least)) + np.log(np.maximum(goal_inside, least))).reshape(scored.shape)
     return result
 
 
@@ -110,42 +120,57 @@ def gradients(w: Weights, x: np.ndarray, wanted: np.ndarray, valid: np.ndarray)
     q *= scale
     a = q @ k.transpose(0, 2, 1)
     a += _distance_bias(w["distance"])
-    a = _softmax(a)
-    z = flat(a @ v) + flat(s) @ w["last"]
-    d = z @ w["out"]
-    d += w["bias"]
-    d = _softmax(d)
-    d[np.arange(len(d)), wanted.ravel()] -= 1
-    d *= (valid / max(valid.sum(), 1)).astype(np.float32).reshape(-1, 1)
-    dz = (d @ w["out"].T).reshape(s.shape)
+    a /= _sums(_exp(a))
+    attended = a @ v
+    z = flat(attended) + flat(s) @ w["last"]
+
+    group, member = np.divmod(wanted.ravel(), MEMBERS)
+    row, counted = np.arange(len(group)), (valid / max(valid.sum(), 1)).astype(np.float32).reshape(-1, 1)
+    in_group = np.zeros((len(group), GROUPS), z.dtype)
+    in_group[row, group] = 1
+    d = z @ w["group"]
+    d += w["group_bias"]
+    d *= counted / _sums(_exp(d))
+    d[row, group] -= counted[:, 0]
+    gate = w["gate"].take(group, 0)
+    gated = z * gate
+    m = gated @ w["member"]
+    m += w["member_bias"].take(group, 0)
+    m *= counted / _sums(_exp(m))
+    m[row, member] -= counted[:, 0]
+    dgated = m @ w["member"].T
+
+    dz = (d @ w["group"].T + dgated * gate).reshape(s.shape)
     ds = dz @ v.transpose(0, 2, 1)
-    ds -= (ds * a).sum(-1, keepdims=True)
+    ds -= np.einsum("ijk,ijk->ij", dz, attended)[..., None]
     ds *= a
     dq, dk, dv = flat(ds @ k) * scale, flat(ds.transpose(0, 2, 1) @ q), flat(a.transpose(0, 2, 1) @ dz)
     dz = flat(dz)
     de = (dk @ w["key"].T + dv @ w["value"].T).reshape(e.shape)
     de[:, CONTEXT:] += (dq @ w["query"].T + dz @ w["last"].T).reshape(s.shape)
-    places = x.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
-    embed = np.bincount(places.ravel(), de.ravel(), w["embed"].size).reshape(w["embed"].shape).astype(np.float32)
+    embed = np.stack([np.bincount(x.ravel(), part, len(w["embed"])) for part in flat(de).T], 1)
     distance = np.bincount(_DISTANCE[_SEEN], ds.sum(0)[_SEEN], CONTEXT + STEP).astype(np.float32)
     return {"embed": embed, "query": flat(s).T @ dq, "key": flat(e).T @ dk, "value": flat(e).T @ dv,
-            "last": flat(s).T @ dz, "distance": distance, "out": z.T @ d, "bias": d.sum(0)}
+            "last": flat(s).T @ dz, "distance": distance, "group": z.T @ d, "group_bias": d.sum(0),
+            "gate": in_group.T @ (dgated * z), "member": gated.T @ m, "member_bias": in_group.T @ m}
 
 
 class Trainer:
-    """Adam steps on batches of windows."""
+    """Adam steps on batches of windows; all weights are views of one vector."""
 
-    def __init__(self, weights: Weights, rate: float = 5e-3):
-        self.weights = {name: w.copy() for name, w in weights.items()}
-        self.mean = {name: np.zeros_like(w) for name, w in weights.items()}
-        self.square = {name: np.zeros_like(w) for name, w in weights.items()}
+    def __init__(self, weights: Weights, rate: float = 1e-2):
+        self.flat = np.concatenate([w.ravel() for w in weights.values()])
+        cuts = np.cumsum([w.size for w in weights.values()])[:-1]
+        self.weights = {name: part.reshape(w.shape) for (name, w), part in zip(weights.items(), np.split(self.flat, cuts))}
+        self.mean, self.square = np.zeros_like(self.flat), np.zeros_like(self.flat)
         self.rate, self.steps = rate, 0
 
     def step(self, inputs: np.ndarray, wanted: np.ndarray, valid: np.ndarray) -> None:
         self.steps += 1
-        for name, g in gradients(self.weights, inputs, wanted, valid).items():
-            self.mean[name] += 0.1 * (g - self.mean[name])
-            self.square[name] += 0.01 * (g * g - self.square[name])
-            mean = self.mean[name] / (1 - 0.9 ** self.steps)
-            square = self.square[name] / (1 - 0.99 ** self.steps)
-            self.weights[name] -= (self.rate * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
+        found = gradients(self.weights, inputs, wanted, valid)
+        g = np.concatenate([found[name].ravel() for name in self.weights]).astype(np.float32)
+        self.mean += 0.1 * (g - self.mean)
+        self.square += 0.01 * (g * g - self.square)
+        change = np.sqrt(self.square / (1 - 0.99 ** self.steps))
+        change += 1e-8
+        self.flat -= self.rate / (1 - 0.9 ** self.steps) * self.mean / change

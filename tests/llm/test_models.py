@@ -49,7 +49,8 @@ def test_gumbel_noise_has_its_mean_and_spread(spark):
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
     weights = {n: w.astype(float) for n, w in attention.new_weights(np.full(attention.OUTPUTS, 1 / attention.OUTPUTS)).items()}
-    weights["out"] = rng.standard_normal(weights["out"].shape) * 0.3
+    for name in ("group", "member"):
+        weights[name] = rng.standard_normal(weights[name].shape) * 0.3
     classes = rng.integers(1, attention.INPUTS, 200)
     cut = attention.windows(classes, np.array([0, 5, 95, 100]))
     wanted = (classes % attention.OUTPUTS)[cut.targets]
