@@ -1,7 +1,8 @@
 """Choosing good documents by importance resampling.
 
 Two generative models over hashed single tokens, one of target text and one of all raw text,
-give every document an importance weight: the log ratio of its probabilities.  Gumbel
+give every passage of a document a log ratio of its probabilities.  The lowest is the
+document's weight, so a bad passage is not outweighed by the good text around it.  Gumbel
 noise on the weights and a top-k draw documents without replacement in proportion to them.
 """
 

@@ -39,3 +39,11 @@ def test_plan_stays_out_of_python(spark):
     turns = spark.createDataFrame(TURNS, "conv_id long, turn long, role string, text string")
     plan = chat_views.perspectives(turns)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_empty_table_and_extra_columns(spark):
+    turns = spark.createDataFrame(TURNS, "conv_id long, turn long, role string, text string")
+    assert chat_views.perspectives(turns.limit(0)).collect() == []
+    # Extra columns that bear the names of results and steps.
+    extra = turns.selectExpr("*", "'x' AS participant", "'x' AS speaker", "'x' AS stray", "'x' AS turns", "'x' AS mask", "'x' AS parts")
+    assert sorted(map(str, chat_views.perspectives(extra).collect())) == sorted(map(str, chat_views.perspectives(turns).collect()))
