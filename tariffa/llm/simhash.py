@@ -72,6 +72,18 @@ def variant_masks(max_distance: int) -> list[int]:
     return masks
 
 
+def shared_signatures(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Every print under each of its signatures (``variant``, ``part``) that other prints have too.
+
+    There are 64 signatures to a print or more.  The planner judges them by the size of
+    ``prints`` and would broadcast them all, so a merge join is asked for.
+    """
+    variants = prints.select("print", "node", F.posexplode(F.array(
+        *[F.col("print").bitwiseAND(F.lit(m)) for m in variant_masks(max_distance)])).alias("variant", "part"))
+    shared = variants.groupBy("variant", "part").agg(F.count(F.lit(1)).alias("prints")).filter("prints > 1")
+    return variants.join(shared.hint("merge"), ["variant", "part"])
+
+
 def close_prints(prints: DataFrame, max_distance: int, crowd: int = CROWD) -> DataFrame:
     """Links ``a``, ``b`` that join all distinct prints within ``max_distance`` bits.
 
@@ -81,10 +93,7 @@ def close_prints(prints: DataFrame, max_distance: int, crowd: int = CROWD) -> Da
     65 prints at most, all within two bits, so one link each to its smallest node keeps
     them connected.
     """
-    variants = prints.select("print", "node", F.posexplode(F.array(
-        *[F.col("print").bitwiseAND(F.lit(m)) for m in variant_masks(max_distance)])).alias("variant", "part"))
-    shared = variants.groupBy("variant", "part").agg(F.count(F.lit(1)).alias("prints")).filter("prints > 1")
-    members = stored(variants.join(shared, ["variant", "part"]), "print-signatures")
+    members = stored(shared_signatures(prints, max_distance), "print-signatures")
 
     few = members.filter(F.col("prints") <= crowd)
     left = few.select("variant", "part", F.col("print").alias("p"), F.col("node").alias("a"))

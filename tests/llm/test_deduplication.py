@@ -47,6 +47,14 @@ def test_fingerprint_takes_the_majority_of_shingle_hashes():
     assert simhash.fingerprint(b"A b") & (1 << 64) - 1 == xxh64_intdigest(b"a b", 42)
 
 
+def test_signatures_are_never_broadcast(spark, capsys):
+    """Few prints have many signatures, which the size of the prints doesn't tell."""
+    prints = spark.range(100).select(F.col("id").alias("print"), F.col("id").alias("node"))
+    simhash.shared_signatures(prints, 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_close_prints_are_all_connected(spark):
     rng = random.Random(1)
     prints = set()
