@@ -98,7 +98,8 @@ def close_prints(prints: DataFrame, max_distance: int, crowd: int = CROWD) -> Da
     few = members.filter(F.col("prints") <= crowd)
     left = few.select("variant", "part", F.col("print").alias("p"), F.col("node").alias("a"))
     right = few.select("variant", "part", F.col("print").alias("q"), F.col("node").alias("b"))
-    pairs = left.join(right, ["variant", "part"]).filter("p < q").filter(
+    # Stored signatures repeat each print, so their files are far smaller than the rows in memory.
+    pairs = left.join(right.hint("merge"), ["variant", "part"]).filter("p < q").filter(
         F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= max_distance).select("a", "b")
 
     many = members.filter(F.col("prints") > crowd).select("print", "node").distinct()

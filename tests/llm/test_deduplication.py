@@ -55,6 +55,13 @@ def test_signatures_are_never_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_pairs_of_prints_are_found_without_a_broadcast(spark, capsys):
+    prints = spark.range(100).select(F.col("id").alias("print"), F.col("id").alias("node"))
+    simhash.close_prints(prints, 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_close_prints_are_all_connected(spark):
     rng = random.Random(1)
     prints = set()
