@@ -23,14 +23,12 @@ from ..sources.calendar import build_calendar
 from . import state
 
 
-def _file_stream(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
+def _file_stream(spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None) -> DataFrame:
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(folder)
 
 
 def declaration_stream(spark: SparkSession, source_dir: str, pattern: str = "declarations*.parquet",
@@ -39,8 +37,13 @@ def declaration_stream(spark: SparkSession, source_dir: str, pattern: str = "dec
     return _file_stream(spark, source_dir, pattern, files_per_batch)
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A stored table as a stream of its files, be it one file or a folder of parts."""
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stored table as a stream of its files, be it one file or a folder of parts.
+
+    A batch takes all files that have arrived, unless ``files_per_batch`` says otherwise: each
+    batch is checked against everything stored, so a batch per file would cost the square of
+    the number of files.
+    """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     if storage.is_folder(spark, path):
         return _file_stream(spark, path, "*.parquet", files_per_batch)

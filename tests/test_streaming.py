@@ -4,6 +4,7 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from tariffa.operators import loading, summaries
 from tariffa.sources.calendar import build_calendar
@@ -157,3 +158,15 @@ def test_streamed_summaries_have_all_columns_of_the_batch_ones(spark, sf, scratc
         expected = getattr(jobs, name)(spark, sf)
         assert got.columns == expected.columns
         assert_same_rows(got.collect(), expected.collect())
+
+
+BACKLOG_JOBS = ["stream_importer_risk_profile"]
+
+
+@pytest.mark.parametrize("job", BACKLOG_JOBS)
+def test_files_that_have_arrived_come_in_one_batch(spark, sf, scratch, job):
+    """Each batch is checked against all that is stored, so a backlog must not take a batch per file."""
+    spark.read.parquet(f"{sf}/declarations.parquet").limit(300).repartition(3).write.parquet(f"{scratch}/declarations.parquet")
+    shutil.copy(f"{sf}/importers.parquet", scratch)
+    getattr(S, job)(spark, scratch, state_dir=f"{scratch}/state")
+    assert S.state.committed(spark, f"{scratch}/state/out") == 0
