@@ -160,7 +160,9 @@ def test_streamed_summaries_have_all_columns_of_the_batch_ones(spark, sf, scratc
         assert_same_rows(got.collect(), expected.collect())
 
 
-BACKLOG_JOBS = ["stream_importer_risk_profile", "stream_flagged_alerts", "stream_daily_trade_summary"]
+BACKLOG_JOBS = [
+    "stream_importer_risk_profile", "stream_flagged_alerts", "stream_daily_trade_summary", "stream_ingest_declarations",
+]
 
 
 @pytest.mark.parametrize("job", BACKLOG_JOBS)
