@@ -34,25 +34,25 @@ COUNTED = (
 GROUP = ("summary", "grain", "level")
 
 
-def _group(summary: str, grain: Column, level: Column | None = None) -> Column:
-    return F.struct(F.lit(summary).alias("summary"), grain.cast("long").alias("grain"),
-                    (F.lit(None).cast("string") if level is None else level).alias("level"))
-
-
 def group_sums(rows: DataFrame) -> DataFrame:
-    """What declarations add to every group they belong to, from one pass over them."""
-    day = F.col("date_key")
-    groups = F.explode(F.array_compact(F.array(
-        F.when(on_calendar(day), _group("daily_trade_summary", day)),
-        F.when(on_calendar(day), _group("monthly_risk_trends", F.floor(day / 100), F.col("risk_level"))),
-        *[F.when(F.col(key).isNotNull(), _group(summary, F.col(key))) for summary, key in (
+    """What declarations add to every group they belong to, one aggregation per summary."""
+    rows, day, none = rows.withColumn("unit_value", M.unit_value()), F.col("date_key"), F.lit(None).cast("string")
+
+    def sums(summary: str, known: Column, grain: Column, level: Column = none) -> DataFrame:
+        return rows.filter(known).groupBy(
+            F.lit(summary).alias("summary"), grain.cast("long").alias("grain"), level.alias("level"),
+        ).agg(
+            M.rows().alias("n"), F.sum("declared_value").alias("sum_value"), F.count("declared_value").alias("n_value"),
+            F.sum("weight_kg").alias("sum_weight"), F.sum("duty_amount").alias("sum_duty"), F.sum("tax_amount").alias("sum_tax"),
+            F.sum("risk_score").alias("sum_risk"), F.count("risk_score").alias("n_risk"), F.max("risk_score").alias("max_risk"),
+            F.sum("unit_value").alias("sum_unit"), F.count("unit_value").alias("n_unit"), M.flagged().alias("flagged"))
+
+    return reduce(DataFrame.unionByName, [
+        sums("daily_trade_summary", on_calendar(day), day),
+        sums("monthly_risk_trends", on_calendar(day), F.floor(day / 100), F.col("risk_level")),
+        *[sums(summary, F.col(key).isNotNull(), F.col(key)) for summary, key in (
             ("importer_risk_profile", "importer_key"), ("commodity_concentration", "commodity_key"), ("route_analysis", "route_key"))],
-    )))
-    return rows.withColumn("unit_value", M.unit_value()).withColumn("g", groups).groupBy(*[f"g.{c}" for c in GROUP]).agg(
-        M.rows().alias("n"), F.sum("declared_value").alias("sum_value"), F.count("declared_value").alias("n_value"),
-        F.sum("weight_kg").alias("sum_weight"), F.sum("duty_amount").alias("sum_duty"), F.sum("tax_amount").alias("sum_tax"),
-        F.sum("risk_score").alias("sum_risk"), F.count("risk_score").alias("n_risk"), F.max("risk_score").alias("max_risk"),
-        F.sum("unit_value").alias("sum_unit"), F.count("unit_value").alias("n_unit"), M.flagged().alias("flagged"))
+    ])
 
 
 def counted_pairs(rows: DataFrame) -> DataFrame:

@@ -172,3 +172,10 @@ def test_files_that_have_arrived_come_in_one_batch(spark, sf, scratch, job):
     shutil.copy(f"{sf}/importers.parquet", scratch)
     getattr(S, job)(spark, scratch, state_dir=f"{scratch}/state")
     assert S.state.committed(spark, f"{scratch}/state/out") == 0
+
+
+def test_group_sums_do_not_multiply_rows(spark, sf, capsys):
+    from tariffa.streaming import summaries
+
+    summaries.group_sums(spark.read.parquet(f"{sf}/declarations.parquet")).explain()
+    assert "Generate" not in capsys.readouterr().out
