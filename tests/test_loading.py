@@ -1,11 +1,13 @@
 """Upload parsing and the load rules, checked against file-by-file loaders written in Python."""
 
 import datetime as dt
+import shutil
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tariffa import storage
 from tariffa.operators import loading
 from tariffa.plans import loads
 from tariffa.schemas import FACT, ROUTE
@@ -463,3 +465,16 @@ def test_calendar_files_load_once_and_extend_the_calendar(spark, sf, scratch):
     calendar = loads.extended_calendar(spark, sf, scratch)
     assert calendar.count() > before == 1096
     assert sum(r.rows_inserted for r in loads.load_date_uploads(spark, sf, scratch).collect()) == 0
+
+
+def test_pending_files_of_a_resumable_load_take_one_step(spark, sf, scratch):
+    """Each step reads the whole stored fact, so the steps must not grow with the number of files."""
+    for name in ("declarations", "importers", "exporters", "commodities", "routes", "customs_posts"):
+        shutil.copy(f"{sf}/{name}.parquet", scratch)
+    spark.range(6).selectExpr(
+        "id upload_id", "'fact_declarations' target_table", "concat(id, '.csv') file_name",
+        "timestamp_ntz'2025-01-01 00:00:00' received_at", "'declaration_no,date_key' content",
+    ).write.parquet(f"{scratch}/csv_uploads.parquet")
+    report = loads.resumable_fact_load(spark, scratch, f"{scratch}/state", now=NOW).collect()
+    assert [(r.upload_id, r.status) for r in report] == [(i, "EMPTY") for i in range(6)]
+    assert storage.list_dirs(spark, f"{scratch}/state/log") == ["step=0"]
