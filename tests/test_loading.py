@@ -478,3 +478,10 @@ def test_pending_files_of_a_resumable_load_take_one_step(spark, sf, scratch):
     report = loads.resumable_fact_load(spark, scratch, f"{scratch}/state", now=NOW).collect()
     assert [(r.upload_id, r.status) for r in report] == [(i, "EMPTY") for i in range(6)]
     assert storage.list_dirs(spark, f"{scratch}/state/log") == ["step=0"]
+
+
+def test_checked_batches_store_no_whole_declarations_in_between(spark, sf, monkeypatch):
+    kept = []
+    monkeypatch.setattr(loads, "materialize", lambda df: kept.append(df.columns) or loading.materialize(df))
+    loads.append_checked_batches(spark, sf)
+    assert kept and max(map(len, kept)) <= 3
