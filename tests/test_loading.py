@@ -485,3 +485,11 @@ def test_checked_batches_store_no_whole_declarations_in_between(spark, sf, monke
     monkeypatch.setattr(loads, "materialize", lambda df: kept.append(df.columns) or loading.materialize(df))
     loads.append_checked_batches(spark, sf)
     assert kept and max(map(len, kept)) <= 3
+
+
+def test_steps_read_only_their_columns_of_stored_rows(spark, capsys):
+    rows = loading.store_rows(spark.range(5).selectExpr("id", "id * 2 twice", "array(string(id)) texts"))
+    assert sorted(r.twice for r in rows.collect()) == [0, 2, 4, 6, 8]
+    capsys.readouterr()
+    rows.select("id").explain()
+    assert "ReadSchema: struct<id:bigint>" in capsys.readouterr().out
