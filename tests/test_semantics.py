@@ -190,3 +190,16 @@ def test_quality_checks_fail_on_dirty_rows(spark):
     # Raw rows fail the singular tests that staged rows pass.
     assert quality.assert_positive_values(fact_rows(spark, [{"declared_value": Decimal("-1.00")}])).count() == 1
     assert quality.assert_positive_values(staging.stg_declarations(fact_rows(spark, [{"declared_value": Decimal("-1.00")}]))).count() == 0
+
+
+def expanded(df):
+    """The steps that repeat rows to count different values, as the plan shows them."""
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Expand [" in line]
+
+
+def test_daily_mart_counts_values_apart_from_its_sums(spark):
+    stg = staging.stg_declarations(fact_rows(spark, [{}, {"importer_key": 2}, {"importer_key": None, "exporter_key": 2}]))
+    mart = marts.fct_daily_trade(stg, build_calendar(spark))
+    row = mart.first()
+    assert (row.total_declarations, row.distinct_importers, row.distinct_exporters, row.distinct_commodities) == (3, 2, 2, 1)
+    assert expanded(mart) and not any("declared_value" in line for line in expanded(mart))
