@@ -128,19 +128,18 @@ def monthly_risk_trends(fact: DataFrame) -> DataFrame:
 
 def importer_risk_profile(fact: DataFrame, importers: DataFrame) -> DataFrame:
     """All-time risk profile per importer, every importer with rows, no limit."""
-    stats = (
-        fact.filter(F.col("importer_key").isNotNull())
-        .groupBy("importer_key")
-        .agg(
+    stats = M.with_distinct(
+        fact.filter(F.col("importer_key").isNotNull()),
+        ["importer_key"],
+        [
             M.rows().alias("total_declarations"),
             F.sum("declared_value").alias("total_declared_value"),
             M.mean_double("risk_score").alias("avg_risk_score"),
             F.max("risk_score").alias("max_risk_score"),
             M.flagged().alias("flagged_count"),
             M.flagged_percent(2, "decimal(5,2)").alias("flagged_pct"),
-            M.distinct("commodity_key").alias("distinct_commodities"),
-            M.distinct("route_key").alias("distinct_routes"),
-        )
+        ],
+        {"distinct_commodities": "commodity_key", "distinct_routes": "route_key"},
     )
     dim = importers.select(
         "importer_key",
@@ -166,16 +165,14 @@ def importer_risk_profile(fact: DataFrame, importers: DataFrame) -> DataFrame:
 
 def commodity_concentration(fact: DataFrame, commodities: DataFrame) -> DataFrame:
     """Per traded commodity: parties, value, weight, mean unit value and risk."""
-    stats = fact.groupBy("commodity_key").agg(
+    stats = M.with_distinct(fact, ["commodity_key"], [
         M.rows().alias("total_declarations"),
-        M.distinct("importer_key").alias("distinct_importers"),
-        M.distinct("exporter_key").alias("distinct_exporters"),
         F.sum("declared_value").alias("total_declared_value"),
         F.sum("weight_kg").alias("total_weight_kg"),
         F.avg(M.unit_value()).cast("double").alias("avg_unit_value"),
         M.mean_double("risk_score").alias("avg_risk_score"),
         M.flagged().alias("flagged_count"),
-    )
+    ], {"distinct_importers": "importer_key", "distinct_exporters": "exporter_key"})
     dim = commodities.select(
         "commodity_key",
         "hs_code",
@@ -200,16 +197,14 @@ def commodity_concentration(fact: DataFrame, commodities: DataFrame) -> DataFram
 
 def route_analysis(fact: DataFrame, routes: DataFrame) -> DataFrame:
     """Per used route: volume, value, weight, duty, risk, distinct parties."""
-    stats = fact.groupBy("route_key").agg(
+    stats = M.with_distinct(fact, ["route_key"], [
         M.rows().alias("total_declarations"),
         F.sum("declared_value").alias("total_declared_value"),
         F.sum("weight_kg").alias("total_weight_kg"),
         F.sum("duty_amount").alias("total_duty_collected"),
         M.mean_double("risk_score").alias("avg_risk_score"),
         M.flagged().alias("flagged_count"),
-        M.distinct("importer_key").alias("distinct_importers"),
-        M.distinct("commodity_key").alias("distinct_commodities"),
-    )
+    ], {"distinct_importers": "importer_key", "distinct_commodities": "commodity_key"})
     dim = routes.select(
         "route_key",
         "origin_country_code",

@@ -203,3 +203,22 @@ def test_daily_mart_counts_values_apart_from_its_sums(spark):
     row = mart.first()
     assert (row.total_declarations, row.distinct_importers, row.distinct_exporters, row.distinct_commodities) == (3, 2, 2, 1)
     assert expanded(mart) and not any("declared_value" in line for line in expanded(mart))
+
+
+def test_other_marts_and_summaries_count_values_apart_from_their_sums(spark):
+    fact = fact_rows(spark, [{}, {"importer_key": 2}, {"commodity_key": 2, "route_key": 2}])
+    importers = spark.sql("SELECT 1L importer_key, 'I' importer_id, 'N' importer_name, 'ZA' country_code")
+    routes = spark.sql(
+        "SELECT 1L route_key, 'CN' origin_country_code, 'China' origin_country_name, 'ZA' dest_country_code, "
+        "'South Africa' dest_country_name, 'P' origin_port, 'Q' dest_port, 'SEA' transport_mode")
+    commodities = spark.sql("SELECT 1L commodity_key, '01010101' hs_code, '01' hs_chapter, 'D' description")
+    found = {
+        "risk": marts.fct_risk_summary(staging.stg_declarations(fact), importers),
+        "importers": summaries.importer_risk_profile(fact, importers),
+        "commodities": summaries.commodity_concentration(fact, commodities),
+        "routes": summaries.route_analysis(fact, routes),
+    }
+    for name, df in found.items():
+        assert expanded(df) and not any("declared_value" in line for line in expanded(df)), name
+    assert found["risk"].first().distinct_commodities == found["importers"].first().distinct_routes == 2
+    assert found["commodities"].first().distinct_importers == found["routes"].first().distinct_importers == 2
