@@ -265,7 +265,7 @@ def nightly_refresh(
     for table in (IMPORTER, EXPORTER, COMMODITY, ROUTE, CUSTOMS_POST):
         load_dimension_uploads(spark, data_dir, table, stamp, changes)
     load_fact_uploads(spark, data_dir, stamp, changes)
-    wh = Warehouse(spark, data_dir, changes_dir=changes)
+    wh = Warehouse(spark, data_dir, changes_dir=changes).with_stored_fact()
 
     counts = write_marts(wh, f"{out}/marts")
     summary_counts, failed = write_summaries(wh, f"{out}/summaries")

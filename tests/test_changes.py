@@ -125,3 +125,11 @@ def test_nightly_refresh_runs_again_in_one_folder(spark, small, scratch):
         assert refresh.read_snapshot(spark, f"{scratch}/marts/{name}").count() == counts[1][name]
     written = [name for name in os.listdir(f"{scratch}/reports") if name.endswith(".csv")]
     assert len(written) == 10 and "daily_trade_20250102_000000.csv" in written
+
+
+def test_stored_fact_needs_no_more_dropping_of_copies(spark, scratch):
+    twice = spark.range(3).selectExpr("id declaration_id", "id * 10 declared_value", "explode(array(1, 1)) date_key")
+    twice.write.parquet(f"{scratch}/declarations.parquet")
+    fact = Warehouse(spark, scratch).with_stored_fact().fact(["declared_value"])
+    assert sorted(tuple(r) for r in fact.collect()) == [(0, 0), (1, 10), (2, 20)]
+    assert "Aggregate" not in fact._jdf.queryExecution().optimizedPlan().toString()
