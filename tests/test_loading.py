@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tariffa import storage
 from tariffa.operators import loading
 from tariffa.plans import loads
-from tariffa.schemas import FACT, ROUTE
+from tariffa.schemas import CUSTOMS_POST, FACT, ROUTE
 from tariffa.sources.uploads import split_csv
 
 NOW = dt.datetime(2025, 1, 1)
@@ -54,6 +54,14 @@ def test_typed_fact_rows(spark):
     assert b.risk_score == Decimal("12.35") and b.inspection_result is None
 
 
+def test_uploads_stored_in_one_part_are_parsed_and_typed_by_several_tasks(spark):
+    up = uploads(spark, [("dim_customs_post", f"post_code,post_name\nP{i},A\n") for i in range(40)]).coalesce(1)
+    parsed = loading.parsed_files(up, CUSTOMS_POST, loading.materialize)
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 1
+    recs = loading.typed_records(up, CUSTOMS_POST, NOW, parsed)
+    assert {(r.post_code, r.row_bad) for r in recs.collect()} == {(f"P{i}", True) for i in range(40)}  # without a country
+
+
 def test_dry_run_lists_columns(spark):
     up = uploads(spark, [("dim_customs_post", "post_name,post_code,extra\nA,P1,z\n"), ("dim_customs_post", "post_code\n")])
     a, b = loading.dry_run(up).collect()
