@@ -35,32 +35,46 @@ GROUP = ("summary", "grain", "level")
 
 
 def group_sums(rows: DataFrame) -> DataFrame:
-    """What declarations add to every group they belong to, one aggregation per summary."""
+    """What declarations add to every group they belong to, one aggregation per summary.
+
+    Each summary adds up only what it shows; the other columns are NULL.
+    """
     rows, day, none = rows.withColumn("unit_value", M.unit_value()), F.col("date_key"), F.lit(None).cast("string")
+    extra = {
+        "sum_weight": F.sum("weight_kg"), "sum_duty": F.sum("duty_amount"), "sum_tax": F.sum("tax_amount"),
+        "max_risk": F.max("risk_score"), "sum_unit": F.sum("unit_value"), "n_unit": F.count("unit_value"),
+    }
+    types = dict(rows.agg(*[c.alias(name) for name, c in extra.items()]).dtypes)
 
-    def sums(summary: str, known: Column, grain: Column, level: Column = none) -> DataFrame:
+    def sums(summary: str, known: Column, grain: Column, shown: tuple[str, ...], level: Column = none) -> DataFrame:
         return rows.filter(known).groupBy(
             F.lit(summary).alias("summary"), grain.cast("long").alias("grain"), level.alias("level"),
         ).agg(
             M.rows().alias("n"), F.sum("declared_value").alias("sum_value"), F.count("declared_value").alias("n_value"),
-            F.sum("weight_kg").alias("sum_weight"), F.sum("duty_amount").alias("sum_duty"), F.sum("tax_amount").alias("sum_tax"),
-            F.sum("risk_score").alias("sum_risk"), F.count("risk_score").alias("n_risk"), F.max("risk_score").alias("max_risk"),
-            F.sum("unit_value").alias("sum_unit"), F.count("unit_value").alias("n_unit"), M.flagged().alias("flagged"))
+            F.sum("risk_score").alias("sum_risk"), F.count("risk_score").alias("n_risk"), M.flagged().alias("flagged"),
+            *[c.alias(name) for name, c in extra.items() if name in shown],
+        ).withColumns({name: F.lit(None).cast(types[name]) for name in extra if name not in shown})
 
     return reduce(DataFrame.unionByName, [
-        sums("daily_trade_summary", on_calendar(day), day),
-        sums("monthly_risk_trends", on_calendar(day), F.floor(day / 100), F.col("risk_level")),
-        *[sums(summary, F.col(key).isNotNull(), F.col(key)) for summary, key in (
-            ("importer_risk_profile", "importer_key"), ("commodity_concentration", "commodity_key"), ("route_analysis", "route_key"))],
+        sums("daily_trade_summary", on_calendar(day), day, ("sum_weight", "sum_duty", "sum_tax")),
+        sums("monthly_risk_trends", on_calendar(day), F.floor(day / 100), ("max_risk",), F.col("risk_level")),
+        sums("importer_risk_profile", F.col("importer_key").isNotNull(), F.col("importer_key"), ("max_risk",)),
+        sums("commodity_concentration", F.col("commodity_key").isNotNull(), F.col("commodity_key"), ("sum_weight", "sum_unit", "n_unit")),
+        sums("route_analysis", F.col("route_key").isNotNull(), F.col("route_key"), ("sum_weight", "sum_duty")),
     ])
 
 
 def counted_pairs(rows: DataFrame) -> DataFrame:
-    """``summary``, ``grain``, ``counted`` and ``value``: each once."""
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(summary).alias("summary"), F.col(key).alias("grain"), F.lit(counted).alias("counted"), F.col(counted).alias("value"))
-        for summary, key, counted in COUNTED]))
-    return rows.select(pairs.alias("p")).select("p.*").dropna().distinct()
+    """``summary``, ``grain``, ``counted`` and ``value``: each once.
+
+    Two summaries may count the same pairs from either side; these are made distinct together.
+    """
+    uses: dict[tuple[str, ...], list[Column]] = {}
+    for summary, key, counted in COUNTED:
+        uses.setdefault(tuple(sorted((key, counted))), []).append(F.struct(
+            F.lit(summary).alias("summary"), F.col(key).alias("grain"), F.lit(counted).alias("counted"), F.col(counted).alias("value")))
+    return reduce(DataFrame.unionByName, [
+        rows.select(*keys).dropna().distinct().select(F.explode(F.array(*sides)).alias("p")).select("p.*") for keys, sides in uses.items()])
 
 
 def maintain_summaries(stream: DataFrame, out_dir: str, checkpoint: str, batches: int | None = None) -> bool:
@@ -100,8 +114,8 @@ def summaries_from_state(spark: SparkSession, out_dir: str, wh: Warehouse) -> di
         raise ValueError("no committed batch yet")
     merged = sums.groupBy(*GROUP).agg(F.max("max_risk").alias("max_risk"), *[
         F.sum(c).alias(c) for c in sums.columns if c not in (*GROUP, "max_risk")])
-    numbers = pairs.groupBy("summary", "grain").agg(*[
-        F.count_distinct(F.when(F.col("counted") == f"{c}_key", F.col("value"))).alias(f"n_{c}")
+    numbers = pairs.distinct().groupBy("summary", "grain").agg(*[  # batches may repeat a pair
+        F.count_if(F.col("counted") == f"{c}_key").alias(f"n_{c}")
         for c in ("importer", "exporter", "commodity", "route")])
     mean_risk = F.try_divide(F.col("sum_risk").cast("double"), F.col("n_risk").cast("double"))
     value = F.col("sum_value").cast("decimal(25,2)")

@@ -5,10 +5,12 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tariffa.operators import loading, summaries
 from tariffa.sources.calendar import build_calendar
 from tariffa.streaming import jobs as S
+from tariffa.streaming import summaries as trade
 
 from .helpers import assert_same_rows
 
@@ -179,3 +181,22 @@ def test_group_sums_do_not_multiply_rows(spark, sf, capsys):
 
     summaries.group_sums(spark.read.parquet(f"{sf}/declarations.parquet")).explain()
     assert "Generate" not in capsys.readouterr().out
+
+
+def test_summaries_add_up_only_what_they_show_and_pairs_are_found_once(spark):
+    rows = spark.createDataFrame(
+        [(1, 20230105, 1, 7, 3, 5, "10.00", "2.000", "1.00", "1.00", "50.00", "LOW", True),
+         (2, 20230105, 1, 7, 3, None, "30.00", "2.000", "1.00", "1.00", "70.00", "LOW", False)],
+        "declaration_id long, date_key int, importer_key long, exporter_key long, commodity_key long, route_key long, declared_value string, "
+        "weight_kg string, duty_amount string, tax_amount string, risk_score string, risk_level string, is_flagged boolean",
+    ).withColumns({c: F.col(c).cast("decimal(12,3)") for c in ("declared_value", "weight_kg", "duty_amount", "tax_amount", "risk_score")})
+    sums = {r.summary: r for r in trade.group_sums(rows).collect()}
+    assert {s: (r.n, int(r.sum_value)) for s, r in sums.items()} == {
+        "daily_trade_summary": (2, 40), "monthly_risk_trends": (2, 40), "importer_risk_profile": (2, 40),
+        "commodity_concentration": (2, 40), "route_analysis": (1, 10)}
+    assert {s for s, r in sums.items() if r.n_unit is not None} == {"commodity_concentration"}
+    assert {s for s, r in sums.items() if r.sum_tax is not None} == {"daily_trade_summary"}
+    assert sorted(map(tuple, trade.counted_pairs(rows).collect())) == [
+        ("commodity_concentration", 3, "exporter_key", 7), ("commodity_concentration", 3, "importer_key", 1),
+        ("importer_risk_profile", 1, "commodity_key", 3), ("importer_risk_profile", 1, "route_key", 5),
+        ("route_analysis", 5, "commodity_key", 3), ("route_analysis", 5, "importer_key", 1)]
