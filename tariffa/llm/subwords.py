@@ -41,11 +41,13 @@ class WordTokenizer(dict):
             self.clear()
         core = word.rstrip(_PUNCTUATION)
         text = core.decode("utf-8", "replace")
-        if text.isalpha() and max(text) < "ɐ" and text == text.lower():
+        if word.isalpha() and word.islower():  # plain letters stand for themselves
+            ids = self._packed([t.id for t in self.merges.tokenize(text)])
+        elif text.isalpha() and max(text) < "ɐ" and text == text.lower():
             if core != word:
                 ids = self[core] + self[word[len(core):]]
             else:
-                ids = self._packed(t.id for t in self.merges.tokenize(core.decode("latin-1").translate(self.letters)))
+                ids = self._packed([t.id for t in self.merges.tokenize(core.decode("latin-1").translate(self.letters))])
         else:
             ids = self._packed(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
         self[word] = ids

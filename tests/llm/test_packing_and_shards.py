@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tariffa.llm import curve_shards, packing
+from tariffa.llm.subwords import WordTokenizer
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
@@ -29,6 +30,13 @@ def test_pieces_join_to_the_ids_of_whole_texts(spark):
         assert np.frombuffer(b"".join(p for _, p in pieces), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [1]
 
 
+def test_words_have_the_same_ids_by_every_way():
+    words = WordTokenizer(TOKENIZER)
+    for word in "plain Plain PLAIN plain. école École straße a b2 ... unbelievably x's ªb".split():
+        own = np.frombuffer(words[word.encode()], "<u4").tolist()
+        assert own == words.tokenizer.encode(word, add_special_tokens=False).ids
+
+
 def test_length_buckets_hold_equal_lengths(spark, odd_docs):
     path = tempfile.mkdtemp(prefix="tariffa-test-") + "/packed"
     packed = packing.pack_documents(odd_docs, TOKENIZER)
